@@ -44,15 +44,19 @@ def usable_rows(scoped: DataFrame) -> DataFrame:
                         & ~F.isnan("value"))
 
 
-def season_moments(scoped: DataFrame) -> DataFrame:
-    """Per (model, series, season) moments of t and y."""
+SERIES_KEYS = ("model_name", "series")
+
+
+def season_moments(scoped: DataFrame, keys=SERIES_KEYS) -> DataFrame:
+    """Per (series keys, season) moments of t and y."""
+    keys = list(keys)
     rows = usable_rows(scoped).select(
-        "model_name", "series", "time_grain", "period", F.col("value").alias("y"),
+        *keys, "time_grain", "period", F.col("value").alias("y"),
         period_index_by("period", "time_grain").alias("t"),
         season_length_by("time_grain").alias("m_full"))
     rows = rows.withColumn("s", F.pmod("t", "m_full"))
     n = F.count(F.lit(1))
-    return rows.groupBy("model_name", "series", "time_grain", "m_full", "s").agg(
+    return rows.groupBy(*keys, "time_grain", "m_full", "s").agg(
         n.alias("n_s"),
         F.avg("t").alias("mean_t"), F.avg("y").alias("mean_y"),
         (F.var_pop("t") * n).alias("sxx"), (F.covar_pop("t", "y") * n).alias("sxy"),
@@ -61,14 +65,15 @@ def season_moments(scoped: DataFrame) -> DataFrame:
         F.max("t").alias("last_t"))
 
 
-def fit_seasonal_trend(scoped: DataFrame) -> DataFrame:
-    """Coefficient table, one row per trained (model_name, series).
+def fit_seasonal_trend(scoped: DataFrame, keys=SERIES_KEYS) -> DataFrame:
+    """Coefficient table, one row per trained series.
 
-    ``scoped`` has model_name, series, period, value, time_grain.  Series
-    whose rows are all unusable are absent.
+    ``scoped`` has the key columns (default model_name, series), period,
+    value and time_grain.  Series whose rows are all unusable are absent.
     """
-    per = season_moments(scoped)
-    g = per.groupBy("model_name", "series", "time_grain", "m_full").agg(
+    keys = list(keys)
+    per = season_moments(scoped, keys)
+    g = per.groupBy(*keys, "time_grain", "m_full").agg(
         F.sum("n_s").alias("n"),
         F.count_if(F.col("n_s") >= 2).alias("seasons_ok"),
         (F.sum(F.col("n_s") * F.col("mean_t")) / F.sum("n_s")).alias("mt"),
@@ -89,7 +94,7 @@ def fit_seasonal_trend(scoped: DataFrame) -> DataFrame:
     seasonal = (F.col("m_full") > 1) & (F.col("seasons_ok") == F.col("m_full"))
 
     fit = g.select(
-        "model_name", "series", "time_grain",
+        *keys, "time_grain",
         F.when(seasonal, F.col("m_full")).otherwise(1).cast("int").alias("m"),
         F.col("n").alias("n_points"), "first_period", "last_period", "last_t",
         F.when(seasonal, F.col("sxx_w")).otherwise(pooled_sxx).alias("sxx"),
@@ -103,7 +108,7 @@ def fit_seasonal_trend(scoped: DataFrame) -> DataFrame:
     dof = F.col("n_points") - F.col("m") - 1
     rss = F.greatest(F.col("syy") - F.col("b") * F.col("sxy"), F.lit(0.0))
     sigma = F.when((dof > 0) & (F.col("sxx") > 0), F.sqrt(rss / dof))
-    return fit.select("model_name", "series", "time_grain", "m", "n_points", "first_period",
+    return fit.select(*keys, "time_grain", "m", "n_points", "first_period",
                       "last_period", "last_t", "b", "sxx", sigma.alias("sigma"), "seasons")
 
 
@@ -121,24 +126,26 @@ def _horizon_col(periods) -> F.Column:
     return F.element_at(F.create_map(*pairs), F.col("model_name"))
 
 
-def predict(model: DataFrame, periods, level: float = DEFAULT_LEVEL) -> DataFrame:
+def predict(model: DataFrame, periods, level: float = DEFAULT_LEVEL,
+            keys=SERIES_KEYS) -> DataFrame:
     """``periods`` future points per series from each series' own last period.
 
     ``periods`` is one horizon for all, or a dict model_name -> horizon.
     Needs no retraining: only the stored coefficients are read.
     """
+    keys = list(keys)
     z = normal_quantile(level)
     h = F.explode(F.sequence(F.lit(1), _horizon_col(periods))).alias("horizon_periods")
     x = model.select("*", h)
     t = F.col("last_t") + F.col("horizon_periods")
     e = F.element_at("seasons", (F.pmod(t, F.col("m")) + 1).cast("int"))
     dt = t - e["mean_t"]
-    x = x.select("model_name", "series", "time_grain", "last_period", "horizon_periods",
+    x = x.select(*keys, "time_grain", "last_period", "horizon_periods",
                  (e["mean_y"] + F.col("b") * dt).alias("yhat"),
                  (F.lit(z) * F.col("sigma") * F.sqrt(
                      F.lit(1.0) + F.lit(1.0) / e["n_s"] + dt * dt / F.col("sxx"))).alias("_half"))
     return x.select(
-        "model_name", "series",
+        *keys,
         add_periods_by("last_period", "time_grain", F.col("horizon_periods")).alias("forecast_date"),
         F.col("horizon_periods").cast("int").alias("horizon_periods"),
         "yhat",

@@ -25,7 +25,7 @@ REPORT_COLUMNS = ["model_name", "period", "series", "value", "is_forecast", "for
 
 def competing_runs(output: DataFrame, runs: DataFrame) -> DataFrame:
     """(model_name, run row) pairs that may be chosen as a model's latest run."""
-    batches = output.groupBy("forecast_run_id", "model_name").agg()
+    batches = output.select("forecast_run_id", "model_name").distinct()
     ok = runs.where(F.col("data_as_of_month").isNotNull()
                     & (F.lower(F.col("status")) != F.lit("failed"))).select(
         "forecast_run_id", "run_timestamp", "data_as_of_month", "forecasting_periods",

@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -45,17 +45,27 @@ def shared_dir(spark: SparkSession) -> str:
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
     d = tempfile.mkdtemp(prefix="forecastry-")
-    spark.sparkContext.setCheckpointDir(d)
+    spark.conf.set("spark.checkpoint.dir", d)
     return d
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     d = shared_dir(spark)
     if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(os.path.join(d, "lineage"))
+        spark.sparkContext.setCheckpointDir(d)
     return d
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Reliable checkpoint of a small intermediate that several branches reuse.
+
+    The rows go to the shared checkpoint folder, so the plan above them is
+    computed once and survives the loss of an executor.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def fresh_work_dir(spark: SparkSession, purpose: str) -> str:
     """A new folder for one run of one job, never reused."""
     return os.path.join(shared_dir(spark), "forecastry", purpose, uuid.uuid4().hex)

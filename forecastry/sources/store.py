@@ -2,16 +2,22 @@
 
 Layout under one root folder::
 
-    forecast_output/model_name=<m>/...   forecast history, one batch per run
-    forecast_run/...                      one audit row per run (commit marker)
-    forecast_training/...                 one row per training event
-    models/<model_name>/<version>/...     fitted coefficients, one folder per version
-
-Parquet has no multi-table commit, so a run writes its data first and its
-log row last: reports join output to run rows, which hides a batch until its
-run row exists.  Every training writes a new model folder and the newest
-training-log row names the current one, so the previous version stays
-readable until the new one is logged.  Nothing is ever deleted.
+    forecast_output/<generation>/model_name=<m>/   forecast history, one batch per run
+    forecast_run/<generation>/                      one audit row per run (commit marker)
+    forecast_training/<generation>/                 one row per training event
+    models/<version>/model_name=<m>/                fitted coefficients per training batch
+    _generations/                                   which generation of a table is current
+
+A store may sit on top of a read-only ``base`` folder holding earlier
+history: reads return the base rows plus this store's own appends, so the
+history is never copied.  Parquet has no multi-table commit, so a run
+writes its data first and its log row last: reports join output to run
+rows, which hides a batch until its run row exists.  Every training writes
+a new model version and the newest training-log row names the current one,
+so the previous version stays readable until the new one is logged.  A
+rewrite (compaction) writes a whole new generation and then appends one
+pointer row, so readers see either the old or the new table in full.
+Nothing is ever deleted.
 """
 
 from __future__ import annotations
@@ -26,6 +32,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .. import schemas
+from ..functions.sizing import bounded_collect
+from .tables import read_table
 
 MODEL_SCHEMA = T.StructType([
     T.StructField("model_name", T.StringType()),
@@ -46,77 +54,129 @@ MODEL_SCHEMA = T.StructType([
         T.StructField("mean_y", T.DoubleType()),
     ]))),
 ])
-
+GENERATIONS = T.StructType([
+    T.StructField("table_name", T.StringType()),
+    T.StructField("generation", T.StringType()),
+    T.StructField("written_at", T.TimestampNTZType()),
+])
 TABLE_SCHEMAS = {
     "forecast_output": schemas.FORECAST_OUTPUT,
     "forecast_run": schemas.FORECAST_RUN,
     "forecast_training": schemas.FORECAST_TRAINING,
 }
 PARTITIONS = {"forecast_output": ["model_name"]}
+FIRST_GENERATION = "g0"
 
 
-def _missing_path(e: AnalysisException) -> bool:
+def missing_path(e: AnalysisException) -> bool:
     msg = str(e)
-    return "PATH_NOT_FOUND" in msg or "Path does not exist" in msg or "UNABLE_TO_INFER_SCHEMA" in msg
+    return any(k in msg for k in ("PATH_NOT_FOUND", "Path does not exist", "UNABLE_TO_INFER_SCHEMA"))
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Parquet folder with an explicit schema; an absent folder reads as empty."""
+    try:
+        return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    except AnalysisException as e:
+        if not missing_path(e):
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def _stamp(at: dt.datetime | None = None) -> str:
+    at = at or dt.datetime.now(dt.timezone.utc)
+    return f"{at:%Y%m%d%H%M%S}_{uuid.uuid4().hex[:8]}"
 
 
 class ForecastStore:
     """History tables and model versions under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, database: str = "forecastry",
-                 namespace: str = "forecasting"):
+    def __init__(self, spark: SparkSession, root: str, base: str | None = None,
+                 database: str = "forecastry", namespace: str = "forecasting"):
         self.spark = spark
         self.root = root
+        self.base = base
         self.database = database
         self.namespace = namespace
 
-    # ---- tables -------------------------------------------------------
-    def path(self, name: str) -> str:
-        return os.path.join(self.root, name)
+    # ---- generations ---------------------------------------------------
+    def generation(self, name: str) -> str:
+        log = read_or_empty(self.spark, os.path.join(self.root, "_generations"), GENERATIONS)
+        rows = bounded_collect(
+            log.where(F.col("table_name") == name)
+               .agg(F.max(F.struct("written_at", "generation")).alias("g")), 1)
+        g = rows[0].g if rows else None
+        return g.generation if g is not None else FIRST_GENERATION
 
+    def path(self, name: str, generation: str | None = None) -> str:
+        return os.path.join(self.root, name, generation or self.generation(name))
+
+    # ---- tables -------------------------------------------------------
     def read(self, name: str) -> DataFrame:
         schema = TABLE_SCHEMAS[name]
-        try:
-            df = self.spark.read.schema(schema).parquet(self.path(name))
-            return df.select(*schema.fieldNames())
-        except AnalysisException as e:
-            if not _missing_path(e):
-                raise
-            return self.spark.createDataFrame([], schema)
-
-    def append(self, name: str, df: DataFrame) -> None:
+        gen = self.generation(name)
+        own = read_or_empty(self.spark, self.path(name, gen), schema)
+        if gen == FIRST_GENERATION and self.base is not None:
+            try:
+                base = read_table(self.spark, self.base, name)
+            except AnalysisException as e:
+                if not missing_path(e):
+                    raise
+                return own
+            return base.unionByName(own)
+        return own
+
+    def _writer(self, name: str, df: DataFrame):
         schema = TABLE_SCHEMAS[name]
         out = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-        w = out.write.mode("append")
-        if name in PARTITIONS:
-            w = w.partitionBy(*PARTITIONS[name])
+        return out.write, PARTITIONS.get(name)
+
+    def append(self, name: str, df: DataFrame) -> None:
+        w, parts = self._writer(name, df)
+        w = w.mode("append")
+        if parts:
+            w = w.partitionBy(*parts)
         w.parquet(self.path(name))
 
-    def seed(self, name: str, df: DataFrame) -> None:
-        """Start a store from existing history rows."""
-        self.append(name, df)
+    def replace(self, name: str, df: DataFrame, at: dt.datetime | None = None) -> str:
+        """Write ``df`` as a new generation, then make it current in one step."""
+        gen = "g" + _stamp(at)
+        w, parts = self._writer(name, df)
+        w = w.mode("errorifexists")
+        if parts:
+            w = w.partitionBy(*parts)
+        w.parquet(self.path(name, gen))
+        marker = self.spark.createDataFrame(
+            [(name, gen, (at or dt.datetime.now(dt.timezone.utc)).replace(tzinfo=None))],
+            GENERATIONS)
+        marker.coalesce(1).write.mode("append").parquet(os.path.join(self.root, "_generations"))
+        return gen
 
     # ---- model versions ----------------------------------------------
-    def new_version(self, model_name: str, at: dt.datetime) -> tuple[str, str]:
-        version = f"v{at:%Y%m%d%H%M%S}_{uuid.uuid4().hex[:8]}"
-        fqn = f"{self.database}.{self.namespace}.{model_name}@{version}"
-        return fqn, version
+    def new_version(self, at: dt.datetime | None = None) -> str:
+        return "v" + _stamp(at)
 
-    def model_path(self, fqn: str) -> str:
-        name_version = fqn.split(".", 2)[-1]
-        model_name, version = name_version.rsplit("@", 1)
-        return os.path.join(self.root, "models", model_name, version)
+    def fqn(self, model_name: str, version: str) -> str:
+        return f"{self.database}.{self.namespace}.{model_name}@{version}"
 
-    def write_model(self, fqn: str, coefficients: DataFrame) -> None:
+    def write_models(self, version: str, coefficients: DataFrame) -> None:
+        """Coefficients of a whole training batch, one partition per model."""
         (coefficients.select(*[F.col(f.name).cast(f.dataType) for f in MODEL_SCHEMA.fields])
-         .write.mode("errorifexists").parquet(self.model_path(fqn)))
+         .write.mode("errorifexists").partitionBy("model_name")
+         .parquet(os.path.join(self.root, "models", version)))
 
     def read_model(self, fqn: str) -> DataFrame:
-        return self.spark.read.schema(MODEL_SCHEMA).parquet(self.model_path(fqn))
+        name_version = fqn.split(".", 2)[-1]
+        model_name, version = name_version.rsplit("@", 1)
+        df = read_or_empty(self.spark, os.path.join(self.root, "models", version), MODEL_SCHEMA)
+        return df.where(F.col("model_name") == model_name)
 
     def current_fqn(self, model_name: str) -> str | None:
-        """Newest logged version of a model (name matched ignoring case)."""
-        t = self.read("forecast_training").where(
-            F.lower("model_name") == model_name.lower())
-        row = t.agg(F.max(F.struct("training_timestamp", "forecast_model_fqn")).alias("v")).first()
-        return None if row is None or row.v is None else row.v.forecast_model_fqn
+        """Newest logged version of a model in this store (name ignoring case)."""
+        t = read_or_empty(self.spark, self.path("forecast_training"),
+                          TABLE_SCHEMAS["forecast_training"])
+        rows = bounded_collect(
+            t.where(F.lower("model_name") == model_name.lower())
+             .agg(F.max(F.struct("training_timestamp", "forecast_model_fqn")).alias("v")), 1)
+        v = rows[0].v if rows else None
+        return None if v is None else v.forecast_model_fqn
