@@ -226,3 +226,12 @@ def raw_forecast_validation(spark: SparkSession, tables_dir: str, target: str |
     checked = validation.raw_forecast_reasons(_t(spark, tables_dir)["raw_forecast"])
     return quarantine(checked, target or fresh_work_dir(spark, "raw_forecast"),
                       ["request_id", "model_name", "series", "ts", "reason"])
+
+
+def merge_utilization_by_centre(spark: SparkSession, tables_dir: str,
+                                rollup_root: str | None = None) -> DataFrame:
+    """Merge every daily load of utilization facts into a stored monthly rollup."""
+    from ..streaming.merges import UtilizationRollup
+    t = _t(spark, tables_dir)
+    rollup = UtilizationRollup(spark, rollup_root or fresh_work_dir(spark, "utilization_rollup"))
+    return rollup.merge(t["fact_high_utilizer"], t["dim_fqhc"])
