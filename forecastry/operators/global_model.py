@@ -1,14 +1,15 @@
 """One learned forecaster per metric, shared by all of its series.
 
 Like a hosted forecasting service, the model learns across series: every
-(series, period) with a full window of lags is a training example, values
-are scaled by the series' mean absolute level so that large and small
-series share one set of weights, and season-of-period indicators carry the
-seasonality.  Fitting is Spark ML ``LinearRegression`` (normal-equation
-solver, one distributed pass per metric, lightly ridge-regularised).
-Forecasts are produced recursively for h = 1..H inside one JVM-side
-``aggregate`` expression per series, feeding each prediction back as the
-next lag, so no Python runs per row.
+(series, period) with its lags present is a training example, values are
+scaled by the series' mean absolute level so that large and small series
+share one set of weights.  Features are the recent lags (1..6), the seasonal
+lags (m and m + 1, which carry each series' own seasonal shape) and
+season-of-period indicators.  Fitting is Spark ML ``LinearRegression``
+(normal-equation solver: one distributed pass per metric, lightly
+ridge-regularised).  Forecasts are produced recursively for h = 1..H inside
+one JVM-side ``aggregate`` expression per series, feeding each prediction
+back as the newest lag, so no Python runs per row.
 """
 
 from __future__ import annotations
@@ -20,14 +21,20 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.grains import add_periods_by, period_index_by, season_length_by
-from ..functions.sizing import bounded_collect, sized_broadcast
+from ..functions.grains import SEASON_LENGTH, add_periods_by, period_index_by, season_length_by
+from ..functions.sizing import sized_broadcast
 from ..session import materialize
 
 LAGS = 6
 REG_PARAM = 1e-3
 
 
+def lag_set(grain: str, lags: int = LAGS) -> list[int]:
+    m = SEASON_LENGTH[grain]
+    extra = [m, m + 1] if m > 1 else []
+    return sorted(set(range(1, lags + 1)) | set(extra))
+
+
 def series_frame(scoped: DataFrame) -> DataFrame:
     """One scaled value per (model, series, t)."""
     usable = scoped.where(F.col("value").isNotNull() & ~F.isnan("value")
@@ -38,96 +45,109 @@ def series_frame(scoped: DataFrame) -> DataFrame:
              .withColumn("m", season_length_by("time_grain"))
     w = Window.partitionBy("model_name", "series")
     scale = F.avg(F.abs("y")).over(w)
-    return per.withColumn("scale", F.when(scale > 0, scale).otherwise(F.lit(1.0))) \
-              .withColumn("z", F.col("y") / F.col("scale"))
+    per = per.withColumn("scale", F.when(scale > 0, scale).otherwise(F.lit(1.0)))
+    return per.withColumn("z", F.col("y") / F.col("scale"))
 
 
-def training_examples(frame: DataFrame, lags: int = LAGS) -> DataFrame:
-    w = Window.partitionBy("model_name", "series").orderBy("t")
+def training_examples(frame: DataFrame, lags: list[int]) -> DataFrame:
+    """Rows whose lags are all present at the right calendar distance."""
+    by_t = frame.select("model_name", "series", "t", "z")
     x = frame
-    ok = F.lit(True)
-    for k in range(1, lags + 1):
-        x = x.withColumn(f"lag{k}", F.lag("z", k).over(w)).withColumn(f"_t{k}", F.lag("t", k).over(w))
-        ok = ok & (F.col("t") - F.col(f"_t{k}") == k)
-    x = x.where(ok)
-    season = F.pmod("t", "m")
-    return x.select("model_name", "m", "z", season.alias("s"),
-                    F.array(*[F.col(f"lag{k}") for k in range(1, lags + 1)]).alias("lags"))
-
-
-def _features(examples: DataFrame, m: int, lags: int) -> DataFrame:
-    cols = [F.col("lags")[k].alias(f"f_lag{k + 1}") for k in range(lags)]
+    for k in lags:
+        past = by_t.select("model_name", "series", (F.col("t") + k).alias("t"),
+                           F.col("z").alias(f"lag{k}"))
+        x = x.join(past, ["model_name", "series", "t"])
+    return x.select("model_name", "m", "z", F.pmod("t", "m").alias("s"),
+                    F.array(*[F.col(f"lag{k}") for k in lags]).alias("lags"))
+
+
+def _features(examples: DataFrame, m: int, n_lags: int) -> DataFrame:
+    cols = [F.col("lags")[k].alias(f"f_lag{k}") for k in range(n_lags)]
     cols += [(F.col("s") == j).cast("double").alias(f"f_s{j}") for j in range(m)]
     x = examples.select("z", *cols)
     return VectorAssembler(inputCols=[c for c in x.columns if c != "z"],
                            outputCol="features").transform(x)
 
 
-def fit_global(examples: DataFrame, model_names: list[str], lags: int = LAGS,
-               reg_param: float = REG_PARAM) -> DataFrame:
-    """Per metric: weights of lags, weights of seasons, residual spread."""
-    spark = examples.sparkSession
-    ms = {r.model_name: r.m for r in bounded_collect(
-        examples.groupBy("model_name").agg(F.first("m").alias("m")), 10_000)}
+def fit_global(frame: DataFrame, grains: dict[str, str], reg_param: float = REG_PARAM) -> DataFrame:
+    """Per metric: lag positions and weights, season weights, residual spread."""
+    spark = frame.sparkSession
     rows = []
-    for name in model_names:
-        if name not in ms:
+    for name, grain in grains.items():
+        lags, m = lag_set(grain), SEASON_LENGTH[grain]
+        ex = training_examples(frame.where(F.col("model_name") == name), lags)
+        if ex.limit(len(lags) + m + 1).count() < len(lags) + m + 1:
             continue
-        m = int(ms[name])
-        data = _features(examples.where(F.col("model_name") == name), m, lags)
         lr = LinearRegression(featuresCol="features", labelCol="z", fitIntercept=False,
                               regParam=reg_param, elasticNetParam=0.0, solver="normal",
                               standardization=False)
-        fitted = lr.fit(data)
+        fitted = lr.fit(_features(ex, m, len(lags)))
         coef = [float(v) for v in fitted.coefficients.toArray()]
-        rows.append((name, coef[:lags], coef[lags:], float(fitted.summary.rootMeanSquaredError)))
-    return spark.createDataFrame(
-        rows, "model_name string, w_lags array<double>, w_seasons array<double>, rmse double")
+        rows.append((name, lags, coef[:len(lags)], coef[len(lags):],
+                     float(fitted.summary.rootMeanSquaredError)))
+    return spark.createDataFrame(rows, "model_name string, lag_idx array<int>, "
+                                       "w_lags array<double>, w_seasons array<double>, rmse double")
 
 
-def forecast_global(frame: DataFrame, weights: DataFrame, periods: int, lags: int = LAGS,
+def forecast_global(frame: DataFrame, weights: DataFrame, periods: int,
                     level: float = 0.95) -> DataFrame:
-    """Recursive ``periods``-step forecasts of every series from its last lags."""
+    """Recursive ``periods``-step forecasts of every series from its own history.
+
+    The state is the series' recent history by calendar position (newest
+    first); a missing period reads as the series' mean level.
+    """
     z = NormalDist().inv_cdf(0.5 + level / 2)
-    w = Window.partitionBy("model_name", "series").orderBy(F.col("t").desc())
-    last = frame.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= lags)
-    state = last.groupBy("model_name", "series", "time_grain", "m", "scale").agg(
-        F.max("t").alias("last_t"), F.max("period").alias("last_period"),
-        F.transform(F.sort_array(F.collect_list(F.struct(F.col("t"), F.col("z"))), asc=False),
-                    lambda x: x["z"]).alias("recent"),
-        F.count(F.lit(1)).alias("_n")).where(F.col("_n") == lags)
-    j = state.join(sized_broadcast(weights), "model_name")
+    w = sized_broadcast(weights.withColumn("_depth", F.array_max("lag_idx")))
+    last = frame.groupBy("model_name", "series").agg(F.max("t").alias("last_t"))
+    x = frame.join(last, ["model_name", "series"]).join(w, "model_name")
+    x = x.where(F.col("t") > F.col("last_t") - F.col("_depth"))
+    state = x.groupBy("model_name", "series", "time_grain", "m", "scale", "last_t", "_depth",
+                      "lag_idx", "w_lags", "w_seasons", "rmse").agg(
+        F.max("period").alias("last_period"),
+        F.map_from_entries(F.collect_list(F.struct("t", "z"))).alias("_by_t"))
+    hist = F.transform(F.sequence(F.lit(0), F.col("_depth") - 1),
+                       lambda i: F.coalesce(F.element_at("_by_t", F.col("last_t") - i), F.lit(1.0)))
+    state = state.withColumn("hist", hist)
 
     def step(acc, h):
         t = F.col("last_t") + h
         s_w = F.element_at("w_seasons", (F.pmod(t, F.col("m")) + 1).cast("int"))
-        lag_part = F.aggregate(F.zip_with("w_lags", acc["lags"], lambda a, b: a * b),
-                               F.lit(0.0), lambda total, v: total + v)
+        lag_part = F.aggregate(
+            F.zip_with("w_lags", "lag_idx", lambda wk, k: wk * F.element_at(acc["hist"], k)),
+            F.lit(0.0), lambda total, v: total + v)
         pred = lag_part + s_w
-        new_lags = F.concat(F.array(pred), F.slice(acc["lags"], 1, lags - 1))
-        return F.struct(new_lags.alias("lags"), F.concat(acc["preds"], F.array(pred)).alias("preds"))
+        new_hist = F.concat(F.array(pred), F.slice(acc["hist"], 1, F.col("_depth") - 1))
+        return F.struct(new_hist.alias("hist"), F.concat(acc["preds"], F.array(pred)).alias("preds"))
 
-    init = F.struct(F.col("recent").alias("lags"), F.array().cast("array<double>").alias("preds"))
+    init = F.struct(F.col("hist").alias("hist"), F.array().cast("array<double>").alias("preds"))
     rec = F.aggregate(F.sequence(F.lit(1), F.lit(periods)), init, step)
-    x = j.select("model_name", "series", "time_grain", "last_period", "scale", "rmse",
-                 F.posexplode(rec["preds"]).alias("_i", "_z"))
+    out = state.select("model_name", "series", "time_grain", "last_period", "scale", "rmse",
+                       F.posexplode(rec["preds"]).alias("_i", "_z"))
     h = (F.col("_i") + 1).cast("int")
     yhat = F.col("_z") * F.col("scale")
     half = F.lit(z) * F.col("rmse") * F.col("scale") * F.sqrt(h.cast("double"))
-    return x.select("model_name", "series",
-                    add_periods_by("last_period", "time_grain", h).alias("forecast_date"),
-                    h.alias("horizon_periods"), yhat.alias("yhat"),
-                    (yhat - half).alias("yhat_lower"), (yhat + half).alias("yhat_upper"))
+    return out.select("model_name", "series",
+                      add_periods_by("last_period", "time_grain", h).alias("forecast_date"),
+                      h.alias("horizon_periods"), yhat.alias("yhat"),
+                      (yhat - half).alias("yhat_lower"), (yhat + half).alias("yhat_upper"))
+
 
+def global_forecast(scoped: DataFrame, periods, grains) -> DataFrame:
+    """Fit per metric and forecast every series.
 
-def global_forecast(scoped: DataFrame, periods, model_names: list[str], lags: int = LAGS) -> DataFrame:
+    ``periods``: one horizon, or model_name -> horizon; ``grains``: a list of
+    model names (monthly) or a dict model_name -> grain.
+    """
+    if not isinstance(grains, dict):
+        grains = {g: "monthly" for g in grains}
     frame = materialize(series_frame(scoped))
-    weights = fit_global(materialize(training_examples(frame, lags)), model_names, lags)
+    weights = fit_global(frame, grains)
     horizon = periods if isinstance(periods, int) else max(periods.values())
-    out = forecast_global(frame, weights, horizon, lags)
+    out = forecast_global(frame, weights, horizon)
     if not isinstance(periods, int):
         pairs = []
         for k, v in periods.items():
             pairs += [F.lit(k), F.lit(int(v))]
-        out = out.where(F.col("horizon_periods") <= F.element_at(F.create_map(*pairs), F.col("model_name")))
+        out = out.where(F.col("horizon_periods")
+                        <= F.element_at(F.create_map(*pairs), F.col("model_name")))
     return out

@@ -136,7 +136,7 @@ def learned_global_forecaster(spark: SparkSession, tables_dir: str) -> DataFrame
     specs = enabled_specs(t)
     return global_forecast(scope_training(bound_series(t, specs)),
                            {s.model_name: s.forecast_periods for s in specs},
-                           [s.model_name for s in specs])
+                           {s.model_name: s.grain for s in specs})
 
 
 # ---- member-level series -------------------------------------------------
