@@ -70,31 +70,43 @@ def validate_registry(registry: DataFrame) -> DataFrame:
     return registry
 
 
-def select_models(registry: DataFrame, name: str | None = None) -> DataFrame:
-    """Enabled rows: the one named (ignoring case) or all, ordered by name.
+def _check_unique(rows) -> None:
+    seen: dict[str, str] = {}
+    dups = set()
+    for r in rows:
+        k = (r.model_name or "").lower()
+        if k in seen:
+            dups.add(k)
+        seen[k] = r.model_name
+    if dups:
+        raise ValueError(f"duplicate model names in registry: {sorted(dups)}")
+
+
+def model_specs(registry: DataFrame, name: str | None = None) -> list[ModelSpec]:
+    """Enabled models: the one named (ignoring case) or all, ordered by name.
 
-    Duplicate names ignoring case, or no match, are errors.
+    The registry is collected once (it is configuration, bounded by
+    ``MAX_MODELS``); duplicate names ignoring case, or no match, are errors.
     """
-    dups = bounded_collect(
-        registry.groupBy(F.lower("model_name").alias("k")).count().where("count > 1"),
-        MAX_MODELS)
-    if dups:
-        raise ValueError(f"duplicate model names in registry: {sorted(r.k for r in dups)}")
-    sel = registry.where(F.col("enabled"))
-    if name is not None:
-        sel = sel.where(F.lower("model_name") == F.lit(name.lower()))
-    sel = sel.orderBy("model_name")
-    if not bounded_collect(sel.select("model_name"), MAX_MODELS):
+    rows = bounded_collect(registry.select(*REGISTRY_COLUMNS), MAX_MODELS, "registry rows")
+    _check_unique(rows)
+    chosen = [r for r in rows if r.enabled and (name is None or r.model_name.lower() == name.lower())]
+    if not chosen:
         raise LookupError(f"no enabled model named {name!r}" if name else "no enabled models")
-    return sel.select(*REGISTRY_COLUMNS)
+    chosen.sort(key=lambda r: r.model_name.encode("utf-8"))
+    return [ModelSpec(**r.asDict()) for r in chosen]
 
 
-def model_specs(registry: DataFrame, name: str | None = None) -> list[ModelSpec]:
-    rows = bounded_collect(select_models(registry, name), MAX_MODELS, "registry rows")
-    return [ModelSpec(**r.asDict()) for r in rows]
+def select_models(registry: DataFrame, name: str | None = None) -> DataFrame:
+    """Enabled registry rows as a DataFrame, same rules as ``model_specs``."""
+    specs = model_specs(registry, name)
+    spark = registry.sparkSession
+    return spark.createDataFrame([tuple(s.__dict__[c] for c in REGISTRY_COLUMNS) for s in specs],
+                                 registry.select(*REGISTRY_COLUMNS).schema)
 
 
 def all_specs(registry: DataFrame) -> list[ModelSpec]:
     """Every registry row, enabled or not, in name order."""
-    rows = bounded_collect(registry.orderBy("model_name").select(*REGISTRY_COLUMNS), MAX_MODELS)
+    rows = bounded_collect(registry.select(*REGISTRY_COLUMNS), MAX_MODELS, "registry rows")
+    rows = sorted(rows, key=lambda r: (r.model_name or "").encode("utf-8"))
     return [ModelSpec(**r.asDict()) for r in rows]

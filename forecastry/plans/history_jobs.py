@@ -15,7 +15,7 @@ from ..operators import accuracy as acc
 from ..operators import approx, diagnostics as diag, inputs, quality, reports, validation
 from ..operators.series import scope_training
 from ..operators.shaping import DEFAULT_SCALE, shape_raw_forecast
-from ..session import fresh_work_dir
+from ..session import fresh_work_dir, reuse
 from ..sources.tables import Tables
 from .common import bound_series, enabled_models_frame, enabled_specs, registry
 
@@ -37,8 +37,10 @@ def actual_plus_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     specs = enabled_specs(t)
     latest = reports.latest_forecast(t["forecast_output"], t["forecast_run"])
-    return reports.actual_plus_forecast(bound_series(t, specs), latest,
-                                        enabled_models_frame(spark, specs))
+    # The bound series feed both the actuals and the per-model cutoffs; they
+    # are an aggregate (models x series x periods), small at any data size.
+    bound = reuse(bound_series(t, specs))
+    return reports.actual_plus_forecast(bound, latest, enabled_models_frame(spark, specs))
 
 
 def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

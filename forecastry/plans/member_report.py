@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ..operators import forecaster, inputs, series
 from ..operators.reports import typed_null
+from ..session import reuse
 from ..sources.tables import Tables
 
 HORIZON = 12
@@ -21,7 +22,9 @@ def plan_member_report(ff: DataFrame, horizon: int = HORIZON, min_points: int =
     ``min_points`` rows, and are kept only after the greatest actual month
     over all plans.  Plans are lower-cased in the result.
     """
-    counts = inputs.distinct_members(ff)
+    # Actuals, training input and the cutoff all read these counts: one small
+    # aggregate per (plan, month), computed once.
+    counts = reuse(inputs.distinct_members(ff))
     bound = counts.select(
         F.lit("plan_members").alias("model_name"), F.col("health_plan").alias("series"),
         F.col("vb_report_month").alias("period"), F.col("member_count").cast("double").alias("value"),

@@ -19,7 +19,7 @@ from ..functions.sizing import bounded_collect
 from ..operators import forecaster
 from ..operators.registry import ModelSpec
 from ..operators.series import scope_training
-from ..session import fresh_work_dir, materialize
+from ..session import fresh_work_dir, reuse
 from ..sources.store import MODEL_SCHEMA, ForecastStore
 from ..sources.tables import Tables
 from .common import bound_series, enabled_specs
@@ -50,13 +50,13 @@ def train(store: ForecastStore, t: Tables, specs: list[ModelSpec], ctx: RunConte
     others are trained regardless.
     """
     spark = store.spark
-    bound = materialize(bound_series(t, specs))
+    bound = reuse(bound_series(t, specs))
     coef = forecaster.fit_seasonal_trend(scope_training(bound, min_points))
     version = store.new_version(ctx.now())
     store.write_models(version, coef)
     written = bounded_collect(
-        store.spark.read.parquet(f"{store.root}/models/{version}").groupBy("model_name").count(),
-        len(specs) + 1)
+        store.spark.read.schema(MODEL_SCHEMA).parquet(f"{store.root}/models/{version}")
+        .select("model_name").distinct(), len(specs) + 1)
     trained = {r.model_name for r in written}
     for s in specs:
         if s.model_name not in trained:
