@@ -131,7 +131,7 @@ def test_unknown_or_untrained_models_fail_before_writing(spark, tables_root, wor
 
 
 def test_compaction_keeps_each_distinct_row_once(spark, tables_root, work_dir):
-    base = os.path.join(tables_root, "odd")
+    base = os.path.join(tables_root, "sf0.01")
     store = ForecastStore(spark, os.path.join(work_dir, "s"), base=base)
     before = store.read("forecast_output")
     distinct_before = before.distinct().count()

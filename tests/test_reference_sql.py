@@ -65,6 +65,8 @@ CASES = [
 @pytest.mark.parametrize("job,sql_name", CASES, ids=[c[1] + ":" + c[0].__name__ for c in CASES])
 def test_job_matches_reference_sql(spark, tables_root, folder, job, sql_name):
     tables = os.path.join(tables_root, folder)
+    if not os.path.isdir(tables):
+        pytest.skip(f"no {folder} tables")
     actual = job(spark, tables).toPandas()
     expected = duckdb_result(sql.load(sql_name), tables)
     assert_same(actual, expected)

@@ -17,7 +17,7 @@ def land(df, col, folder, years):
 
 
 def test_gaps_stream_restarts_without_double_counting(spark, tables_root, work_dir):
-    t = Tables(spark, os.path.join(tables_root, "odd"))
+    t = Tables(spark, os.path.join(tables_root, "sf0.001"))
     facts, dim = t["fact_care_gaps"], t["dim_fqhc"]
     years = sorted(r.y for r in facts.select(F.year("loaded_at").alias("y")).distinct().collect())
     src, state = os.path.join(work_dir, "src"), os.path.join(work_dir, "state")
@@ -31,7 +31,7 @@ def test_gaps_stream_restarts_without_double_counting(spark, tables_root, work_d
 
 
 def test_run_health_stream_equals_batch(spark, tables_root, work_dir):
-    runs = Tables(spark, os.path.join(tables_root, "odd"))["forecast_run"]
+    runs = Tables(spark, os.path.join(tables_root, "sf0.001"))["forecast_run"]
     years = sorted(r.y for r in runs.select(F.year("run_timestamp").alias("y")).distinct().collect())
     src = os.path.join(work_dir, "src")
     land(runs, "run_timestamp", src, years)
@@ -54,7 +54,7 @@ def test_latest_forecast_stream_waits_for_run_rows(spark, tables_root, work_dir)
 
 
 def test_merges_are_order_free_and_idempotent(spark, tables_root, work_dir):
-    t = Tables(spark, os.path.join(tables_root, "odd"))
+    t = Tables(spark, os.path.join(tables_root, "sf0.001"))
     facts, dim = t["fact_high_utilizer"], t["dim_fqhc"]
     days = sorted(r.d for r in facts.select(F.to_date("loaded_at").alias("d")).distinct().collect())
     early = facts.where(F.to_date("loaded_at") <= days[len(days) // 2])  # whole load days only
