@@ -3,11 +3,11 @@
 Like a hosted forecasting service, the model learns across series: every
 (series, period) with its lags present is a training example, values are
 scaled by the series' mean absolute level so that large and small series
-share one set of weights.  Features are the recent lags (1..6), the seasonal
-lags (m and m + 1, which carry each series' own seasonal shape) and
-season-of-period indicators.  Fitting is Spark ML ``LinearRegression``
-(normal-equation solver: one distributed pass per metric, lightly
-ridge-regularised).  Forecasts are produced recursively for h = 1..H inside
+share one set of weights.  Features are an intercept, the recent lags (1..6)
+and the seasonal lags (m and m + 1), which carry each series' own seasonal
+shape.  Fitting is ridge-regularised least squares through the normal
+equations: one distributed aggregation gives every metric's X'X and X'y at
+once, and the small systems are solved on the driver.  Forecasts are produced recursively for h = 1..H inside
 one JVM-side ``aggregate`` expression per series, feeding each prediction
 back as the newest lag, so no Python runs per row.
 """
@@ -16,14 +16,13 @@ from __future__ import annotations
 
 from statistics import NormalDist
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.grains import SEASON_LENGTH, add_periods_by, period_index_by, season_length_by
-from ..functions.sizing import sized_broadcast
-from ..session import materialize
+from ..functions.sizing import bounded_collect, sized_broadcast
+from ..session import reuse
 
 LAGS = 6
 REG_PARAM = 1e-3
@@ -49,44 +48,71 @@ def series_frame(scoped: DataFrame) -> DataFrame:
     return per.withColumn("z", F.col("y") / F.col("scale"))
 
 
-def training_examples(frame: DataFrame, lags: list[int]) -> DataFrame:
-    """Rows whose lags are all present at the right calendar distance."""
-    by_t = frame.select("model_name", "series", "t", "z")
-    x = frame
-    for k in lags:
-        past = by_t.select("model_name", "series", (F.col("t") + k).alias("t"),
-                           F.col("z").alias(f"lag{k}"))
-        x = x.join(past, ["model_name", "series", "t"])
-    return x.select("model_name", "m", "z", F.pmod("t", "m").alias("s"),
-                    F.array(*[F.col(f"lag{k}") for k in lags]).alias("lags"))
+def training_examples(frame: DataFrame, grains: dict[str, str]) -> DataFrame:
+    """Feature rows of every model in one pass: lags at exact calendar distance.
 
-
-def _features(examples: DataFrame, m: int, n_lags: int) -> DataFrame:
-    cols = [F.col("lags")[k].alias(f"f_lag{k}") for k in range(n_lags)]
-    cols += [(F.col("s") == j).cast("double").alias(f"f_s{j}") for j in range(m)]
-    x = examples.select("z", *cols)
-    return VectorAssembler(inputCols=[c for c in x.columns if c != "z"],
-                           outputCol="features").transform(x)
+    ``x`` is [1, lag_k for k in the model's lag set]; a row lag is used only
+    when it lies exactly k periods back, so examples next to a gap are left
+    out rather than given a wrong lag.
+    """
+    lag_sets = {name: lag_set(g) for name, g in grains.items()}
+    all_lags = sorted(set().union(*lag_sets.values()))
+    w = Window.partitionBy("model_name", "series").orderBy("t")
+    x = frame.where(F.col("model_name").isin(list(grains)))
+    cols = []
+    for k in all_lags:
+        exact = (F.col("t") - F.lag("t", k).over(w)) == k
+        cols.append(F.when(exact, F.lag("z", k).over(w)).alias(f"lag{k}"))
+    x = x.select("model_name", "z", *cols)
+    feats = None
+    for name, lags in lag_sets.items():
+        arr = F.array(F.lit(1.0), *[F.col(f"lag{k}") for k in lags])
+        cond = F.col("model_name") == name
+        feats = F.when(cond, arr) if feats is None else feats.when(cond, arr)
+    x = x.select("model_name", "z", feats.alias("x"))
+    return x.where(F.forall("x", lambda v: v.isNotNull()))
+
+
+def normal_equations(examples: DataFrame, width: int) -> DataFrame:
+    """Per model: sums of x x' (upper triangle), x y and y y in one pass.
+
+    Plain ``sum`` aggregates keep the pass inside generated code and are
+    partially aggregated before the shuffle, so a metric holding most of the
+    examples costs no more than the others.
+    """
+    x = [F.coalesce(F.try_element_at("x", F.lit(i + 1)), F.lit(0.0)) for i in range(width)]
+    sums = [F.sum(x[i] * x[j]).alias(f"xx_{i}_{j}") for i in range(width) for j in range(i, width)]
+    sums += [F.sum(x[i] * F.col("z")).alias(f"xy_{i}") for i in range(width)]
+    return examples.groupBy("model_name").agg(*sums, F.sum(F.col("z") * F.col("z")).alias("yy"),
+                                              F.count(F.lit(1)).alias("n"))
 
 
 def fit_global(frame: DataFrame, grains: dict[str, str], reg_param: float = REG_PARAM) -> DataFrame:
-    """Per metric: lag positions and weights, season weights, residual spread."""
+    """Per metric: intercept, lag positions and weights, residual spread.
+
+    Ridge least squares ``(X'X / n + reg I) w = X'y / n`` per metric.  Only
+    the per-metric sufficient statistics reach the driver (a few dozen
+    numbers), never the examples.
+    """
     spark = frame.sparkSession
+    width = 1 + max(len(lag_set(g)) for g in grains.values())
     rows = []
-    for name, grain in grains.items():
-        lags, m = lag_set(grain), SEASON_LENGTH[grain]
-        ex = training_examples(frame.where(F.col("model_name") == name), lags)
-        if ex.limit(len(lags) + m + 1).count() < len(lags) + m + 1:
+    for r in bounded_collect(normal_equations(training_examples(frame, grains), width), 10_000):
+        lags = lag_set(grains[r.model_name])
+        p, n = 1 + len(lags), r.n
+        if n < p + 1:
             continue
-        lr = LinearRegression(featuresCol="features", labelCol="z", fitIntercept=False,
-                              regParam=reg_param, elasticNetParam=0.0, solver="normal",
-                              standardization=False)
-        fitted = lr.fit(_features(ex, m, len(lags)))
-        coef = [float(v) for v in fitted.coefficients.toArray()]
-        rows.append((name, lags, coef[:len(lags)], coef[len(lags):],
-                     float(fitted.summary.rootMeanSquaredError)))
-    return spark.createDataFrame(rows, "model_name string, lag_idx array<int>, "
-                                       "w_lags array<double>, w_seasons array<double>, rmse double")
+        xtx = np.zeros((p, p))
+        for i in range(p):
+            for j in range(i, p):
+                xtx[i, j] = xtx[j, i] = r[f"xx_{i}_{j}"]
+        xty = np.array([r[f"xy_{i}"] for i in range(p)])
+        w = np.linalg.solve(xtx / n + reg_param * np.eye(p), xty / n)
+        sse = max(r.yy - 2 * w @ xty + w @ xtx @ w, 0.0)
+        rows.append((r.model_name, lags, float(w[0]), [float(v) for v in w[1:]],
+                     float(np.sqrt(sse / n))))
+    return spark.createDataFrame(rows, "model_name string, lag_idx array<int>, intercept double, "
+                                       "w_lags array<double>, rmse double")
 
 
 def forecast_global(frame: DataFrame, weights: DataFrame, periods: int,
@@ -101,8 +127,8 @@ def forecast_global(frame: DataFrame, weights: DataFrame, periods: int,
     last = frame.groupBy("model_name", "series").agg(F.max("t").alias("last_t"))
     x = frame.join(last, ["model_name", "series"]).join(w, "model_name")
     x = x.where(F.col("t") > F.col("last_t") - F.col("_depth"))
-    state = x.groupBy("model_name", "series", "time_grain", "m", "scale", "last_t", "_depth",
-                      "lag_idx", "w_lags", "w_seasons", "rmse").agg(
+    state = x.groupBy("model_name", "series", "time_grain", "scale", "last_t", "_depth",
+                      "lag_idx", "intercept", "w_lags", "rmse").agg(
         F.max("period").alias("last_period"),
         F.map_from_entries(F.collect_list(F.struct("t", "z"))).alias("_by_t"))
     hist = F.transform(F.sequence(F.lit(0), F.col("_depth") - 1),
@@ -110,12 +136,10 @@ def forecast_global(frame: DataFrame, weights: DataFrame, periods: int,
     state = state.withColumn("hist", hist)
 
     def step(acc, h):
-        t = F.col("last_t") + h
-        s_w = F.element_at("w_seasons", (F.pmod(t, F.col("m")) + 1).cast("int"))
         lag_part = F.aggregate(
             F.zip_with("w_lags", "lag_idx", lambda wk, k: wk * F.element_at(acc["hist"], k)),
             F.lit(0.0), lambda total, v: total + v)
-        pred = lag_part + s_w
+        pred = lag_part + F.col("intercept")
         new_hist = F.concat(F.array(pred), F.slice(acc["hist"], 1, F.col("_depth") - 1))
         return F.struct(new_hist.alias("hist"), F.concat(acc["preds"], F.array(pred)).alias("preds"))
 
@@ -140,7 +164,7 @@ def global_forecast(scoped: DataFrame, periods, grains) -> DataFrame:
     """
     if not isinstance(grains, dict):
         grains = {g: "monthly" for g in grains}
-    frame = materialize(series_frame(scoped))
+    frame = reuse(series_frame(scoped))
     weights = fit_global(frame, grains)
     horizon = periods if isinstance(periods, int) else max(periods.values())
     out = forecast_global(frame, weights, horizon)

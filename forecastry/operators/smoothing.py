@@ -113,7 +113,10 @@ def smoothing_forecast(scoped: DataFrame, periods: int = 12, level: float = 0.95
                            & F.col("period").isNotNull() & F.col("series").isNotNull())
               .select("model_name", "series", "time_grain", "period", "value",
                       period_index_by("period", "time_grain").alias("t")))
-    out = usable.groupBy("model_name", "series").applyInPandas(
+    # Python work per series is the cost here, so spread the series over all
+    # cores explicitly instead of letting a small shuffle coalesce into one task.
+    tasks = 2 * usable.sparkSession.sparkContext.defaultParallelism
+    out = usable.repartition(tasks, "model_name", "series").groupBy("model_name", "series").applyInPandas(
         lambda pdf: fit_and_forecast(pdf, periods, z), OUTPUT_SCHEMA)
     return out.select("model_name", "series",
                       add_periods_by("last_period", "time_grain", F.col("horizon_periods"))

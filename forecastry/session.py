@@ -56,19 +56,6 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return d
 
 
-def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:
-    """Write an intermediate that several branches reuse, and read it back.
-
-    The rows go to a fresh folder under the shared checkpoint folder as
-    Parquet, so the plan above them runs once, its lineage is cut, and the
-    result survives the loss of an executor.
-    """
-    spark = df.sparkSession
-    path = fresh_work_dir(spark, purpose)
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def reuse(df: DataFrame) -> DataFrame:
     """Cache a small intermediate that several branches of one plan read.
 

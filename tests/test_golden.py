@@ -4,7 +4,6 @@ import datetime as dt
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from forecastry import schemas
 from forecastry.operators import forecaster, quality, reports, series
