@@ -80,13 +80,19 @@ def stored_batch(store: ForecastStore, run_id: str, model_name: str) -> DataFram
 def run_forecast(store: ForecastStore, t: Tables, spec: ModelSpec, ctx: RunContext,
                  periods: int | None = None, cutoff_source: tuple[str, str] | None = None,
                  level: float = forecaster.DEFAULT_LEVEL, scale: int = DEFAULT_SCALE,
-                 predictor=forecaster.predict) -> DataFrame:
+                 predictor=forecaster.predict, cumulative: bool = False,
+                 as_of: str = "input") -> DataFrame:
     """Forecast ``spec`` under run id ``ctx.run_id``; return the stored batch.
 
-    Unknown horizons below 1 and untrained models fail before anything is
-    written.  Re-running a completed run id changes nothing; a failed run id
-    is not reused.
+    Horizons below 1 and untrained models fail before anything is written.
+    Re-running a completed run id changes nothing; a failed run id is not
+    reused.  ``rows_inserted`` counts this run's batch, or with
+    ``cumulative=True`` every stored history row.  The logged cutoff is the
+    input's greatest date (``as_of="input"``, optionally from
+    ``cutoff_source``) or the model's last trained period (``as_of="training"``).
     """
+    if as_of not in ("input", "training"):
+        raise ValueError("as_of must be 'input' or 'training'")
     periods = spec.forecast_periods if periods is None else int(periods)
     if periods < 1:
         raise ValueError("forecast horizon must be at least 1")
@@ -102,7 +108,12 @@ def run_forecast(store: ForecastStore, t: Tables, spec: ModelSpec, ctx: RunConte
         rows = batch.count()
         done = stored_batch(store, ctx.run_id, spec.model_name).select("forecast_id")
         store.append("forecast_output", batch.join(done, "forecast_id", "left_anti"))
-        cutoff = input_cutoff(t, spec, cutoff_source)
+        if cumulative:
+            rows = store.read("forecast_output").count()
+        if as_of == "training":
+            cutoff = coef.agg(F.max("last_period")).first()[0]
+        else:
+            cutoff = input_cutoff(t, spec, cutoff_source)
     except Exception as e:
         record_failure(store, spec, ctx, periods, started, e)
         raise
@@ -129,10 +140,18 @@ def resume_runs(store: ForecastStore, t: Tables, batches: DataFrame, ctx: RunCon
     per_run = todo.groupBy("forecast_run_id", "model_name").agg(
         F.count(F.lit(1)).alias("rows_inserted"),
         F.max("horizon_periods").alias("forecasting_periods"))
-    specs = all_specs(registry(t))
-    cut = {s.model_name.lower(): (input_cutoff(t, s), s.time_grain) for s in specs}
-    info = spark.createDataFrame([(k, v[0], v[1]) for k, v in cut.items()],
-                                 "k string, data_as_of_month date, time_grain string")
+    # Cutoffs only for the registry models being resumed, one scan per input set.
+    resumed = {r.k for r in bounded_collect(
+        per_run.select(F.lower("model_name").alias("k")).distinct(), 100_000, "models")}
+    specs = [s for s in all_specs(registry(t)) if s.model_name.lower() in resumed]
+    by_input: dict[tuple[str, str], object] = {}
+    for s in specs:
+        key = (s.input_ref, s.timestamp_colname)
+        if key not in by_input:
+            by_input[key] = input_cutoff(t, s)
+    info = spark.createDataFrame(
+        [(s.model_name.lower(), by_input[(s.input_ref, s.timestamp_colname)], s.time_grain)
+         for s in specs], "k string, data_as_of_month date, time_grain string")
     now = ctx.now()
     run_rows = per_run.join(sized_broadcast(info), F.lower("model_name") == F.col("k"), "left").select(
         "forecast_run_id", "model_name", F.lit(now).alias("run_timestamp"), "data_as_of_month",

@@ -154,3 +154,18 @@ def test_publication_swaps_whole(spark, tables_root, work_dir):
     current = forecasting.current_publication(spark, target)
     assert current.count() == latest.count()
     assert spark.read.parquet(first).count() < latest.count()
+
+
+def test_cumulative_count_and_training_cutoff(spark, tables_root, work_dir):
+    base = os.path.join(tables_root, "sf0.001")
+    t = Tables(spark, base)
+    store = ForecastStore(spark, os.path.join(work_dir, "s"))  # no earlier history
+    spec = enabled_specs(t, MODEL)[0]
+    training.train(store, t, [spec], fixed_context("train-1", "2025-07-01 00:00:00"))
+    a = forecasting.run_forecast(store, t, spec, fixed_context("c-1"), periods=3, cumulative=True,
+                                 as_of="training").count()
+    forecasting.run_forecast(store, t, spec, fixed_context("c-2"), periods=3, cumulative=True)
+    assert run_rows(store, "c-1")[0].rows_inserted == a
+    assert run_rows(store, "c-2")[0].rows_inserted == 2 * a
+    last = training.model_coefficients(store, MODEL).agg(F.max("last_period")).first()[0]
+    assert run_rows(store, "c-1")[0].data_as_of_month == last
