@@ -176,3 +176,20 @@ def build_care_gap_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def forward_fill_enrollment(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marts.forward_fill_enrollment(Tables(spark, tables_dir)["fact_care_gap_ff"])
+
+
+def forecaster_comparison(spark: SparkSession, tables_dir: str, holdout: int = 6) -> DataFrame:
+    """Held-out error of the three forecasters per enabled model, best first."""
+    from ..operators.comparison import compare_forecasters
+    t = Tables(spark, tables_dir)
+    specs = enabled_specs(t)
+    return compare_forecasters(scope_training(bound_series(t, specs)),
+                               {s.model_name: s.grain for s in specs}, holdout)
+
+
+def series_coefficients_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Slope, season levels and residual spread of every trained series."""
+    from ..operators.comparison import series_coefficients
+    t = Tables(spark, tables_dir)
+    return series_coefficients(forecaster.fit_seasonal_trend(
+        scope_training(bound_series(t, enabled_specs(t)))))

@@ -93,7 +93,12 @@ def assert_same(actual: pd.DataFrame, expected: pd.DataFrame, rel: float = 1e-6,
         e = sorted(e, key=lambda r: _key(r, float_cols))
     for ra, re_ in zip(a, e):
         for i, (x, y) in enumerate(zip(ra, re_)):
-            if i in float_cols and x is not None and y is not None:
-                assert math.isclose(x, y, rel_tol=rel, abs_tol=abs_tol), (cols[i], ra, re_)
-            else:
-                assert x == y, (cols[i], ra, re_)
+            assert _close(x, y, rel, abs_tol), (cols[i], ra, re_)
+
+
+def _close(x, y, rel, abs_tol) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=rel, abs_tol=abs_tol)
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_close(p, q, rel, abs_tol) for p, q in zip(x, y))
+    return x == y

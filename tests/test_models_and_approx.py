@@ -158,3 +158,15 @@ def test_rebuilt_mart_rates(spark):
             jan.er_visit_count) == (6, 1, 1, 3)
     assert jan.closure_rate == pytest.approx(0.5)
     assert feb.closure_rate is None and feb.er_visit_count is None
+
+
+def test_forecaster_comparison_ranks_three_forecasters_per_model(spark):
+    from forecastry.operators.comparison import compare_forecasters
+    rows = seasonal_rows(spark, n_series=4, n=48)
+    got = compare_forecasters(rows, {"m": "monthly"}, holdout=6).collect()
+    assert sorted(r.forecaster for r in got) == ["exponential_smoothing", "global_lag_regression",
+                                                  "seasonal_trend"]
+    assert sorted(r.rank for r in got) == [1, 2, 3]
+    assert all(r.n == 4 * 6 for r in got)
+    best = min(got, key=lambda r: r.rank)
+    assert best.mae == min(r.mae for r in got)

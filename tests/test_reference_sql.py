@@ -58,6 +58,7 @@ CASES = [
     (history_jobs.validate_enrollment_facts, "quarantined_enrollment_facts"),
     (history_jobs.raw_forecast_validation, "quarantined_raw_forecasts"),
     (history_jobs.merge_utilization_by_centre, "utilization_by_centre_month"),
+    (series_jobs.series_coefficients_report, "trained_series_coefficients"),
 ]
 
 
