@@ -102,6 +102,7 @@ def series_label_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     specs = enabled_specs(t)
     actual = bound_series(t, specs).select("model_name", "series")
+    # One row per enabled model: bounded by the registry size limit.
     names = F.broadcast(enabled_models_frame(spark, specs).select(
         "model_name", F.lower("model_name").alias("_k")))
     out = t["forecast_output"].select(F.lower("model_name").alias("_k"), "series").distinct()

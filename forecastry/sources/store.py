@@ -92,11 +92,11 @@ class ForecastStore:
     """History tables and model versions under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str, base: str | None = None,
-                 database: str = "forecastry", namespace: str = "forecasting"):
+                 database: str | None = None, namespace: str = "forecasting"):
         self.spark = spark
         self.root = root
         self.base = base
-        self.database = database
+        self.database = database or root  # logged as model_database
         self.namespace = namespace
 
     # ---- generations ---------------------------------------------------
@@ -166,8 +166,8 @@ class ForecastStore:
          .parquet(os.path.join(self.root, "models", version)))
 
     def read_model(self, fqn: str) -> DataFrame:
-        name_version = fqn.split(".", 2)[-1]
-        model_name, version = name_version.rsplit("@", 1)
+        qualified, version = fqn.rsplit("@", 1)
+        model_name = qualified.rsplit(".", 1)[-1]
         df = read_or_empty(self.spark, os.path.join(self.root, "models", version), MODEL_SCHEMA)
         return df.where(F.col("model_name") == model_name)
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.sizing import bounded_collect
+from ..functions.sizing import bounded_collect, sized_broadcast
 from ..operators import inputs
 from ..sources.store import read_or_empty
 from .sinks import null_safe_on
@@ -63,7 +63,7 @@ class UtilizationRollup:
         at = at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         dated = facts.withColumn("load_date", F.to_date("loaded_at"))
         done = self.ledger().select("load_date").distinct()
-        pending = dated.join(F.broadcast(done), "load_date", "left_anti")
+        pending = dated.join(sized_broadcast(done), "load_date", "left_anti")
         dates = [r.load_date for r in bounded_collect(
             pending.select("load_date").distinct(), 1_000_000, "load dates")]
         if not dates:
