@@ -60,6 +60,7 @@ CASES = [
     (history_jobs.merge_utilization_by_centre, "utilization_by_centre_month"),
     (series_jobs.series_coefficients_report, "trained_series_coefficients"),
     (series_jobs.member_level_forecast, "member_open_gap_forecasts"),
+    (history_jobs.rolling_origin_backtest, "backtest_errors"),
     (forecasting.forecast_model, "plan_model_forecast_batch"),
     (forecasting.forecast_horizon_override, "plan_model_three_period_batch"),
     (forecasting.run_log, "plan_model_run_row"),
