@@ -26,3 +26,8 @@ def first_line(text) -> Column:
     """Text up to the first line break, trimmed of blanks; NULL stays NULL."""
     c = F.col(text) if isinstance(text, str) else text
     return F.trim(F.regexp_extract(c, r"^([^\r\n]*)", 1))
+
+
+def ntz_literal(value) -> Column:
+    """A wall-clock timestamp literal that no session time zone can shift."""
+    return F.to_timestamp_ntz(F.lit(value.isoformat(sep=" ")))

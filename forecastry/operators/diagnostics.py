@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.grains import GRAINS
-from ..functions.keys import first_line
+from ..functions.keys import first_line, ntz_literal
 from ..functions.sizing import sized_broadcast
 from .registry import enabled_flag
 
@@ -160,11 +160,10 @@ def stalled_models(registry: DataFrame, runs: DataFrame, as_of: dt.datetime,
     models = registry.where(F.col("enabled")).select("model_name",
                                                      F.lower("model_name").alias("_k"))
     j = models.join(done, "_k", "left")
-    limit = F.lit(as_of) - F.make_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(max_age_days))
-    as_of_c = F.lit(as_of)
-    secs = (F.unix_micros(as_of_c.cast("timestamp")) - F.unix_micros(
-        F.col("last_completed_at").cast("timestamp")))
-    days = F.floor(secs / F.lit(86_400_000_000)).cast("long")
+    as_of_c = ntz_literal(as_of)
+    limit = as_of_c - F.make_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(max_age_days))
+    secs = F.timestamp_diff("SECOND", F.col("last_completed_at"), as_of_c)
+    days = F.floor(secs / F.lit(86_400)).cast("long")
     return j.where(F.col("last_completed_at").isNull() | (F.col("last_completed_at") < limit)) \
         .select("model_name", "last_completed_at", days.alias("days_since"))
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from .. import schemas
 from ..context import RunContext, fixed_context
+from ..functions.keys import ntz_literal
 from ..functions.sizing import bounded_collect, sized_broadcast
 from ..operators import forecaster, inputs
 from ..operators.registry import ModelSpec, all_specs
@@ -154,12 +155,12 @@ def resume_runs(store: ForecastStore, t: Tables, batches: DataFrame, ctx: RunCon
          for s in specs], "k string, data_as_of_month date, time_grain string")
     now = ctx.now()
     run_rows = per_run.join(sized_broadcast(info), F.lower("model_name") == F.col("k"), "left").select(
-        "forecast_run_id", "model_name", F.lit(now).alias("run_timestamp"), "data_as_of_month",
+        "forecast_run_id", "model_name", ntz_literal(now).alias("run_timestamp"), "data_as_of_month",
         F.coalesce("forecasting_periods", F.lit(0)).alias("forecasting_periods"),
         F.coalesce("time_grain", F.lit("monthly")).alias("time_grain"),
         F.lit(schemas.OUTPUT_TABLE_NAME).alias("forecast_name"), F.lit("completed").alias("status"),
-        "rows_inserted", F.lit(ctx.started_at).alias("start_timestamp"),
-        F.lit(now).alias("end_timestamp"), F.lit(None).cast("string").alias("error_message"),
+        "rows_inserted", ntz_literal(ctx.started_at).alias("start_timestamp"),
+        ntz_literal(now).alias("end_timestamp"), F.lit(None).cast("string").alias("error_message"),
         F.lit(ctx.user).alias("executed_by"))
     store.append("forecast_run", run_rows)
     ids = todo.select("forecast_run_id").distinct()

@@ -169,3 +169,18 @@ def test_fit_matches_numpy_least_squares_at_every_grain(spark, grain, m):
         expect = beta[0] * t + beta[1 + s]
         assert r.yhat == pytest.approx(expect, rel=1e-8, abs=1e-8)
         assert r.yhat_lower <= r.yhat <= r.yhat_upper
+
+
+def test_run_views_do_not_depend_on_the_session_time_zone(spark):
+    t0 = dt.datetime(2024, 3, 10, 1, 59, 59)  # a daylight-saving change in some zones
+    runs = spark.createDataFrame(
+        [("a", "m", t0, D(2024, 2, 1), 3, "monthly", "forecast_output", "completed", 3,
+          t0, t0 + dt.timedelta(hours=1, seconds=1), None, "u")], schemas.FORECAST_RUN)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        r = reports.run_summary(runs).collect()[0]
+        h = reports.run_health(runs).collect()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert r.runtime_seconds == 3601 and h.run_date == D(2024, 3, 10)
