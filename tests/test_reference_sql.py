@@ -77,3 +77,17 @@ def test_job_matches_reference_sql(spark, tables_root, folder, job, sql_name):
     actual = job(spark, tables).toPandas()
     expected = duckdb_result(sql.load(sql_name), tables)
     assert_same(actual, expected)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_training_log_rows_match_their_statistics(spark, tables_root, folder):
+    tables = os.path.join(tables_root, folder)
+    if not os.path.isdir(tables):
+        pytest.skip(f"no {folder} tables")
+    logged = training.train_all_models(spark, tables)
+    cols = ["model_name", "model_status", "model_type", "input_ref", "series_colname",
+            "timestamp_colname", "target_colname", "training_rows", "training_start_date",
+            "training_end_date"]
+    expected = duckdb_result(sql.load("training_log_statistics"), tables)
+    assert_same(logged.select(*cols).toPandas(), expected)
+    assert logged.select("forecast_model_fqn").distinct().count() == logged.count()
