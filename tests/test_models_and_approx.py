@@ -170,3 +170,14 @@ def test_forecaster_comparison_ranks_three_forecasters_per_model(spark):
     assert all(r.n == 4 * 6 for r in got)
     best = min(got, key=lambda r: r.rank)
     assert best.mae == min(r.mae for r in got)
+
+
+def test_forward_fill_keeps_every_fresh_record_and_one_row_per_member_month(spark, tables_root):
+    ff = Tables(spark, os.path.join(tables_root, "sf0.001"))["fact_care_gap_ff"]
+    out = marts.forward_fill_enrollment(ff)
+    keys = ["dim_member_key", "vb_report_month"]
+    assert out.groupBy(*keys).count().where("count > 1").count() == 0
+    fresh = ff.where(F.col("dim_member_key").isNotNull() & F.col("vb_report_month").isNotNull()
+                     & F.col("health_plan").isNotNull()).select(*keys).distinct()
+    assert fresh.join(out.where(~F.col("carried")).select(*keys), keys, "left_anti").count() == 0
+    assert out.where(~F.col("carried")).count() == fresh.count()
