@@ -181,3 +181,18 @@ def test_forward_fill_keeps_every_fresh_record_and_one_row_per_member_month(spar
                      & F.col("health_plan").isNotNull()).select(*keys).distinct()
     assert fresh.join(out.where(~F.col("carried")).select(*keys), keys, "left_anti").count() == 0
     assert out.where(~F.col("carried")).count() == fresh.count()
+
+
+def test_finer_grains_sum_to_coarser_ones(spark, tables_root):
+    g = series_jobs.forecast_time_grains(spark, os.path.join(tables_root, "sf0.01"))
+    from forecastry.functions.grains import period_start
+    for fine, coarse in (("daily", "monthly"), ("monthly", "quarterly"), ("quarterly", "yearly")):
+        rolled = (g.where(F.col("grain") == fine)
+                  .groupBy("fqhc", period_start("period", coarse).alias("period"))
+                  .agg(F.sum("total_ed_visits").alias("v"), F.sum("rows").alias("n")))
+        target = g.where(F.col("grain") == coarse).select("fqhc", "period",
+                                                          F.col("total_ed_visits").alias("v"),
+                                                          F.col("rows").alias("n"))
+        on = [rolled["fqhc"].eqNullSafe(target["fqhc"]), rolled["period"] == target["period"]]
+        j = rolled.join(target, on, "full").collect()
+        assert j and all(r[2] == r[6] and r[3] == r[7] for r in j)
