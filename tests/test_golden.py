@@ -52,7 +52,7 @@ def test_latest_run_prefers_newest_cutoff_then_time_then_id(spark):
         ("r7", "m3", D(2024, 2, 1), dt.datetime(2024, 3, 1)),
         ("r8", "m3", D(2024, 9, 1), dt.datetime(2024, 9, 2)),
     ]
-    status = {"r8": "FAILED"}
+    status = {"r8": "FAILED"}  # made-up run rows for the test
     run_df = spark.createDataFrame(
         [(r, m, t, c, 3, "monthly", "forecast_output", status.get(r, "completed"), 3, t, t, None, "u")
          for r, m, c, t in runs], schemas.FORECAST_RUN)

@@ -66,7 +66,7 @@ def test_retrain_makes_a_new_current_version_and_keeps_the_old(setup):
 def test_failed_run_is_logged_and_raised(setup):
     t, store, spec, _ = setup
 
-    def broken(*args, **kwargs):
+    def broken(*args, **kwargs):  # a made-up failure for the test
         raise RuntimeError("fit diverged\nsecond line")
 
     ctx = fixed_context("run-f", "2025-07-04 00:00:00")

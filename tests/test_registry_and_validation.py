@@ -22,6 +22,7 @@ def row(name, periods=12, grain="monthly", enabled="true"):
 
 
 def test_enabled_text_is_trimmed_and_lower_cased(spark):
+    # Made-up registry rows with messy enabled flags.
     r = reg.parse_registry(raw_registry(spark, [row("a", enabled=" TRUE "), row("b", enabled="no"),
                                                 row("c", enabled="True"), row("d", enabled=None)]))
     assert {x.model_name: x.enabled for x in r.collect()} == {"a": True, "b": False, "c": True,
@@ -63,6 +64,7 @@ def test_registry_csv_seed_reads_with_declared_schema(spark, work_dir):
 def test_care_gap_reasons_take_the_first_failing_check(spark):
     dim = spark.createDataFrame([(1, "A", "FC01")], schemas.DIM_FQHC)
     ts = dt.datetime(2024, 2, 1)
+    # Made-up fact rows for the test, each broken in one more way than the next.
     rows = [
         (None, D(2024, 1, 5), 1, "m", 1, 1, 1, 1, ts),   # null member and more
         (-1, None, 1, "m", 1, 1, 1, 1, ts),             # unknown member, also no date
@@ -84,6 +86,7 @@ def test_care_gap_reasons_take_the_first_failing_check(spark):
 
 
 def test_enrollment_repeats_and_plan_variants(spark):
+    # Made-up enrollment rows with repeats, a case variant, a mid-month date and blanks.
     rows = [(D(2024, 1, 1), "Plan A", 1), (D(2024, 1, 1), "Plan A", 1), (D(2024, 1, 1), "Plan A", 1),
             (D(2024, 1, 1), "PLAN A ", 2), (D(2024, 1, 1), "Plan A", 3), (D(2024, 1, 15), "Plan A", 4),
             (None, "Plan A", 5), (D(2024, 1, 1), "  ", 6), (D(2024, 1, 1), "Plan A", None)]
@@ -98,6 +101,7 @@ def test_enrollment_repeats_and_plan_variants(spark):
 def test_raw_forecast_reasons(spark):
     ts = dt.datetime(2025, 1, 1)
     nan = float("nan")
+    # Made-up service rows, each with one defect.
     rows = [("r", "m", '""', ts, 1.0, 0.0, 2.0), ("r", "m", '"a"', ts, nan, 0.0, 2.0),
             ("r", "m", '"b"', ts, 1.0, None, 2.0), ("r", "m", '"c"', ts, 5.0, 0.0, 2.0),
             ("r", "m", '"d"', ts, 1.0, 0.0, 2.0), ("r", "m", "d", ts, 1.5, 0.0, 2.0),
