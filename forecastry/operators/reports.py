@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.sizing import sized_broadcast
+from ..session import reuse
 
 OUTPUT_COLUMNS = ["forecast_id", "forecast_run_id", "model_name", "series", "forecast_date",
                   "horizon_periods", "yhat", "yhat_lower", "yhat_upper"]
@@ -43,7 +44,9 @@ def latest_runs(output: DataFrame, runs: DataFrame) -> DataFrame:
 
 def latest_forecast(output: DataFrame, runs: DataFrame) -> DataFrame:
     """Every history row of each model's latest run, with that run's details."""
-    winners = sized_broadcast(latest_runs(output, runs))
+    # The size probe and the join read the same cached winners, so the
+    # history is aggregated once.
+    winners = sized_broadcast(reuse(latest_runs(output, runs)))
     return output.join(winners, ["model_name", "forecast_run_id"]).select(*LATEST_COLUMNS)
 
 
