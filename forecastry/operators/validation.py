@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.keys import unquote
 from ..functions.sizing import sized_broadcast
+from ..session import reuse
 
 
 def first_reason(checks: list[tuple[str, Column]]) -> Column:
@@ -84,7 +85,9 @@ def enrollment_reasons(ff: DataFrame) -> DataFrame:
                  .withColumn("_norm", F.lower(F.trim("health_plan"))))
     best = spellings.groupBy("_norm").agg(
         F.min_by("health_plan", F.struct(F.negative("_n"), "health_plan")).alias("_preferred"))
-    x = x.withColumn("_norm", F.lower(F.trim("health_plan"))).join(sized_broadcast(best), "_norm", "left")
+    # One row per plan spelling; cached so the size probe does not rescan the facts.
+    x = x.withColumn("_norm", F.lower(F.trim("health_plan"))).join(
+        sized_broadcast(reuse(best)), "_norm", "left")
     reason = first_reason([
         ("null_month", F.col("vb_report_month").isNull()),
         ("not_month_start", F.dayofmonth("vb_report_month") != 1),
