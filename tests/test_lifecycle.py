@@ -169,3 +169,16 @@ def test_cumulative_count_and_training_cutoff(spark, tables_root, work_dir):
     assert run_rows(store, "c-2")[0].rows_inserted == 2 * a
     last = training.model_coefficients(store, MODEL).agg(F.max("last_period")).first()[0]
     assert run_rows(store, "c-1")[0].data_as_of_month == last
+
+
+def test_override_job_logs_horizon_used(spark, tables_root, work_dir):
+    base = os.path.join(tables_root, "sf0.001")
+    root = os.path.join(work_dir, "s")
+    batch = forecasting.forecast_horizon_override(spark, base, MODEL, 3, root)
+    store = ForecastStore(spark, root, base=base)
+    runs = run_rows(store, forecasting.FORECAST_CONTEXT.run_id)
+    series = batch.select("series").distinct().count()
+    assert batch.count() == 3 * series == runs[0].rows_inserted
+    assert runs[0].forecasting_periods == 3
+    assert sorted({r.horizon_periods for r in batch.collect()}) == [1, 2, 3]
+    assert store.read("forecast_training").where(F.lower("model_name") == MODEL).count() >= 1
