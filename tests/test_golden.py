@@ -184,3 +184,16 @@ def test_run_views_do_not_depend_on_the_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert r.runtime_seconds == 3601 and h.run_date == D(2024, 3, 10)
+
+
+def test_shaping_numbers_horizons_by_date_and_ties_share_a_rank(spark):
+    # Made-up service rows: two labels that unquote to the same series, one repeated date.
+    t = [dt.datetime(2024, m, 1) for m in (1, 2, 3)]
+    raw = spark.createDataFrame(
+        [("r", "m", '"a"', t[2], 3.0, None, None), ("r", "m", "a", t[0], 1.0, None, None),
+         ("r", "m", '"a"', t[1], 2.0, None, None), ("r", "m", '"a"', t[1], 2.5, None, None),
+         ("r2", "m", '"a"', t[2], 9.0, None, None)], schemas.RAW_FORECAST)
+    got = sorted((r.forecast_run_id, r.forecast_date, r.horizon_periods)
+                 for r in shape_raw_forecast(raw).collect())
+    assert got == [("r", D(2024, 1, 1), 1), ("r", D(2024, 2, 1), 2), ("r", D(2024, 2, 1), 2),
+                   ("r", D(2024, 3, 1), 4), ("r2", D(2024, 3, 1), 1)]
