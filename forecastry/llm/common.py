@@ -25,6 +25,15 @@ def staged(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def small_or_not(df: DataFrame, max_rows: int = 3_000_000) -> DataFrame:
+    """``df`` (a staged table of a few numbers a row) marked for broadcast if it has few rows.
+
+    It then joins without moving the other side's texts.  A larger table stays
+    as it is and is joined by a shuffle.
+    """
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
+
 def stars_only(edges: DataFrame) -> bool:
     """Whether every node is either a centre or linked to one centre only."""
     ends = edges.select(F.explode(F.array(F.struct(F.col("a").alias("node"), F.lit(1).alias("out"), F.lit(0).alias("into")),

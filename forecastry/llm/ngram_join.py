@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .common import components, staged
+from .common import components, small_or_not, staged
 
 MIX = [np.uint64(x | 1) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9,
                                   0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB)]
@@ -243,7 +243,8 @@ def link_near_copies(docs: DataFrame, n: int = 5, percent: int = 80, rows_per_si
     candidates = (near.join(firsts, "doc_id").select(F.col("first").alias("a"), F.col("other").alias("doc_id"))
                   .join(firsts, "doc_id").select("a", F.col("first").alias("b")))
     blocks = components(candidates)
-    members = texts.join(blocks.select(F.col("node").alias("doc_id"), F.col("component").alias("block")), "doc_id")
+    blocks = blocks.select(F.col("node").alias("doc_id"), F.col("component").alias("block"))
+    members = texts.join(small_or_not(blocks), "doc_id")
     found = components(join_blocks(members.dropDuplicates(["doc_id"]), n, threshold, rows_per_side))
     return (own.join(found, F.col("first") == F.col("node"), "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "first", "doc_id").alias("component_id")))
