@@ -63,7 +63,7 @@ def next_keys(keys: DataFrame, width: int = 1000) -> DataFrame:
     span = keys.agg(F.max("key") - F.min("key")).first()[0]
     if span is None or 0 <= span < width:
         return keys.select("key", F.lead("key").over(Window.orderBy("key")).alias("next"))
-    ranged = staged(keys.withColumn("range", F.floor(F.col("key") / width)), "key_ranges")
+    ranged = staged(keys.withColumn("range", F.expr(f"key div {width}")), "key_ranges")
     inner = F.lead("key").over(Window.partitionBy("range").orderBy("key"))
     heads = ranged.groupBy("range").agg(F.min("key").alias("head"))
     order = next_keys(heads.select(F.col("range").alias("key")), width)
@@ -77,14 +77,15 @@ def with_next_text(docs: DataFrame, width: int = 500) -> DataFrame:
     """Add ``next_text``, the text of the next document by ``doc_id``; the first follows the last.
 
     Documents are windowed within ranges of ``width`` ids, so texts are
-    shuffled once and no range holds more rows than that.  ``doc_id`` is unique.
+    shuffled once and no range holds many more rows.  ``doc_id`` is unique;
+    rows without one have no place in the order and are left out.
     """
-    ranged = docs.select("doc_id", "text", F.floor(F.col("doc_id") / width).alias("range"))
+    ranged = docs.select("doc_id", "text", F.expr(f"doc_id div {width}").alias("range")).where("range is not null")
     order = Window.partitionBy("range").orderBy("doc_id")
     framed = ranged.withColumns({"next_text": F.lead("text").over(order), "nth": F.row_number().over(order),
                                  "last": F.lead("doc_id").over(order).isNull()})
     inner = framed.where("not last").select("doc_id", "text", "next_text")
-    ranges = staged(docs.select(F.floor(F.col("doc_id") / width).alias("key")).distinct(), "ranges")
+    ranges = staged(docs.where("doc_id is not null").select(F.expr(f"doc_id div {width}").alias("key")).distinct(), "ranges")
     first = ranges.agg(F.min("key")).first()[0]
     after = staged(next_keys(ranges).select(F.col("key").alias("range"), F.coalesce("next", F.lit(first)).alias("following")),
                    "range_order")
