@@ -77,29 +77,45 @@ class Links:
         self.up[self.root(i)] = self.root(j)
 
 
+def alike(sets: list[np.ndarray], side: np.ndarray, threshold: Fraction, bits: int = 2048) -> list[list[int]]:
+    """Groups of sets that may link, by bitmaps of the parity of their elements.
+
+    Two sets differ in at least as many elements as their bitmaps do in bits, so
+    no link crosses groups.  With two sides, only sets of different sides count.
+    """
+    parity = np.zeros((len(sets), bits // 64), np.uint64)
+    for i, items in enumerate(sets):
+        odd = np.bincount((items % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
+        parity[i] = np.packbits(odd.astype(np.uint8)).view(np.uint64)
+    size, share, links = np.array([len(x) for x in sets]), float((1 - threshold) / (1 + threshold)), Links(len(sets))
+    one = len(np.unique(side)) < 2
+    first = np.arange(len(sets)) if one else np.flatnonzero(side == side.min())
+    second = first if one else np.flatnonzero(side != side.min())
+    other, sizes = parity[second], size[second]
+    for k, i in enumerate(first.tolist()):
+        start = k + 1 if one else 0
+        apart = np.bitwise_count(other[start:] ^ parity[i]).sum(axis=1, dtype=np.int64)
+        for j in second[start:][apart <= share * (sizes[start:] + size[i]) + 1e-6].tolist():
+            links.join(i, j)
+    groups: dict[int, list[int]] = {}
+    for i in range(len(sets)):
+        groups.setdefault(links.root(i), []).append(i)
+    return [g for g in groups.values() if len(g) > 1]
+
+
 class Trie:
     """Compressed prefix tree of sorted hash lists.
 
     A node is ``[elements, children, smallest size, largest size, members]``;
-    sizes are those of whole sets in the subtree.  ``parities`` has a bitmap per
-    member: two sets differ in at least as many elements as their bitmaps do in
-    bits, which spares most leaves the count of their overlap.
+    sizes are those of whole sets in the subtree.
     """
 
-    BITS = 1024
-
     def __init__(self, threshold: Fraction):
         self.threshold = threshold
         self.root = [np.empty(0, np.uint64), {}, 1 << 60, 0, []]
-        self.parities: dict[int, int] = {}
-
-    def parity(self, items: np.ndarray) -> int:
-        bits = np.bincount((items % np.uint64(self.BITS)).astype(np.int64), minlength=self.BITS) & 1
-        return int.from_bytes(np.packbits(bits.astype(np.uint8)).tobytes(), "big")
 
     def add(self, items: np.ndarray, member: int) -> None:
         node, at, size = self.root, 0, len(items)
-        self.parities[member] = self.parity(items)
         while True:
             node[2], node[3] = min(node[2], size), max(node[3], size)
             if at == size:
@@ -123,16 +139,15 @@ class Trie:
 
         A leaf whose members ``skip`` holds for is left out.
         """
-        size, t, parity = len(items), self.threshold, self.parity(items)
-        share, low = float((1 - t) / (1 + t)), -(-size * t.numerator // t.denominator)
+        size, t = len(items), self.threshold
+        low = -(-size * t.numerator // t.denominator)
         todo = [(self.root, 0, 0, 0)]  # node, place in items, elements above, overlap above
         while todo:
             node, at, above, overlap = todo.pop()
             own, children, least, most, members = node
             if most < low or least * t > size:
                 continue
-            if not children and (skip(members[0]) or
-                                 (parity ^ self.parities[members[0]]).bit_count() > share * (size + most) + 1e-6):
+            if not children and skip(members[0]):
                 continue
             if len(own):
                 rest = items[at:]
@@ -150,46 +165,116 @@ class Trie:
             todo += [(c, at, above, overlap) for c in children.values()]
 
 
-def part_keys(items: np.ndarray, threshold: Fraction) -> np.ndarray:
+def size_bounds(size: int, t: Fraction) -> list[int]:
+    """Lower bounds of the size classes up to two beyond that of ``size``.
+
+    Classes grow by ``1 / t``, so sets that may link are in one class or two
+    neighbouring ones.
+    """
+    bounds = [1]
+    while len(bounds) < 4 or bounds[-4] <= size:
+        bounds.append(max(bounds[-1] + 1, int(bounds[-1] / t) + 1))
+    return bounds
+
+
+def part_keys(items: np.ndarray, common: np.ndarray, threshold: Fraction) -> np.ndarray:
     """Hashes of the parts by which ``items`` meets every set that may link with it.
 
-    Sizes fall into classes that grow by ``1 / threshold``.  Partners of a set
-    are in its class or a neighbouring one, and the larger set's class fixes the
-    number of parts: one more than the elements in which two such sets can
-    differ.  A set therefore takes part under its own class and the next.
+    The class of the larger of two sets fixes the number of parts, so a set
+    takes part under its own class and the next.
+
+    With ``m`` parts and at most ``d`` differing elements, ``m - d`` parts agree.
+    The parts with the fewest elements, which unrelated texts may share, are left
+    out as long as they are fewer than that: one of the others agrees then, and
+    it has as many elements on both sides, so both sets keep it.
+
+    Elements in ``common``, those of passages that many texts share, are left out
+    too where enough others remain.  Two sets' numbers of other elements differ by
+    ``d`` at most; sets within ``d`` of the limit use both ways, so a pair always
+    has one way in common.
     """
     size, t, keys = len(items), threshold, []
     if not size:
         return np.empty(0, np.int64)
-    bounds = [1]
-    while bounds[-1] <= size / t:
-        bounds.append(max(bounds[-1] + 1, int(bounds[-1] / t) + 1))
+    bounds = size_bounds(size, t)
     own = int(np.searchsorted(bounds, size, side="right")) - 1
+    rare = items
+    if len(common):
+        rare = items[common[np.minimum(np.searchsorted(common, items), len(common) - 1)] != items]
     for k in (own, own + 1):
-        top = (bounds[k + 1] if k + 1 < len(bounds) else max(bounds[k] + 1, int(bounds[k] / t) + 1)) - 1
         if k > own and size < bounds[k] * t:
             continue
-        parts = int((1 - t) / (1 + t) * 2 * top) + 1
-        part = (scramble(items) % np.uint64(parts)).astype(np.int64)
-        sums = np.zeros(parts, np.uint64)
-        np.add.at(sums, part, scramble(items * MIX[1]))
-        keys.append(scramble(sums + np.uint64(xxhash.xxh3_64_intdigest(bytes(k))) + np.arange(parts, dtype=np.uint64) * MIX[3]))
+        differ = int((1 - t) / (1 + t) * 2 * (bounds[k + 1] - 1))
+        parts = differ + 1 + differ // 8
+        limit = bounds[k] // 2
+        for way, used in ((0, rare), (1, items)):
+            if way == 0 and len(rare) <= limit or way == 1 and len(rare) > limit + differ:
+                continue
+            part = (scramble(used) % np.uint64(parts)).astype(np.int64)
+            sums = np.zeros(parts, np.uint64)
+            np.add.at(sums, part, scramble(used * MIX[1]))
+            filled = np.bincount(part, minlength=parts)
+            weak = np.sort(filled)[parts - differ - 1]  # fewer than parts - differ have less than this
+            salt = np.uint64(xxhash.xxh3_64_intdigest(f"{k}/{way}"))
+            keys.append(scramble(sums + salt + np.arange(parts, dtype=np.uint64) * MIX[3])[filled >= weak])
     return np.concatenate(keys).view(np.int64)
 
 
-def ngram_sets(docs: DataFrame, n: int, threshold: Fraction) -> DataFrame:
-    """Rows ``(doc_id, n_shingles, digest, parts)``; ``digest`` identifies equal sets."""
+def common_ngrams(texts: DataFrame, n: int, share: float = 0.001, least: int = 20) -> np.ndarray:
+    """Sorted hashes of n-grams that about ``share`` of all texts or more have.
+
+    Tasks count n-grams in runs of texts and pass on those that recur there, so
+    counts may fall short; which n-grams are common only steers the search.  At
+    most ``1 / share`` times the mean set size can be, whatever the corpus.
+    """
+    def run(frames):
+        hashes, held, size = WordHashes(), [], 0
+        for frame in frames:
+            for text in frame["text"]:
+                held.append(ngram_set(text, n, hashes))
+                size += len(held[-1])
+                if size > 3_000_000:
+                    yield recurring(held)
+                    held, size = [], 0
+        if held:
+            yield recurring(held)
+
+    def recurring(held: list[np.ndarray]) -> pd.DataFrame:
+        ngrams, counts = np.unique(np.concatenate(held), return_counts=True)
+        return pd.DataFrame({"ngram": ngrams[counts > 2].view(np.int64), "n": counts[counts > 2]})
+
+    found = texts.select("text").mapInPandas(run, "ngram long, n long").groupBy("ngram").agg(F.sum("n").alias("n"))
+    enough = max(least, int(texts.count() * share))
+    return np.sort(found.where(F.col("n") >= enough).toPandas()["ngram"].to_numpy(np.int64).view(np.uint64))
+
+
+def ngram_sets(texts: DataFrame, n: int) -> DataFrame:
+    """Rows ``(doc_id, n_shingles, digest)``; ``digest`` identifies equal sets."""
     def run(frames):
         hashes = WordHashes()
         for frame in frames:
-            rows = []
-            for doc, text in zip(frame["doc_id"], frame["text"], strict=True):
-                items = ngram_set(text, n, hashes)
-                rows.append((doc, len(items), hashlib.blake2b(items.tobytes(), digest_size=16).digest(),
-                             part_keys(items, threshold)))
-            yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "digest", "parts"])
+            sets = [ngram_set(text, n, hashes) for text in frame["text"]]
+            yield pd.DataFrame({"doc_id": frame["doc_id"], "n_shingles": list(map(len, sets)),
+                                "digest": [hashlib.blake2b(x.tobytes(), digest_size=16).digest() for x in sets]})
+
+    return texts.mapInPandas(run, "doc_id long, n_shingles long, digest binary")
 
-    return docs.mapInPandas(run, "doc_id long, n_shingles long, digest binary, parts array<long>")
+
+def shared_parts(texts: DataFrame, n: int, threshold: Fraction) -> DataFrame:
+    """Rows ``(doc_id, part)``, one for each part of each text's set.
+
+    They go straight to the shuffle that brings equal parts together; hashing
+    the texts once more costs less than storing their parts.
+    """
+    common = texts.sparkSession.sparkContext.broadcast(common_ngrams(texts, n))
+
+    def run(frames):
+        hashes = WordHashes()
+        for frame in frames:
+            yield pd.DataFrame({"doc_id": frame["doc_id"], "parts": [
+                part_keys(ngram_set(text, n, hashes), common.value, threshold) for text in frame["text"]]})
+
+    return texts.mapInPandas(run, "doc_id long, parts array<long>").select("doc_id", F.explode("parts").alias("part"))
 
 
 def join_blocks(members: DataFrame, n: int, threshold: Fraction, rows_per_side: int) -> DataFrame:
@@ -207,13 +292,15 @@ def join_blocks(members: DataFrame, n: int, threshold: Fraction, rows_per_side:
                    F.greatest("side", "other").alias("high")))
 
     def run(frame: pd.DataFrame) -> pd.DataFrame:
-        hashes, trie = WordHashes(), Trie(threshold)
+        hashes = WordHashes()
         sets = [ngram_set(t, n, hashes) for t in frame["text"]]
         links, ids = Links(len(sets)), frame["doc_id"].tolist()
-        for i in sorted(range(len(sets)), key=lambda k: (len(sets[k]), ids[k])):
-            for j in trie.search(sets[i], lambda j, i=i: links.root(i) == links.root(j)):
-                links.join(i, j)
-            trie.add(sets[i], i)
+        for group in alike(sets, frame["side"].to_numpy(), threshold):
+            trie = Trie(threshold)
+            for i in sorted(group, key=lambda k: (len(sets[k]), ids[k])):
+                for j in trie.search(sets[i], lambda j, i=i: links.root(i) == links.root(j)):
+                    links.join(i, j)
+                trie.add(sets[i], i)
         roots = [links.root(i) for i in range(len(sets))]
         least = pd.Series(ids).groupby(roots).transform("min")
         return pd.DataFrame({"a": ids, "b": least})[least != pd.Series(ids)].astype("int64")
@@ -221,7 +308,7 @@ def join_blocks(members: DataFrame, n: int, threshold: Fraction, rows_per_side:
     return cut.groupBy("block", "low", "high").applyInPandas(run, "a long, b long")
 
 
-def link_near_copies(docs: DataFrame, n: int = 5, percent: int = 80, rows_per_side: int = 4000) -> DataFrame:
+def link_near_copies(docs: DataFrame, n: int = 5, percent: int = 80, rows_per_side: int = 8000) -> DataFrame:
     """Rows ``(doc_id, n_shingles, component_id)``, one per row of ``docs``.
 
     Two texts link when the Jaccard similarity of their sets of ``n``-word
@@ -232,11 +319,11 @@ def link_near_copies(docs: DataFrame, n: int = 5, percent: int = 80, rows_per_si
     """
     threshold = Fraction(percent, 100)
     texts = docs.selectExpr("doc_id", "coalesce(text, '') as text")
-    sets = staged(ngram_sets(texts, n, threshold), "ngram_sets")
+    sets = staged(ngram_sets(texts, n), "ngram_sets")
     classes = sets.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("first"))
     own = sets.select("doc_id", "n_shingles", "digest").join(classes, "digest", "left")
     # Texts that share a part meet through the part's smallest document.
-    parts = (sets.where("n_shingles > 0").select("doc_id", F.explode("parts").alias("part")))
+    parts = shared_parts(texts, n, threshold)
     smallest = F.first("doc_id").over(Window.partitionBy("part").orderBy("doc_id"))
     near = parts.select("doc_id", smallest.alias("other")).where("other != doc_id").distinct()
     firsts = own.where("first is not null").select("doc_id", "first")
@@ -245,6 +332,6 @@ def link_near_copies(docs: DataFrame, n: int = 5, percent: int = 80, rows_per_si
     blocks = components(candidates)
     blocks = blocks.select(F.col("node").alias("doc_id"), F.col("component").alias("block"))
     members = texts.join(small_or_not(blocks), "doc_id")
-    found = components(join_blocks(members.dropDuplicates(["doc_id"]), n, threshold, rows_per_side))
+    found = components(join_blocks(members, n, threshold, rows_per_side))
     return (own.join(found, F.col("first") == F.col("node"), "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "first", "doc_id").alias("component_id")))
