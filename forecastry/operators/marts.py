@@ -35,7 +35,9 @@ def care_gap_mart(gaps: DataFrame, utilization: DataFrame, dim: DataFrame,
     u = u.join(codes, u["dim_fqhc_key"] == codes["_k"], "left")
     um = u.groupBy("fqhc_short", F.trunc("visit_date", "month").alias("report_month")).agg(
         F.sum("total_ed_visits").alias("er_visit_count"))
-    j = gm.join(um, ["fqhc_short", "report_month"], "full")
+    # Both monthly rollups are stacked and summed, so that sites without a code meet too.
+    j = (gm.unionByName(um, allowMissingColumns=True).groupBy("fqhc_short", "report_month")
+         .agg(*[F.sum(c).alias(c) for c in MART_COLUMNS[2:-1]]))
     total = F.col("eligible_open_care_gaps") + F.col("eligible_closed_care_gaps")
     rate = F.when(total > 0, F.col("eligible_closed_care_gaps") / total)
     return j.select(*MART_COLUMNS[:-1], rate.cast("double").alias("closure_rate"))

@@ -15,6 +15,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from .. import schemas
 from ..context import RunContext, fixed_context
@@ -22,6 +23,7 @@ from ..functions.keys import ntz_literal
 from ..functions.sizing import bounded_collect, sized_broadcast
 from ..operators import forecaster, inputs
 from ..operators.registry import ModelSpec, all_specs
+from .. import schemas
 from ..operators.reports import LATEST_COLUMNS, OUTPUT_COLUMNS, latest_forecast
 from ..operators.shaping import DEFAULT_SCALE, shape_predictions
 from ..session import fresh_work_dir
@@ -252,7 +254,9 @@ def publish(latest: DataFrame, target: str, at: dt.datetime | None = None) -> st
     at = at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     name = f"publication_{at:%Y%m%d%H%M%S%f}"
     path = os.path.join(target, name)
-    latest.write.mode("errorifexists").partitionBy("model_name").parquet(path)
+    # Without rows there are no partition folders, so an empty publication is written plainly.
+    writer = latest.write.mode("errorifexists")
+    (writer if latest.isEmpty() else writer.partitionBy("model_name")).parquet(path)
     spark.createDataFrame([(name, at)], "publication string, published_at timestamp_ntz") \
         .coalesce(1).write.mode("append").parquet(os.path.join(target, "_current"))
     return path
@@ -265,7 +269,10 @@ def current_publication(spark: SparkSession, target: str) -> DataFrame:
     p = rows[0].p if rows else None
     if p is None:
         raise LookupError(f"nothing published under {target}")
-    return spark.read.parquet(os.path.join(target, p.publication)).select(*LATEST_COLUMNS)
+    # Declared types keep a model named 007 a string, though it is read from a folder name.
+    types = {f.name: f for f in [*schemas.FORECAST_RUN, *schemas.FORECAST_OUTPUT]}
+    return (spark.read.schema(StructType([types[c] for c in LATEST_COLUMNS]))
+            .parquet(os.path.join(target, p.publication)))
 
 
 def publish_latest_forecasts(spark: SparkSession, tables_dir: str,
