@@ -19,11 +19,14 @@ from .smoothing import smoothing_forecast
 
 
 def split_holdout(scoped: DataFrame, holdout: int) -> tuple[DataFrame, DataFrame]:
-    """(training rows, held-out rows): the last ``holdout`` distinct periods per series."""
+    """(training rows, held-out rows): the last ``holdout`` distinct periods per series.
+
+    A shorter series trains on its first period and holds out the rest.
+    """
     periods = scoped.where(F.col("period").isNotNull()).select("model_name", "series", "period").distinct()
     w = Window.partitionBy("model_name", "series").orderBy(F.col("period").desc())
-    cut = (periods.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == holdout + 1)
-           .select("model_name", "series", F.col("period").alias("_cut")))
+    cut = (periods.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= holdout + 1)
+           .groupBy("model_name", "series").agg(F.min("period").alias("_cut")))
     x = scoped.join(cut, ["model_name", "series"])
     return (x.where(F.col("period") <= F.col("_cut")).drop("_cut"),
             x.where(F.col("period") > F.col("_cut")).drop("_cut"))

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.grains import SEASON_LENGTH, add_periods_by, period_index_by, season_length_by
-from ..functions.sizing import bounded_collect, sized_broadcast
+from ..functions.sizing import sized_broadcast
 from ..session import reuse
 
 LAGS = 6
@@ -48,17 +48,21 @@ def series_frame(scoped: DataFrame) -> DataFrame:
     return per.withColumn("z", F.col("y") / F.col("scale"))
 
 
-def training_examples(frame: DataFrame, grains: dict[str, str]) -> DataFrame:
+def lag_choices(grain: str) -> list[list[int]]:
+    """Lag sets to try in turn, from the seasonal one down to the mean level alone."""
+    return [lag_set(grain), [1, 2, 3], [1], []]
+
+
+def training_examples(frame: DataFrame, lag_sets: dict[str, list[int]]) -> DataFrame:
     """Feature rows of every model in one pass: lags at exact calendar distance.
 
     ``x`` is [1, lag_k for k in the model's lag set]; a row lag is used only
     when it lies exactly k periods back, so examples next to a gap are left
     out rather than given a wrong lag.
     """
-    lag_sets = {name: lag_set(g) for name, g in grains.items()}
     all_lags = sorted(set().union(*lag_sets.values()))
     w = Window.partitionBy("model_name", "series").orderBy("t")
-    x = frame.where(F.col("model_name").isin(list(grains)))
+    x = frame.where(F.col("model_name").isin(list(lag_sets)))
     cols = []
     for k in all_lags:
         exact = (F.col("t") - F.lag("t", k).over(w)) == k
@@ -92,15 +96,26 @@ def fit_global(frame: DataFrame, grains: dict[str, str], reg_param: float = REG_
 
     Ridge least squares ``(X'X / n + reg I) w = X'y / n`` per metric.  Only
     the per-metric sufficient statistics reach the driver (a few dozen
-    numbers), never the examples.
+    numbers), never the examples.  A metric whose histories are too short for
+    its lags is fitted with fewer, at last with its mean level.
     """
-    spark = frame.sparkSession
-    width = 1 + max(len(lag_set(g)) for g in grains.values())
     rows = []
-    for r in bounded_collect(normal_equations(training_examples(frame, grains), width), 10_000):
-        lags = lag_set(grains[r.model_name])
+    for choice in range(len(lag_choices("monthly"))):
+        fitted = {r[0] for r in rows}
+        left = {name: lag_choices(g)[choice] for name, g in grains.items() if name not in fitted}
+        if left:
+            rows += fit_lags(frame, left, reg_param)
+    return frame.sparkSession.createDataFrame(
+        rows, "model_name string, lag_idx array<int>, intercept double, w_lags array<double>, rmse double")
+
+
+def fit_lags(frame: DataFrame, lag_sets: dict[str, list[int]], reg_param: float) -> list[tuple]:
+    """Weights of the metrics that have more examples than weights."""
+    width, rows = 1 + max(map(len, lag_sets.values())), []
+    for r in normal_equations(training_examples(frame, lag_sets), width).collect():  # one row a metric
+        lags = lag_sets[r.model_name]
         p, n = 1 + len(lags), r.n
-        if n < p + 1:
+        if lags and n <= p:
             continue
         xtx = np.zeros((p, p))
         for i in range(p):
@@ -111,8 +126,7 @@ def fit_global(frame: DataFrame, grains: dict[str, str], reg_param: float = REG_
         sse = max(r.yy - 2 * w @ xty + w @ xtx @ w, 0.0)
         rows.append((r.model_name, lags, float(w[0]), [float(v) for v in w[1:]],
                      float(np.sqrt(sse / n))))
-    return spark.createDataFrame(rows, "model_name string, lag_idx array<int>, intercept double, "
-                                       "w_lags array<double>, rmse double")
+    return rows
 
 
 def forecast_global(frame: DataFrame, weights: DataFrame, periods: int,
@@ -123,7 +137,7 @@ def forecast_global(frame: DataFrame, weights: DataFrame, periods: int,
     first); a missing period reads as the series' mean level.
     """
     z = NormalDist().inv_cdf(0.5 + level / 2)
-    w = sized_broadcast(weights.withColumn("_depth", F.array_max("lag_idx")))
+    w = sized_broadcast(weights.withColumn("_depth", F.coalesce(F.array_max("lag_idx"), F.lit(1))))
     last = frame.groupBy("model_name", "series").agg(F.max("t").alias("last_t"))
     x = frame.join(last, ["model_name", "series"]).join(w, "model_name")
     x = x.where(F.col("t") > F.col("last_t") - F.col("_depth"))

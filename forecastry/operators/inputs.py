@@ -55,10 +55,13 @@ def gaps_by_centre(facts: DataFrame, dim: DataFrame, cutoff=GAPS_CUTOFF) -> Data
                  *[F.sum(c).alias(c) for c in GAP_SUMS]))
 
 
-def utilization_by_centre(facts: DataFrame, dim: DataFrame) -> DataFrame:
-    """Monthly utilization totals per centre; rows without a visit date dropped."""
+def utilization_by_centre(facts: DataFrame, dim: DataFrame, *also_by: str) -> DataFrame:
+    """Monthly utilization totals per centre; rows without a visit date dropped.
+
+    ``also_by`` names further fact columns to group by.
+    """
     kept = attach_centre(facts.where(F.col("visit_date").isNotNull()), dim, "dim_fqhc_key")
-    return (kept.groupBy(F.trunc("visit_date", "month").alias("visit_month"), "fqhc")
+    return (kept.groupBy(F.trunc("visit_date", "month").alias("visit_month"), "fqhc", *also_by)
             .agg(*[F.sum(c).alias(c) for c in UTILIZATION_SUMS]))
 
 
@@ -72,3 +75,9 @@ def input_sets(tables, gaps_cutoff=GAPS_CUTOFF) -> dict:
                                                                tables["dim_fqhc"]),
         "care_gap_mart": lambda: tables["care_gap_mart"],
     }
+
+
+def find_input(tables, ref: str, gaps_cutoff=GAPS_CUTOFF) -> DataFrame:
+    """The input set named ``ref``, else the table or view of that name."""
+    built_in = input_sets(tables, gaps_cutoff)
+    return built_in[ref]() if ref in built_in else tables[ref]

@@ -37,7 +37,6 @@ OUTPUT_SCHEMA = ("model_name string, series string, time_grain string, last_peri
                  "horizon_periods int, yhat double, yhat_lower double, yhat_upper double, "
                  "alpha double, beta double, gamma double")
 OUTPUT_COLUMNS = [c.split()[0] for c in OUTPUT_SCHEMA.split(", ")]
-MIN_PERIODS = 3
 
 
 def holt_winters(y: np.ndarray, m: int, alpha, beta, gamma):
@@ -74,8 +73,6 @@ def holt_winters(y: np.ndarray, m: int, alpha, beta, gamma):
 
 def fit_and_forecast(pdf: pd.DataFrame, horizon: int, z: float) -> pd.DataFrame:
     g = pdf.groupby("t", sort=True)["value"].mean()
-    if len(g) < MIN_PERIODS:
-        return pd.DataFrame([], columns=OUTPUT_COLUMNS)
     model, series, grain = pdf["model_name"].iat[0], pdf["series"].iat[0], pdf["time_grain"].iat[0]
     m_full = SEASON_LENGTH[grain]
     t0, t1 = int(g.index.min()), int(g.index.max())
@@ -103,7 +100,10 @@ def fit_and_forecast(pdf: pd.DataFrame, horizon: int, z: float) -> pd.DataFrame:
 
 
 def smoothing_forecast(scoped: DataFrame, periods: int = 12, level: float = 0.95) -> DataFrame:
-    """Forecasts of every series with at least three usable periods.
+    """Forecasts of every series with a usable value.
+
+    Two periods give a straight line and one its own level; neither leaves
+    errors to learn a spread from, so their bounds are NaN.
 
     Output: model_name, series, forecast_date, horizon_periods, yhat,
     yhat_lower, yhat_upper and the chosen weights.

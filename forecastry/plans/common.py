@@ -24,7 +24,7 @@ def enabled_specs(t: Tables, name: str | None = None) -> list[reg.ModelSpec]:
 
 def bound_series(t: Tables, specs, gaps_cutoff=inp.GAPS_CUTOFF) -> DataFrame:
     """Long (model_name, series, period, value, time_grain) rows of ``specs``."""
-    return ser.bind_series(specs, inp.input_sets(t, gaps_cutoff))
+    return ser.bind_series(specs, {s.input_ref: inp.find_input(t, s.input_ref, gaps_cutoff) for s in specs})
 
 
 def enabled_models_frame(spark: SparkSession, specs) -> DataFrame:

@@ -11,6 +11,7 @@ nothing.  A failure is logged as a failed run with its error and re-raised.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,20 +19,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from .. import schemas
-from ..context import RunContext, fixed_context
+from ..context import RunContext
 from ..functions.keys import ntz_literal
 from ..functions.sizing import bounded_collect, sized_broadcast
 from ..operators import forecaster, inputs
 from ..operators.registry import ModelSpec, all_specs
-from .. import schemas
 from ..operators.reports import LATEST_COLUMNS, OUTPUT_COLUMNS, latest_forecast
 from ..operators.shaping import DEFAULT_SCALE, shape_predictions
 from ..session import fresh_work_dir
 from ..sources.store import ForecastStore, read_or_empty
 from ..sources.tables import Tables
 from .common import enabled_specs, registry
-from .training import DEFAULT_CONTEXT, model_coefficients, train
+from .training import model_coefficients
 
+log = logging.getLogger(__name__)
 ERROR_CHARS = 500
 
 
@@ -41,7 +42,7 @@ def input_cutoff(t: Tables, spec: ModelSpec, source: tuple[str, str] | None = No
     Default source: the model's input set and its time column.
     """
     if source is None:
-        df, col = inputs.input_sets(t)[spec.input_ref](), spec.timestamp_colname
+        df, col = inputs.find_input(t, spec.input_ref), spec.timestamp_colname
     else:
         df, col = t[source[0]], source[1]
     return df.agg(F.max(F.to_date(F.col(col)))).first()[0]
@@ -69,8 +70,9 @@ def record_failure(store: ForecastStore, spec: ModelSpec, ctx: RunContext, perio
     return df
 
 
-def run_status(store: ForecastStore, run_id: str) -> set[str]:
-    rows = bounded_collect(store.read("forecast_run").where(F.col("forecast_run_id") == run_id)
+def run_status(store: ForecastStore, run_id: str, model_name: str) -> set[str]:
+    rows = bounded_collect(store.read("forecast_run").where(
+        (F.col("forecast_run_id") == run_id) & (F.col("model_name") == model_name))
                            .select(F.lower("status").alias("s")).distinct(), 100)
     return {r.s for r in rows}
 
@@ -100,7 +102,7 @@ def run_forecast(store: ForecastStore, t: Tables, spec: ModelSpec, ctx: RunConte
     if periods < 1:
         raise ValueError("forecast horizon must be at least 1")
     coef = model_coefficients(store, spec.model_name)
-    status = run_status(store, ctx.run_id)
+    status = run_status(store, ctx.run_id, spec.model_name)
     if "completed" in status:
         return stored_batch(store, ctx.run_id, spec.model_name)
     if "failed" in status:
@@ -178,73 +180,85 @@ def orphan_batches(output: DataFrame, runs: DataFrame) -> DataFrame:
 
 # ---- jobs over a tables folder ------------------------------------------
 
-FORECAST_CONTEXT = fixed_context(run_id="forecast-run-0001", at="2025-07-01 01:00:00")
-DEFAULT_MODEL = "plan_member_count_fc"
-
-
 def _store(spark, tables_dir, store_root):
     return ForecastStore(spark, store_root or fresh_work_dir(spark, "store"), base=tables_dir)
 
 
-def forecast_model(spark: SparkSession, tables_dir: str, model_name: str = DEFAULT_MODEL,
+def forecast_model(spark: SparkSession, tables_dir: str, model_name: str | None = None,
                    periods: int | None = None, store_root: str | None = None,
-                   ctx: RunContext = FORECAST_CONTEXT) -> DataFrame:
-    """Train the named model in a fresh store, forecast it and log the run."""
+                   ctx: RunContext | None = None,
+                   cutoff_source: tuple[str, str] | None = None) -> DataFrame:
+    """Forecast the current stored version of the named model and log the run.
+
+    Nothing is trained here: a model without a version in ``store_root`` fails
+    with nothing written.  Without a name nothing is written and no row returned.
+    ``periods`` replaces the registry's horizon for this run; ``cutoff_source``
+    names the (table, date column) whose greatest date the run logs.
+    """
+    if model_name is None:
+        return spark.createDataFrame([], schemas.FORECAST_OUTPUT).select(*OUTPUT_COLUMNS)
     t = Tables(spark, tables_dir)
     spec = enabled_specs(t, model_name)[0]
-    if periods is not None and periods < 1:
-        raise ValueError("forecast horizon must be at least 1")
-    store = _store(spark, tables_dir, store_root)
-    train(store, t, [spec], DEFAULT_CONTEXT)
-    return run_forecast(store, t, spec, ctx, periods)
+    return run_forecast(_store(spark, tables_dir, store_root), t, spec, ctx or RunContext(),
+                        periods, cutoff_source)
 
 
-def forecast_horizon_override(spark: SparkSession, tables_dir: str,
-                              model_name: str = DEFAULT_MODEL, periods: int = 3,
-                              store_root: str | None = None,
-                              ctx: RunContext = FORECAST_CONTEXT) -> DataFrame:
-    """Forecast with a one-off horizon; the run row logs the horizon used."""
-    return forecast_model(spark, tables_dir, model_name, periods, store_root, ctx)
+def forecast_all_models(spark: SparkSession, tables_dir: str, store_root: str | None = None,
+                        ctx: RunContext | None = None) -> DataFrame:
+    """Forecast every enabled model from its stored version, each as a run of its own.
 
-
-def run_log(spark: SparkSession, tables_dir: str, model_name: str = DEFAULT_MODEL,
-            store_root: str | None = None, ctx: RunContext = FORECAST_CONTEXT) -> DataFrame:
-    """The audit row a completed forecast run appends after its batch."""
+    A model that fails is logged as failed, leaves no rows here and does not
+    stop the others.
+    """
+    t, store, ctx = Tables(spark, tables_dir), _store(spark, tables_dir, store_root), ctx or RunContext()
+    done = []
+    for spec in enabled_specs(t):
+        own = ctx.for_model(spec.model_name)
+        try:
+            run_forecast(store, t, spec, own)
+            done.append(own.run_id)
+        except LookupError as e:  # no stored version: nothing was logged yet
+            record_failure(store, spec, own, spec.forecast_periods, own.started_at, e)
+        except Exception:
+            log.exception("forecast of model %s failed", spec.model_name)
+    return store.read("forecast_output").where(F.col("forecast_run_id").isin(done)).select(*OUTPUT_COLUMNS)
+
+
+def run_log(spark: SparkSession, tables_dir: str, model_name: str, store_root: str | None = None,
+            ctx: RunContext | None = None,
+            cutoff_source: tuple[str, str] | None = None) -> DataFrame:
+    """Forecast a model's stored version; return the audit row appended after its batch."""
+    ctx = ctx or RunContext()
     root = store_root or fresh_work_dir(spark, "store")
-    forecast_model(spark, tables_dir, model_name, None, root, ctx)
-    store = ForecastStore(spark, root, base=tables_dir)
-    return store.read("forecast_run").where(F.col("forecast_run_id") == ctx.run_id)
+    forecast_model(spark, tables_dir, model_name, None, root, ctx, cutoff_source)
+    return (ForecastStore(spark, root, base=tables_dir).read("forecast_run")
+            .where(F.col("forecast_run_id") == ctx.run_id))
 
 
-def record_failed_forecast_run(spark: SparkSession, tables_dir: str,
-                               model_name: str = "Centre_Open_Gaps_FC",
-                               error: str = "forecast service call failed: timeout after 600 s",
+def record_failed_forecast_run(spark: SparkSession, tables_dir: str, model_name: str, error: str,
                                periods: int | None = None, store_root: str | None = None,
-                               ctx: RunContext = fixed_context("failed-run-0001",
-                                                               "2025-07-01 02:00:00")) -> DataFrame:
+                               ctx: RunContext | None = None) -> DataFrame:
     """Log a failed forecast run of the named model with its error text."""
-    t = Tables(spark, tables_dir)
-    spec = enabled_specs(t, model_name)[0]
-    store = _store(spark, tables_dir, store_root)
-    return record_failure(store, spec, ctx, periods or spec.forecast_periods,
-                          ctx.started_at, error)
+    ctx = ctx or RunContext()
+    spec = enabled_specs(Tables(spark, tables_dir), model_name)[0]
+    return record_failure(_store(spark, tables_dir, store_root), spec, ctx,
+                          periods or spec.forecast_periods, ctx.started_at, error)
 
 
 def resume_forecast_run(spark: SparkSession, tables_dir: str, store_root: str | None = None,
-                        ctx: RunContext = fixed_context("resume-0001",
-                                                        "2025-07-01 03:00:00")) -> DataFrame:
+                        ctx: RunContext | None = None) -> DataFrame:
     """Finish every stored batch that has no run row, as if each ran once."""
     t = Tables(spark, tables_dir)
     store = _store(spark, tables_dir, store_root)
     batches = orphan_batches(store.read("forecast_output"), store.read("forecast_run"))
-    return resume_runs(store, t, batches, ctx)
+    return resume_runs(store, t, batches, ctx or RunContext())
 
 
 def compact_forecast_history(spark: SparkSession, tables_dir: str,
                              store_root: str | None = None) -> DataFrame:
     """Rewrite the history without repeated rows and make it current at once."""
     store = _store(spark, tables_dir, store_root)
-    store.replace("forecast_output", store.read("forecast_output").distinct())
+    store.rewrite("forecast_output", DataFrame.distinct)
     return store.read("forecast_output")
 
 

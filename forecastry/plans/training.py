@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas
-from ..context import RunContext, fixed_context
+from ..context import RunContext
 from ..functions.sizing import bounded_collect
 from ..operators import forecaster
 from ..operators.registry import ModelSpec
@@ -52,7 +52,7 @@ def train(store: ForecastStore, t: Tables, specs: list[ModelSpec], ctx: RunConte
     spark = store.spark
     bound = reuse(bound_series(t, specs))
     coef = forecaster.fit_seasonal_trend(scope_training(bound, min_points))
-    version = store.new_version(ctx.now())
+    version = store.new_version()
     store.write_models(version, coef)
     written = bounded_collect(
         store.spark.read.schema(MODEL_SCHEMA).parquet(f"{store.root}/models/{version}")
@@ -81,32 +81,29 @@ def model_coefficients(store: ForecastStore, model_name: str) -> DataFrame:
     return store.read_model(fqn)
 
 
-DEFAULT_CONTEXT = fixed_context(run_id="train-0001", at="2025-07-01 00:00:00")
-
-
 def train_all_models(spark: SparkSession, tables_dir: str, store_root: str | None = None,
-                     ctx: RunContext = DEFAULT_CONTEXT) -> DataFrame:
+                     ctx: RunContext | None = None) -> DataFrame:
     """Train every enabled model; returns the appended training-log rows."""
     t = Tables(spark, tables_dir)
     store = ForecastStore(spark, store_root or fresh_work_dir(spark, "store"), base=tables_dir)
-    return train(store, t, enabled_specs(t), ctx)
+    return train(store, t, enabled_specs(t), ctx or RunContext())
 
 
 def train_model(spark: SparkSession, tables_dir: str, model_name: str = "centre_open_gaps_fc",
-                store_root: str | None = None, ctx: RunContext = DEFAULT_CONTEXT) -> DataFrame:
+                store_root: str | None = None, ctx: RunContext | None = None) -> DataFrame:
     """Train one enabled model chosen by name (ignoring case)."""
     t = Tables(spark, tables_dir)
     specs = enabled_specs(t, model_name)
     store = ForecastStore(spark, store_root or fresh_work_dir(spark, "store"), base=tables_dir)
-    return train(store, t, specs, ctx)
+    return train(store, t, specs, ctx or RunContext())
 
 
 def model_fit(spark: SparkSession, tables_dir: str, store_root: str | None = None,
-              ctx: RunContext = DEFAULT_CONTEXT) -> DataFrame:
+              ctx: RunContext | None = None) -> DataFrame:
     """Fit and store every enabled model; one summary row per trained series."""
     t = Tables(spark, tables_dir)
     store = ForecastStore(spark, store_root or fresh_work_dir(spark, "store"), base=tables_dir)
-    logged = train(store, t, enabled_specs(t), ctx)
+    logged = train(store, t, enabled_specs(t), ctx or RunContext())
     versions = bounded_collect(logged.select("forecast_model_fqn").distinct(), 10_000)
     version = versions[0].forecast_model_fqn.rsplit("@", 1)[1]
     coef = spark.read.schema(MODEL_SCHEMA).parquet(f"{store.root}/models/{version}")

@@ -83,9 +83,9 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataF
         return spark.createDataFrame([], schema)
 
 
-def _stamp(at: dt.datetime | None = None) -> str:
-    at = at or dt.datetime.now(dt.timezone.utc)
-    return f"{at:%Y%m%d%H%M%S}_{uuid.uuid4().hex[:8]}"
+def _stamp() -> str:
+    """Name that sorts by the time it was made, whatever clock a run logs."""
+    return f"{dt.datetime.now(dt.timezone.utc):%Y%m%d%H%M%S%f}_{uuid.uuid4().hex[:8]}"
 
 
 class ForecastStore:
@@ -131,30 +131,49 @@ class ForecastStore:
         out = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
         return out.write, PARTITIONS.get(name)
 
-    def append(self, name: str, df: DataFrame) -> None:
+    def _write(self, name: str, df: DataFrame, generation: str, mode: str = "append") -> None:
         w, parts = self._writer(name, df)
-        w = w.mode("append")
+        w = w.mode(mode)
         if parts:
             w = w.partitionBy(*parts)
-        w.parquet(self.path(name))
+        w.parquet(self.path(name, generation))
 
-    def replace(self, name: str, df: DataFrame, at: dt.datetime | None = None) -> str:
-        """Write ``df`` as a new generation, then make it current in one step."""
-        gen = "g" + _stamp(at)
-        w, parts = self._writer(name, df)
-        w = w.mode("errorifexists")
-        if parts:
-            w = w.partitionBy(*parts)
-        w.parquet(self.path(name, gen))
+    def append(self, name: str, df: DataFrame) -> None:
+        """Add rows to the current generation.
+
+        If a rewrite ended meanwhile, rows that it missed are added to the new
+        generation as well.
+        """
+        gen = self.generation(name)
+        self._write(name, df, gen)
+        while (now := self.generation(name)) != gen:
+            gen = now
+            there = read_or_empty(self.spark, self.path(name, gen), TABLE_SCHEMAS[name])
+            self._write(name, df.select(*there.columns).subtract(there), gen)
+
+    def rewrite(self, name: str, change, at: dt.datetime | None = None) -> str:
+        """Write ``change(table)`` as a new generation, then make it current in one step.
+
+        Files that were appended to the old generation after it was read are
+        carried over, so a batch written during the rewrite is kept.  A batch
+        written at the very switch may be carried twice, as repeated rows.
+        """
+        old, table, gen = self.generation(name), self.read(name), "g" + _stamp()
+        seen = set(table.inputFiles())  # a read table keeps the list of its files
+        self._write(name, change(table), gen, "errorifexists")
         marker = self.spark.createDataFrame(
             [(name, gen, (at or dt.datetime.now(dt.timezone.utc)).replace(tzinfo=None))],
             GENERATIONS)
         marker.coalesce(1).write.mode("append").parquet(os.path.join(self.root, "_generations"))
+        folder, schema = self.path(name, old), TABLE_SCHEMAS[name]
+        late = [f for f in read_or_empty(self.spark, folder, schema).inputFiles() if f not in seen]
+        if late:
+            self._write(name, self.spark.read.schema(schema).option("basePath", folder).parquet(*late), gen)
         return gen
 
     # ---- model versions ----------------------------------------------
-    def new_version(self, at: dt.datetime | None = None) -> str:
-        return "v" + _stamp(at)
+    def new_version(self) -> str:
+        return "v" + _stamp()
 
     def fqn(self, model_name: str, version: str) -> str:
         return f"{self.database}.{self.namespace}.{model_name}@{version}"
@@ -166,10 +185,11 @@ class ForecastStore:
          .parquet(os.path.join(self.root, "models", version)))
 
     def read_model(self, fqn: str) -> DataFrame:
-        qualified, version = fqn.rsplit("@", 1)
-        model_name = qualified.rsplit(".", 1)[-1]
+        version = fqn.rsplit("@", 1)[1]
         df = read_or_empty(self.spark, os.path.join(self.root, "models", version), MODEL_SCHEMA)
-        return df.where(F.col("model_name") == model_name)
+        # Names may hold dots, so the whole qualified name is compared, not taken apart.
+        whole = F.concat(F.lit(f"{self.database}.{self.namespace}."), "model_name", F.lit(f"@{version}"))
+        return df.where(whole == fqn)
 
     def current_fqn(self, model_name: str) -> str | None:
         """Newest logged version of a model in this store (name ignoring case)."""

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from .. import schemas
@@ -47,10 +48,14 @@ class Tables:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._cache:
-            self._cache[name] = read_table(self.spark, self.root, name)
+            self._cache[name] = self._find(name)
         return self._cache[name]
 
-    def with_table(self, name: str, df: DataFrame) -> "Tables":
-        t = Tables(self.spark, self.root, self._cache)
-        t._cache[name] = df
-        return t
+    def _find(self, name: str) -> DataFrame:
+        """The table in the folder, else the catalog table or view of that name."""
+        try:
+            return read_table(self.spark, self.root, name)
+        except AnalysisException:
+            if name in schemas.TABLES or not self.spark.catalog.tableExists(name):
+                raise
+            return self.spark.table(name)

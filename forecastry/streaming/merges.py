@@ -1,12 +1,10 @@
 """Merge daily loads of utilization facts into a stored monthly rollup.
 
-Facts are split into load batches by the calendar date of ``loaded_at``.
-A merge takes every batch not yet recorded in the ledger, rolls them up in
-one aggregation (sums are order-free, so this equals applying them one by
-one in date order), adds the result to the stored rows of the same
-(visit_month, centre), inserts new keys, writes the new rollup as a fresh
-snapshot and records the merged load dates.  Re-applying a recorded batch
-finds nothing to merge and changes nothing.
+Facts are split into load batches by the calendar date of ``loaded_at``.  The
+rollup is stored per load date; the ledger says how many facts of each date it
+covers and which merge wrote its part.  A merge rolls up the dates whose count
+has changed, so a day that arrives in several pieces replaces its own part, and
+a date already merged in full changes nothing.  Readers sum the newest parts.
 """
 
 from __future__ import annotations
@@ -19,22 +17,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.sizing import bounded_collect, sized_broadcast
 from ..operators import inputs
 from ..sources.store import read_or_empty
-from .sinks import null_safe_on
 
 KEYS = ["visit_month", "fqhc"]
-ROLLUP_SCHEMA = T.StructType([T.StructField("visit_month", T.DateType()),
-                              T.StructField("fqhc", T.StringType())]
-                             + [T.StructField(c, T.LongType()) for c in inputs.UTILIZATION_SUMS])
+PART_SCHEMA = T.StructType([T.StructField("load_date", T.DateType()),
+                            T.StructField("visit_month", T.DateType()),
+                            T.StructField("fqhc", T.StringType())]
+                           + [T.StructField(c, T.LongType()) for c in inputs.UTILIZATION_SUMS]
+                           + [T.StructField("merge", T.StringType())])
 LEDGER = T.StructType([T.StructField("load_date", T.DateType()),
-                       T.StructField("snapshot", T.StringType()),
-                       T.StructField("merged_at", T.TimestampNTZType())])
-
-
-def _add(a, b):
-    return F.when(a.isNull(), b).when(b.isNull(), a).otherwise(a + b)
+                       T.StructField("facts", T.LongType()),
+                       T.StructField("merged_at", T.TimestampNTZType()),
+                       T.StructField("merge", T.StringType())])
 
 
 class UtilizationRollup:
@@ -44,38 +39,39 @@ class UtilizationRollup:
         self.spark, self.root = spark, root
 
     def ledger(self) -> DataFrame:
-        return read_or_empty(self.spark, os.path.join(self.root, "_ledger"), LEDGER)
-
-    def current_snapshot(self) -> str | None:
-        rows = bounded_collect(self.ledger().agg(
-            F.max(F.struct("merged_at", "snapshot")).alias("s")), 1)
-        s = rows[0].s if rows else None
-        return None if s is None else s.snapshot
+        """The newest entry of each load date."""
+        log = read_or_empty(self.spark, os.path.join(self.root, "_ledger"), LEDGER)
+        return (log.groupBy("load_date").agg(F.max(F.struct("merged_at", "merge", "facts")).alias("e"))
+                .select("load_date", "e.merge", "e.facts"))
 
     def read(self) -> DataFrame:
-        snap = self.current_snapshot()
-        if snap is None:
-            return self.spark.createDataFrame([], ROLLUP_SCHEMA)
-        return self.spark.read.schema(ROLLUP_SCHEMA).parquet(os.path.join(self.root, snap))
+        parts = read_or_empty(self.spark, os.path.join(self.root, "parts"), PART_SCHEMA).alias("p")
+        newest = self.ledger().alias("l")
+        current = parts.join(newest, (F.col("p.merge") == F.col("l.merge"))
+                             & F.col("p.load_date").eqNullSafe(F.col("l.load_date")), "left_semi")
+        return current.groupBy(*KEYS).agg(*[F.sum(c).alias(c) for c in inputs.UTILIZATION_SUMS])
 
     def merge(self, facts: DataFrame, dim: DataFrame, at: dt.datetime | None = None) -> DataFrame:
-        """Merge every load batch of ``facts`` not yet in the ledger."""
+        """Bring every load date of ``facts`` up to date."""
         at = at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        name = f"{dt.datetime.now(dt.timezone.utc):%Y%m%d%H%M%S%f}-{uuid.uuid4().hex[:8]}"
         dated = facts.withColumn("load_date", F.to_date("loaded_at"))
-        done = self.ledger().select("load_date").distinct()
-        pending = dated.join(sized_broadcast(done), "load_date", "left_anti")
-        dates = [r.load_date for r in bounded_collect(
-            pending.select("load_date").distinct(), 1_000_000, "load dates")]
-        if not dates:
+        counts, old = dated.groupBy("load_date").agg(F.count("*").alias("facts")).alias("n"), self.ledger().alias("l")
+        changed = (counts.join(old, F.col("n.load_date").eqNullSafe(F.col("l.load_date"))
+                               & (F.col("n.facts") == F.col("l.facts")), "left_anti")
+                   .select("load_date", "facts", F.lit(at).cast("timestamp_ntz").alias("merged_at"),
+                           F.lit(name).alias("merge")))
+        pending = os.path.join(self.root, "pending", name)  # the ledger's entries, fixed before the rollup
+        changed.write.parquet(pending)
+        changed = self.spark.read.schema(LEDGER).parquet(pending)
+        first, undated, n = changed.agg(F.min("load_date"), F.max(F.col("load_date").isNull()), F.count("*")).first()
+        if not n:
             return self.read()
-        delta = inputs.utilization_by_centre(pending.drop("load_date"), dim)
-        old = self.read()
-        j = old.alias("o").join(delta.alias("d"), null_safe_on(old, delta, KEYS), "full")
-        merged = j.select(
-            *[F.coalesce(F.col(f"o.{k}"), F.col(f"d.{k}")).alias(k) for k in KEYS],
-            *[_add(F.col(f"o.{c}"), F.col(f"d.{c}")).alias(c) for c in inputs.UTILIZATION_SUMS])
-        name = f"snapshot-{at:%Y%m%d%H%M%S}-{uuid.uuid4().hex[:8]}"
-        merged.write.mode("errorifexists").parquet(os.path.join(self.root, name))
-        self.spark.createDataFrame([(d, name, at) for d in dates], LEDGER).coalesce(1) \
-            .write.mode("append").parquet(os.path.join(self.root, "_ledger"))
+        if first is not None and not undated:  # reaches the scan, so settled days are not read again
+            dated = dated.where(F.col("loaded_at") >= F.lit(first))
+        rows, dates = dated.alias("f"), changed.select("load_date").alias("c")
+        todo = rows.join(dates, F.col("f.load_date").eqNullSafe(F.col("c.load_date")), "left_semi")
+        rolled = inputs.utilization_by_centre(todo, dim, "load_date").withColumn("merge", F.lit(name))
+        rolled.select(*PART_SCHEMA.fieldNames()).write.mode("append").parquet(os.path.join(self.root, "parts"))
+        changed.write.mode("append").parquet(os.path.join(self.root, "_ledger"))
         return self.read()

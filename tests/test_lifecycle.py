@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from forecastry import schemas
 from forecastry.context import fixed_context
 from forecastry.operators import forecaster
 from forecastry.plans import forecasting, training
@@ -171,14 +172,60 @@ def test_cumulative_count_and_training_cutoff(spark, tables_root, work_dir):
     assert run_rows(store, "c-1")[0].data_as_of_month == last
 
 
-def test_override_job_logs_horizon_used(spark, tables_root, work_dir):
-    base = os.path.join(tables_root, "sf0.001")
+def test_train_once_then_forecast_two_models_twice(spark, tables_root, work_dir):
+    base, root = os.path.join(tables_root, "sf0.001"), os.path.join(work_dir, "s")
+    names = [MODEL, "centre_open_gaps_fc"]
+    with pytest.raises(LookupError):
+        forecasting.forecast_model(spark, base, MODEL, store_root=root)
+    training.train_all_models(spark, base, root)
+    own = ForecastStore(spark, root)
+    for name in names * 2:
+        batch = forecasting.forecast_model(spark, base, name, 3, root)
+        assert {r.horizon_periods for r in batch.collect()} == {1, 2, 3}
+    runs = own.read("forecast_run").collect()
+    assert len({r.forecast_run_id for r in runs}) == 4 and {r.forecasting_periods for r in runs} == {3}
+    assert own.read("forecast_output").select("forecast_run_id").distinct().count() == 4
+    assert own.read("forecast_training").groupBy("model_name").count().where("count > 1").isEmpty()
+    assert forecasting.forecast_model(spark, base, None, store_root=root).isEmpty()
+    assert own.read("forecast_run").count() == 4
+
+
+def test_logged_cutoff_from_another_table(spark, tables_root, work_dir):
+    base, root = os.path.join(tables_root, "sf0.001"), os.path.join(work_dir, "s")
+    training.train_model(spark, base, MODEL, root)
+    row = forecasting.run_log(spark, base, MODEL, root, cutoff_source=("fact_high_utilizer", "visit_date")).first()
+    latest = Tables(spark, base)["fact_high_utilizer"].agg(F.max("visit_date")).first()[0]
+    assert str(row.data_as_of_month) == str(latest)[:10]
+
+
+def test_batch_appended_during_compaction_is_kept(setup):
+    t, store, spec, _ = setup
+    forecasting.run_forecast(store, t, spec, fixed_context("before"))
+
+    def slow(table):
+        forecasting.run_forecast(store, t, spec, fixed_context("meanwhile"))
+        return table.distinct()
+
+    before = out_rows(store, "before")
+    store.rewrite("forecast_output", slow)
+    assert out_rows(store, "before") == out_rows(store, "meanwhile") == before > 0
+
+
+def test_model_of_a_new_input_table_and_a_dotted_name(spark, work_dir):
+    # Registry and series are made up for the test.
+    base = os.path.join(work_dir, "tables")
+    months = [(f"site {s}", f"202{y}-{m:02d}-01", float(10 * s + m)) for s in (1, 2) for y in (3, 4) for m in range(1, 13)]
+    spark.createDataFrame(months, "site string, month string, visits double").selectExpr(
+        "site", "cast(month as date) as month", "visits").write.parquet(os.path.join(base, "site_visits.parquet"))
+    spark.createDataFrame([("site.visits", "site_visits", "site", "month", "visits", 2, "monthly", True),
+                           ("seen", "visits_view", "site", "month", "visits", 2, "monthly", True)],
+                          "model_name string, input_ref string, series_colname string, timestamp_colname string, "
+                          "target_colname string, forecast_periods int, time_grain string, enabled boolean"
+                          ).selectExpr(*[f"cast({f.name} as {f.dataType.simpleString()}) as {f.name}"
+                                         for f in schemas.TABLES["forecast_registry"]]
+                                       ).write.parquet(os.path.join(base, "forecast_registry.parquet"))
+    spark.read.parquet(os.path.join(base, "site_visits.parquet")).createOrReplaceTempView("visits_view")
     root = os.path.join(work_dir, "s")
-    batch = forecasting.forecast_horizon_override(spark, base, MODEL, 3, root)
-    store = ForecastStore(spark, root, base=base)
-    runs = run_rows(store, forecasting.FORECAST_CONTEXT.run_id)
-    series = batch.select("series").distinct().count()
-    assert batch.count() == 3 * series == runs[0].rows_inserted
-    assert runs[0].forecasting_periods == 3
-    assert sorted({r.horizon_periods for r in batch.collect()}) == [1, 2, 3]
-    assert store.read("forecast_training").where(F.lower("model_name") == MODEL).count() >= 1
+    training.train_all_models(spark, base, root)
+    found = forecasting.forecast_all_models(spark, base, root).groupBy("model_name").count().collect()
+    assert {r.model_name: r["count"] for r in found} == {"site.visits": 4, "seen": 4}

@@ -196,3 +196,15 @@ def test_finer_grains_sum_to_coarser_ones(spark, tables_root):
         on = [rolled["fqhc"].eqNullSafe(target["fqhc"]), rolled["period"] == target["period"]]
         j = rolled.join(target, on, "full").collect()
         assert j and all(r[2] == r[6] and r[3] == r[7] for r in j)
+
+
+def test_short_histories_are_forecast_by_every_forecaster(spark):
+    # Made-up series: one model with 13 months, one with two and one with a single month.
+    rows = [("a", f"s{s}", f"{2023 + m // 12}-{m % 12 + 1:02d}-01", float(s * 10 + m)) for s in range(1, 6) for m in range(13)]
+    rows += [("b", "two", "2024-01-01", 4.0), ("b", "two", "2024-02-01", 6.0), ("c", "one", "2024-01-01", 3.0)]
+    scoped = spark.createDataFrame(rows, "model_name string, series string, day string, value double").selectExpr(
+        "model_name", "series", "cast(day as date) as period", "value", "'monthly' as time_grain")
+    for found in (global_forecast(scoped, 2, ["a", "b", "c"]), smoothing_forecast(scoped, 2),
+                  forecaster.predict(forecaster.fit_seasonal_trend(scoped), 2)):
+        got = found.where("yhat is not null and not isnan(yhat)").groupBy("model_name").count().collect()
+        assert {r.model_name: r["count"] for r in got} == {"a": 10, "b": 2, "c": 2}

@@ -1,12 +1,42 @@
 """Every job that has reference SQL returns exactly what the SQL returns."""
 
 import os
+import tempfile
 
 import pytest
 
+from forecastry.context import fixed_context
 from forecastry.plans import forecasting, history_jobs, member_report, series_jobs, sql, training
 from tests.compare import assert_same, duckdb_result
 
+MODEL = "plan_member_count_fc"
+RUN = fixed_context("forecast-run-0001", "2025-07-01 01:00:00")
+
+
+def trained(spark, tables):
+    root = tempfile.mkdtemp(prefix="forecastry-run-")
+    training.train_model(spark, tables, MODEL, root)
+    return root
+
+
+def forecast_batch(spark, tables):
+    return forecasting.forecast_model(spark, tables, MODEL, None, trained(spark, tables), RUN)
+
+
+def three_period_batch(spark, tables):
+    return forecasting.forecast_model(spark, tables, MODEL, 3, trained(spark, tables), RUN)
+
+
+def run_row(spark, tables):
+    return forecasting.run_log(spark, tables, MODEL, trained(spark, tables), RUN)
+
+
+def failed_run(spark, tables):  # a made-up failure for the test
+    return forecasting.record_failed_forecast_run(
+        spark, tables, "Centre_Open_Gaps_FC", "forecast service call failed: timeout after 600 s",
+        ctx=fixed_context("failed-run-0001", "2025-07-01 02:00:00"))
+
+
 CASES = [
     (series_jobs.input_distinct_members, "distinct_members_by_plan_month"),
     (series_jobs.input_gaps_by_center, "care_gaps_by_centre_month"),
@@ -61,10 +91,10 @@ CASES = [
     (series_jobs.series_coefficients_report, "trained_series_coefficients"),
     (series_jobs.member_level_forecast, "member_open_gap_forecasts"),
     (history_jobs.rolling_origin_backtest, "backtest_errors"),
-    (forecasting.forecast_model, "plan_model_forecast_batch"),
-    (forecasting.forecast_horizon_override, "plan_model_three_period_batch"),
-    (forecasting.run_log, "plan_model_run_row"),
-    (forecasting.record_failed_forecast_run, "failed_run_row"),
+    (forecast_batch, "plan_model_forecast_batch"),
+    (three_period_batch, "plan_model_three_period_batch"),
+    (run_row, "plan_model_run_row"),
+    (failed_run, "failed_run_row"),
 ]
 
 

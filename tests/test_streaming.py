@@ -63,3 +63,12 @@ def test_merges_are_order_free_and_idempotent(spark, tables_root, work_dir):
     r.merge(facts, dim)
     again = r.merge(facts, dim)
     assert_same(again.toPandas(), inputs.utilization_by_centre(facts, dim).toPandas())
+
+
+def test_load_date_that_arrives_in_pieces_is_merged_whole(spark, tables_root, work_dir):
+    t = Tables(spark, os.path.join(tables_root, "sf0.001"))
+    facts, dim = t["fact_high_utilizer"], t["dim_fqhc"]
+    noon = facts.where(F.pmod(F.xxhash64(*facts.columns), F.lit(2)) == 0)
+    r = UtilizationRollup(spark, os.path.join(work_dir, "rollup"))
+    r.merge(noon, dim)
+    assert_same(r.merge(facts, dim).toPandas(), inputs.utilization_by_centre(facts, dim).toPandas())
