@@ -260,8 +260,29 @@ def ngram_sets(texts: DataFrame, n: int) -> DataFrame:
     return texts.mapInPandas(run, "doc_id long, n_shingles long, digest binary")
 
 
-def shared_parts(texts: DataFrame, n: int, threshold: Fraction) -> DataFrame:
-    """Rows ``(doc_id, part)``, one for each part of each text's set.
+def met_parts(ids: np.ndarray, held: list[np.ndarray]) -> pd.DataFrame:
+    """Rows ``(doc_id, part)`` that connect the same texts as all parts in ``held`` do.
+
+    Texts that share parts here are connected at once: each distinct part stays
+    with one of them, and each of the others gets one part in common with it.  A
+    part of very many texts thus has one row per run of texts.
+    """
+    owner = np.repeat(np.arange(len(ids)), [len(x) for x in held])
+    parts, place, inverse = np.unique(np.concatenate(held), return_index=True, return_inverse=True)
+    head = owner[place]
+    apart = owner != head[inverse]
+    links = Links(len(ids))
+    for pair in np.unique(owner[apart] * len(ids) + head[inverse][apart]).tolist():
+        links.join(*divmod(pair, len(ids)))
+    root = np.array([links.root(i) for i in range(len(ids))])
+    linked = np.flatnonzero(root != np.arange(len(ids)))
+    joint = scramble(ids[linked].astype(np.uint64) * MIX[2] + MIX[4]).view(np.int64)
+    return pd.DataFrame({"doc_id": ids[np.concatenate([root[head], linked, root[linked]])],
+                         "part": np.concatenate([parts, joint, joint])})
+
+
+def shared_parts(texts: DataFrame, n: int, threshold: Fraction, run_parts: int = 2_000_000) -> DataFrame:
+    """Rows ``(doc_id, part)`` that lead texts with a common part together.
 
     They go straight to the shuffle that brings equal parts together; hashing
     the texts once more costs less than storing their parts.
@@ -269,12 +290,19 @@ def shared_parts(texts: DataFrame, n: int, threshold: Fraction) -> DataFrame:
     common = texts.sparkSession.sparkContext.broadcast(common_ngrams(texts, n))
 
     def run(frames):
-        hashes = WordHashes()
+        hashes, ids, held, size = WordHashes(), [], [], 0
         for frame in frames:
-            yield pd.DataFrame({"doc_id": frame["doc_id"], "parts": [
-                part_keys(ngram_set(text, n, hashes), common.value, threshold) for text in frame["text"]]})
+            for doc, text in zip(frame["doc_id"], frame["text"], strict=True):
+                ids.append(doc)
+                held.append(part_keys(ngram_set(text, n, hashes), common.value, threshold))
+                size += len(held[-1])
+                if size > run_parts:
+                    yield met_parts(np.array(ids, np.int64), held)
+                    ids, held, size = [], [], 0
+        if held:
+            yield met_parts(np.array(ids, np.int64), held)
 
-    return texts.mapInPandas(run, "doc_id long, parts array<long>").select("doc_id", F.explode("parts").alias("part"))
+    return texts.where("doc_id is not null").mapInPandas(run, "doc_id long, part long")
 
 
 def join_blocks(members: DataFrame, n: int, threshold: Fraction, rows_per_side: int) -> DataFrame:
