@@ -1,7 +1,7 @@
 """Merkle fingerprints of documents.
 
-A text is cut into paragraphs, long ones into stretches; their hashes are the
-leaves of a tree, a run of leaves forms a section, and the root covers all
+A text is cut into paragraphs and sentences, long ones into stretches, so that
+an insertion changes no leaf beyond its sentence.  Their hashes are the leaves of a tree, a run of leaves forms a section, and the root covers all
 sections.  Equal roots mean equal texts, and where roots differ, the sections
 and leaves that differ locate the edit.  All of this is column expressions.
 """
@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from .common import staged
 
-#: A paragraph with its line break, or a stretch of a long one.
-LEAF = r"[^\n]{1,50}\n?|\n"
+#: A sentence with the blanks and line break after it, or a stretch where none ends within 50 characters.
+LEAF = r"[^\n.!?。！？]{0,50}[.!?。！？]+[ \t]*\n?|[^\n.!?。！？]{1,50}\n?|\n"
 SECTION = 16
 DIGITS = 8
 
