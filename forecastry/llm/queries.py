@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import fresh_work_dir
-from . import archive, bpe, fingerprints, licenses, line_templates, ngram_join, packing, pii, quality, vector_join
+from . import (archive, bpe, fingerprints, lexical_search, licenses, line_templates, ngram_join, packing, pii, quality, repeats,
+               vector_join)
 from .common import read_table
 
 
@@ -77,3 +78,14 @@ def web_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = os.path.join(fresh_work_dir(spark, "web_archive"), "archive")
     archive.write_archive(read_table(spark, tables_dir, "pages"), path)
     return archive.record_report(archive.read_archive(spark, path))
+
+
+def without_long_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words per document, those within 35 words that stand elsewhere too, and the SHA-256 of the others."""
+    return (repeats.drop_repeats(read_table(spark, tables_dir, "documents"), words=35)
+            .select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256")))
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that best match the words of each benchmark item."""
+    return lexical_search.search(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"), k=10)
