@@ -65,12 +65,12 @@ def backtest(scoped: DataFrame, origins: int = 6, horizon: int = 3,
              min_points: int = 12) -> DataFrame:
     """Refit every series at its ``origins`` latest periods before its last one.
 
-    Each (series, origin) training set is the series' usable rows (non-NULL
-    period, non-NULL and non-NaN value) up to the origin; all of them are
-    fitted together by adding ``origin`` to the series key, so the whole
-    backtest is one grouped job.
+    Each (series, origin) training set is the series' rows up to the origin, if
+    they number at least ``min_points``; rows without a value count, though no
+    fit uses them.  All sets are fitted together by adding ``origin`` to the
+    series key, so the whole backtest is one grouped job.
     """
-    scoped = forecaster.usable_rows(scoped)
+    scoped = scoped.where(F.col("period").isNotNull())
     periods = scoped.select("model_name", "series", "period").distinct()
     w = Window.partitionBy("model_name", "series").orderBy(F.col("period").desc())
     ranked = periods.withColumn("_r", F.row_number().over(w))

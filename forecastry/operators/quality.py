@@ -22,6 +22,12 @@ def not_null(df: DataFrame, column: str) -> DataFrame:
     return df.where(F.col(column).isNull())
 
 
+def missing_values(df: DataFrame, columns: list[str]) -> DataFrame:
+    """The rows of ``df`` once for each of ``columns`` that is NULL there, named in ``column_name``."""
+    missing = F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in columns]))
+    return df.select("*", F.explode(missing).alias("column_name"))
+
+
 def unique(df: DataFrame, column: str) -> DataFrame:
     """Non-NULL values of ``column`` occurring in two or more rows."""
     return (df.where(F.col(column).isNotNull()).groupBy(column)

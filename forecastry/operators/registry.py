@@ -103,10 +103,3 @@ def select_models(registry: DataFrame, name: str | None = None) -> DataFrame:
     spark = registry.sparkSession
     return spark.createDataFrame([tuple(s.__dict__[c] for c in REGISTRY_COLUMNS) for s in specs],
                                  registry.select(*REGISTRY_COLUMNS).schema)
-
-
-def all_specs(registry: DataFrame) -> list[ModelSpec]:
-    """Every registry row, enabled or not, in name order."""
-    rows = bounded_collect(registry.select(*REGISTRY_COLUMNS), MAX_MODELS, "registry rows")
-    rows = sorted(rows, key=lambda r: (r.model_name or "").encode("utf-8"))
-    return [ModelSpec(**r.asDict()) for r in rows]

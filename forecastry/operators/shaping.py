@@ -18,12 +18,16 @@ def round_value(c, scale: int) -> F.Column:
 
 def shape_raw_forecast(raw: DataFrame, scale: int = DEFAULT_SCALE) -> DataFrame:
     """Raw service rows (request_id, model_name, series, ts, forecast, bounds)
-    -> forecast_output rows.  Each request is one run."""
+    -> forecast_output rows.  Each request is one run.
+
+    Horizons number the rows of a series 1, 2, 3 ... by ``ts``; rows for the same
+    time follow each other by their values, NULL first and NaN last."""
     x = raw.select(F.col("request_id").alias("forecast_run_id"), "model_name",
                    unquote("series").alias("series"), F.to_date("ts").alias("forecast_date"),
                    "ts", "forecast", "lower_bound", "upper_bound")
-    w = Window.partitionBy("forecast_run_id", "model_name", "series").orderBy("ts")
-    x = x.withColumn("horizon_periods", F.rank().over(w).cast("int"))
+    w = Window.partitionBy("forecast_run_id", "model_name", "series").orderBy(
+        "ts", "forecast", "lower_bound", "upper_bound")
+    x = x.withColumn("horizon_periods", F.row_number().over(w).cast("int"))
     return x.select(
         surrogate_key("forecast_run_id", "model_name", "series", "forecast_date").alias("forecast_id"),
         "forecast_run_id", "model_name", "series", "forecast_date", "horizon_periods",

@@ -20,10 +20,11 @@ from pyspark.sql.types import StructType
 
 from .. import schemas
 from ..context import RunContext
+from ..functions.grains import add_periods_by
 from ..functions.keys import ntz_literal
 from ..functions.sizing import bounded_collect, sized_broadcast
 from ..operators import forecaster, inputs
-from ..operators.registry import ModelSpec, all_specs
+from ..operators.registry import ModelSpec
 from ..operators.reports import LATEST_COLUMNS, OUTPUT_COLUMNS, latest_forecast
 from ..operators.shaping import DEFAULT_SCALE, shape_predictions
 from ..session import fresh_work_dir
@@ -134,34 +135,29 @@ def resume_runs(store: ForecastStore, t: Tables, batches: DataFrame, ctx: RunCon
 
     ``batches`` holds the re-produced rows of each run to resume.  Rows whose
     forecast_id is already stored for the run are skipped; one completed
-    run row per run is appended last, with rows_inserted = the batch size.
-    Runs that already have any run row are left alone.
+    run row per run is appended last, with rows_inserted = the batch size and
+    a cutoff one grain before the batch's first forecast, so that an old batch
+    never outranks newer runs.  Runs that already have any run row are left alone.
     """
     spark = store.spark
     logged = store.read("forecast_run").select("forecast_run_id").distinct()
     todo = batches.join(logged, "forecast_run_id", "left_anti").select(*OUTPUT_COLUMNS).distinct()
+    # Every later step reads the batches, and they must not change once their rows are appended.
+    path = os.path.join(fresh_work_dir(spark, "resumed"), "batches")
+    todo.write.parquet(path)
+    todo = spark.read.schema(schemas.FORECAST_OUTPUT).parquet(path)
     stored = store.read("forecast_output").select("forecast_run_id", "forecast_id")
     store.append("forecast_output", todo.join(stored, ["forecast_run_id", "forecast_id"], "left_anti"))
-    per_run = todo.groupBy("forecast_run_id", "model_name").agg(
-        F.count(F.lit(1)).alias("rows_inserted"),
-        F.max("horizon_periods").alias("forecasting_periods"))
-    # Cutoffs only for the registry models being resumed, one scan per input set.
-    resumed = {r.k for r in bounded_collect(
-        per_run.select(F.lower("model_name").alias("k")).distinct(), 100_000, "models")}
-    specs = [s for s in all_specs(registry(t)) if s.model_name.lower() in resumed]
-    by_input: dict[tuple[str, str], object] = {}
-    for s in specs:
-        key = (s.input_ref, s.timestamp_colname)
-        if key not in by_input:
-            by_input[key] = input_cutoff(t, s)
-    info = spark.createDataFrame(
-        [(s.model_name.lower(), by_input[(s.input_ref, s.timestamp_colname)], s.time_grain)
-         for s in specs], "k string, data_as_of_month date, time_grain string")
     now = ctx.now()
-    run_rows = per_run.join(sized_broadcast(info), F.lower("model_name") == F.col("k"), "left").select(
-        "forecast_run_id", "model_name", ntz_literal(now).alias("run_timestamp"), "data_as_of_month",
-        F.coalesce("forecasting_periods", F.lit(0)).alias("forecasting_periods"),
-        F.coalesce("time_grain", F.lit("monthly")).alias("time_grain"),
+    grains = registry(t).select(F.lower("model_name").alias("_key"), F.lower(F.trim("time_grain")).alias("_grain"),
+                                "time_grain")
+    per_run = todo.groupBy("forecast_run_id", "model_name").agg(
+        F.count(F.lit(1)).alias("rows_inserted"), F.min("forecast_date").alias("_first"),
+        F.coalesce(F.max("horizon_periods"), F.lit(0)).alias("forecasting_periods"))
+    run_rows = per_run.join(sized_broadcast(grains), F.lower("model_name") == F.col("_key"), "left").select(
+        "forecast_run_id", "model_name", ntz_literal(now).alias("run_timestamp"),
+        add_periods_by("_first", F.coalesce("_grain", F.lit("monthly")), F.lit(-1)).alias("data_as_of_month"),
+        "forecasting_periods", F.coalesce("time_grain", F.lit("monthly")).alias("time_grain"),
         F.lit(schemas.OUTPUT_TABLE_NAME).alias("forecast_name"), F.lit("completed").alias("status"),
         "rows_inserted", ntz_literal(ctx.started_at).alias("start_timestamp"),
         ntz_literal(now).alias("end_timestamp"), F.lit(None).cast("string").alias("error_message"),
@@ -286,7 +282,7 @@ def current_publication(spark: SparkSession, target: str) -> DataFrame:
     # Declared types keep a model named 007 a string, though it is read from a folder name.
     types = {f.name: f for f in [*schemas.FORECAST_RUN, *schemas.FORECAST_OUTPUT]}
     return (spark.read.schema(StructType([types[c] for c in LATEST_COLUMNS]))
-            .parquet(os.path.join(target, p.publication)))
+            .parquet(os.path.join(target, p.publication)).select(*LATEST_COLUMNS))
 
 
 def publish_latest_forecasts(spark: SparkSession, tables_dir: str,

@@ -5,7 +5,6 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,12 +57,11 @@ def forecast_shape(spark: SparkSession, tables_dir: str, scale: int = DEFAULT_SC
 # ---- data quality ----------------------------------------------------------
 
 def dq_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = _t(spark, tables_dir)["forecast_output"]
+    """One row per history row and required column that is NULL there, in one scan."""
     required = ["forecast_id", "forecast_run_id", "model_name", "series", "forecast_date",
                 "horizon_periods", "yhat"]
-    parts = [quality.not_null(out, c).select(F.lit(f"not_null:{c}").alias("rule"), "forecast_id",
-                                             "forecast_run_id", "series") for c in required]
-    return reduce(DataFrame.unionByName, parts)
+    return quality.missing_values(_t(spark, tables_dir)["forecast_output"], required).select(
+        F.concat(F.lit("not_null:"), "column_name").alias("rule"), "forecast_id", "forecast_run_id", "series")
 
 
 def dq_unique(spark: SparkSession, tables_dir: str) -> DataFrame:

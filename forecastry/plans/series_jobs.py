@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.grains import GRAINS, period_start
+from ..functions.grains import GRAINS, period_index, period_start
 from ..operators import diagnostics as diag
 from ..operators import forecaster, inputs, marts, registry as reg
 from ..operators.global_model import global_forecast
@@ -64,17 +64,18 @@ def training_scope(spark: SparkSession, tables_dir: str, min_points: int = 12) -
 
 
 def forecast_time_grains(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Utilization rows bucketed at all five grains in one pass and one shuffle."""
+    """Utilization summed by day, and from the daily sums at the four coarser grains."""
     t = Tables(spark, tables_dir)
     facts = inputs.attach_centre(t["fact_high_utilizer"].where(F.col("visit_date").isNotNull()),
                                  t["dim_fqhc"], "dim_fqhc_key")
+    daily = facts.groupBy("fqhc", "visit_date").agg(
+        F.sum("total_ed_visits").alias("total_ed_visits"), F.count(F.lit(1)).alias("rows"))
     per_grain = F.explode(F.array(*[
         F.struct(F.lit(g).alias("grain"), period_start("visit_date", g).alias("period"))
         for g in GRAINS]))
-    x = facts.select("fqhc", "total_ed_visits", per_grain.alias("g")).select(
-        "g.grain", "fqhc", "g.period", "total_ed_visits")
-    return x.groupBy("grain", "fqhc", "period").agg(
-        F.sum("total_ed_visits").alias("total_ed_visits"), F.count(F.lit(1)).alias("rows"))
+    return daily.select("fqhc", "total_ed_visits", "rows", per_grain.alias("g")).groupBy(
+        "g.grain", "fqhc", "g.period").agg(
+        F.sum("total_ed_visits").alias("total_ed_visits"), F.sum("rows").alias("rows"))
 
 
 def series_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -143,24 +144,30 @@ def learned_global_forecaster(spark: SparkSession, tables_dir: str) -> DataFrame
 # ---- member-level series -------------------------------------------------
 
 def member_series(facts: DataFrame, min_points: int = 12, cutoff=inputs.GAPS_CUTOFF) -> DataFrame:
-    """Monthly open gaps per member, members with at least ``min_points`` months."""
+    """Monthly open gaps per member, members with at least ``min_points`` months.
+
+    ``last_month`` is the member's last month, whether or not its gaps are known.
+    """
     kept = inputs.gaps_facts(facts, cutoff)
     monthly = kept.groupBy("dim_member_key", F.trunc("date", "month").alias("month")).agg(
         F.sum("total_open_care_gaps").alias("open_gaps"))
-    n = F.count(F.lit(1)).over(Window.partitionBy("dim_member_key"))
-    return monthly.withColumn("_n", n).where(F.col("_n") >= min_points).select(
-        F.col("dim_member_key").cast("string").alias("series"), "month", "open_gaps")
+    own = Window.partitionBy("dim_member_key")
+    return monthly.select("*", F.count(F.lit(1)).over(own).alias("_n"), F.max("month").over(own).alias("last_month")).where(
+        F.col("_n") >= min_points).select(
+        F.col("dim_member_key").cast("string").alias("series"), "month", "open_gaps", "last_month")
 
 
 def member_gap_series_scope(spark: SparkSession, tables_dir: str, min_points: int = 12) -> DataFrame:
-    return member_series(Tables(spark, tables_dir)["fact_care_gaps"], min_points)
+    return member_series(Tables(spark, tables_dir)["fact_care_gaps"], min_points).drop("last_month")
 
 
 def member_forecast(series: DataFrame, horizon: int = 12) -> DataFrame:
-    rows = series.select("series", F.col("month").alias("period"),
+    """``horizon`` months after each member's last month."""
+    rows = series.select("series", "last_month", F.col("month").alias("period"),
                          F.col("open_gaps").cast("double").alias("value"),
                          F.lit("monthly").alias("time_grain"))
-    coef = forecaster.fit_seasonal_trend(rows, keys=["series"])
+    coef = forecaster.fit_seasonal_trend(rows, keys=["series", "last_month"]).withColumns({
+        "last_period": F.col("last_month"), "last_t": period_index("last_month", "monthly")})
     return forecaster.predict(coef, horizon, keys=["series"])
 
 

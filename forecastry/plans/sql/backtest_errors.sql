@@ -1,5 +1,5 @@
 -- with: scoped_series
-, usable AS (
+, dated AS (
   SELECT model_name, series, period, value AS y, time_grain AS g,
          CAST(CASE time_grain
                 WHEN 'daily' THEN date_diff('day', DATE '1970-01-01', period)
@@ -10,17 +10,20 @@
          CASE time_grain WHEN 'daily' THEN 7 WHEN 'weekly' THEN 52 WHEN 'monthly' THEN 12
                          WHEN 'quarterly' THEN 4 ELSE 1 END AS m_full
   FROM scoped_series
-  WHERE period IS NOT NULL AND value IS NOT NULL AND NOT isnan(value)
+  WHERE period IS NOT NULL
 ),
+usable AS (SELECT * FROM dated WHERE y IS NOT NULL AND NOT isnan(y)),
 origins AS (
   SELECT model_name, series, period AS origin FROM (
-    SELECT DISTINCT model_name, series, period FROM usable
+    SELECT DISTINCT model_name, series, period FROM dated
   ) QUALIFY row_number() OVER (PARTITION BY model_name, series ORDER BY period DESC) BETWEEN 2 AND 7
 ),
 pts AS (
-  SELECT u.*, o.origin FROM usable u JOIN origins o USING (model_name, series)
-  WHERE u.period <= o.origin
-  QUALIFY count(*) OVER (PARTITION BY u.model_name, u.series, o.origin) >= 12
+  SELECT * FROM (
+    SELECT u.*, o.origin FROM dated u JOIN origins o USING (model_name, series)
+    WHERE u.period <= o.origin
+    QUALIFY count(*) OVER (PARTITION BY u.model_name, u.series, o.origin) >= 12
+  ) WHERE y IS NOT NULL AND NOT isnan(y)
 ),
 seas AS (
   SELECT model_name, series, origin, t % m_full AS s, count(*) AS n_s, avg(t) AS mt, avg(y) AS my,

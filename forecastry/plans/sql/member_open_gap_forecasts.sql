@@ -14,8 +14,9 @@ seas AS (
 ser AS (
   SELECT series, count(*) AS n, avg(t) AS mt1, avg(y) AS my1, var_pop(t) * count(*) AS sxx1,
          covar_pop(t, y) * count(*) AS sxy1, var_pop(y) * count(*) AS syy1,
-         max(t) AS last_t, max(period) AS last_period
-  FROM pts GROUP BY 1
+         any_value(last_month) AS last_period,
+         any_value(12 * year(last_month) + month(last_month) - 1) AS last_t
+  FROM pts JOIN (SELECT series, max(period) AS last_month FROM scoped GROUP BY 1) USING (series) GROUP BY 1
 ),
 agg AS (
   SELECT series, count(*) FILTER (WHERE n_s >= 2) = 12 AS seasonal,

@@ -6,7 +6,8 @@ WITH x AS (
 SELECT md5(forecast_run_id || '-' || model_name || '-' || series || '-'
            || strftime(forecast_date, '%Y-%m-%d')) AS forecast_id,
        forecast_run_id, model_name, series, forecast_date,
-       CAST(rank() OVER (PARTITION BY forecast_run_id, model_name, series ORDER BY ts) AS INTEGER)
+       CAST(row_number() OVER (PARTITION BY forecast_run_id, model_name, series
+         ORDER BY ts, forecast NULLS FIRST, lower_bound NULLS FIRST, upper_bound NULLS FIRST) AS INTEGER)
          AS horizon_periods,
        round(forecast, 9) AS yhat, round(lower_bound, 9) AS yhat_lower,
        round(upper_bound, 9) AS yhat_upper

@@ -186,7 +186,7 @@ def test_run_views_do_not_depend_on_the_session_time_zone(spark):
     assert r.runtime_seconds == 3601 and h.run_date == D(2024, 3, 10)
 
 
-def test_shaping_numbers_horizons_by_date_and_ties_share_a_rank(spark):
+def test_shaping_numbers_horizons_without_gaps(spark):
     # Made-up service rows: two labels that unquote to the same series, one repeated date.
     t = [dt.datetime(2024, m, 1) for m in (1, 2, 3)]
     raw = spark.createDataFrame(
@@ -195,5 +195,5 @@ def test_shaping_numbers_horizons_by_date_and_ties_share_a_rank(spark):
          ("r2", "m", '"a"', t[2], 9.0, None, None)], schemas.RAW_FORECAST)
     got = sorted((r.forecast_run_id, r.forecast_date, r.horizon_periods)
                  for r in shape_raw_forecast(raw).collect())
-    assert got == [("r", D(2024, 1, 1), 1), ("r", D(2024, 2, 1), 2), ("r", D(2024, 2, 1), 2),
+    assert got == [("r", D(2024, 1, 1), 1), ("r", D(2024, 2, 1), 2), ("r", D(2024, 2, 1), 3),
                    ("r", D(2024, 3, 1), 4), ("r2", D(2024, 3, 1), 1)]
