@@ -252,9 +252,12 @@ def resume_forecast_run(spark: SparkSession, tables_dir: str, store_root: str |
 
 def compact_forecast_history(spark: SparkSession, tables_dir: str,
                              store_root: str | None = None) -> DataFrame:
-    """Rewrite the history without repeated rows and make it current at once."""
+    """Rewrite the history without repeated rows and make it current at once.
+
+    Batches of today and yesterday are left to a later compaction, as runs may still write.
+    """
     store = _store(spark, tables_dir, store_root)
-    store.rewrite("forecast_output", DataFrame.distinct)
+    store.compact("forecast_output")
     return store.read("forecast_output")
 
 

@@ -2,22 +2,17 @@
 
 Layout under one root folder::
 
-    forecast_output/<generation>/model_name=<m>/   forecast history, one batch per run
-    forecast_run/<generation>/                      one audit row per run (commit marker)
-    forecast_training/<generation>/                 one row per training event
-    models/<version>/model_name=<m>/                fitted coefficients per training batch
-    _generations/                                   which generation of a table is current
+    forecast_output/, forecast_run/, forecast_training/   rows as runs and trainings append them
+    compacted/<table>/<time>/                             one file set per compaction
+    compactions/                                          one row per compaction: its folder, and until when it holds all rows
+    models/<version>/model_name=<m>/                      fitted coefficients per training batch
 
 A store may sit on top of a read-only ``base`` folder holding earlier
 history: reads return the base rows plus this store's own appends, so the
-history is never copied.  Parquet has no multi-table commit, so a run
-writes its data first and its log row last: reports join output to run
-rows, which hides a batch until its run row exists.  Every training writes
-a new model version and the newest training-log row names the current one,
-so the previous version stays readable until the new one is logged.  A
-rewrite (compaction) writes a whole new generation and then appends one
-pointer row, so readers see either the old or the new table in full.
-Nothing is ever deleted.
+history is never copied.  A run writes its data first and its log row last:
+reports join output to run rows, which hides a batch until its run row exists.
+Every training writes a new model version and the newest training-log row names
+the current one.  Nothing is ever deleted.
 """
 
 from __future__ import annotations
@@ -54,18 +49,18 @@ MODEL_SCHEMA = T.StructType([
         T.StructField("mean_y", T.DoubleType()),
     ]))),
 ])
-GENERATIONS = T.StructType([
+COMPACTIONS = T.StructType([
     T.StructField("table_name", T.StringType()),
-    T.StructField("generation", T.StringType()),
-    T.StructField("written_at", T.TimestampNTZType()),
+    T.StructField("folder", T.StringType()),
+    T.StructField("before", T.DateType()),
 ])
 TABLE_SCHEMAS = {
     "forecast_output": schemas.FORECAST_OUTPUT,
     "forecast_run": schemas.FORECAST_RUN,
     "forecast_training": schemas.FORECAST_TRAINING,
 }
-PARTITIONS = {"forecast_output": ["model_name"]}
-FIRST_GENERATION = "g0"
+#: Day on which a row was appended, kept in the store's own files only.
+APPENDED_ON = T.StructField("appended_on", T.DateType())
 
 
 def missing_path(e: AnalysisException) -> bool:
@@ -88,6 +83,10 @@ def _stamp() -> str:
     return f"{dt.datetime.now(dt.timezone.utc):%Y%m%d%H%M%S%f}_{uuid.uuid4().hex[:8]}"
 
 
+def today() -> dt.date:
+    return dt.datetime.now(dt.timezone.utc).date()
+
+
 class ForecastStore:
     """History tables and model versions under ``root``."""
 
@@ -99,77 +98,59 @@ class ForecastStore:
         self.database = database or root  # logged as model_database
         self.namespace = namespace
 
-    # ---- generations ---------------------------------------------------
-    def generation(self, name: str) -> str:
-        log = read_or_empty(self.spark, os.path.join(self.root, "_generations"), GENERATIONS)
-        rows = bounded_collect(
-            log.where(F.col("table_name") == name)
-               .agg(F.max(F.struct("written_at", "generation")).alias("g")), 1)
-        g = rows[0].g if rows else None
-        return g.generation if g is not None else FIRST_GENERATION
+    # ---- tables -------------------------------------------------------
+    def path(self, name: str) -> str:
+        return os.path.join(self.root, name)
 
-    def path(self, name: str, generation: str | None = None) -> str:
-        return os.path.join(self.root, name, generation or self.generation(name))
+    def own(self, name: str) -> DataFrame:
+        """Rows appended to this store, with the day of each."""
+        return read_or_empty(self.spark, self.path(name), T.StructType([*TABLE_SCHEMAS[name].fields, APPENDED_ON]))
 
-    # ---- tables -------------------------------------------------------
-    def read(self, name: str) -> DataFrame:
-        schema = TABLE_SCHEMAS[name]
-        gen = self.generation(name)
-        own = read_or_empty(self.spark, self.path(name, gen), schema)
-        if gen == FIRST_GENERATION and self.base is not None:
+    def latest_compaction(self, name: str):
+        """``(folder, before)`` of the table's newest compaction, or None."""
+        log = read_or_empty(self.spark, os.path.join(self.root, "compactions"), COMPACTIONS)
+        return log.where(F.col("table_name") == name).agg(F.max(F.struct("folder", "before")).alias("c")).first()["c"]
+
+    def read(self, name: str, until: dt.date | None = None) -> DataFrame:
+        """The whole table, or what was appended before the day ``until``.
+
+        These are the rows of the newest compaction, else of the base, and all appended since.
+        """
+        done, own = self.latest_compaction(name), self.own(name)
+        if until is not None:
+            own = own.where(F.col("appended_on") < F.lit(until))
+        if done is not None:
+            own = own.where(F.col("appended_on") >= F.lit(done.before))
+            old = self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(
+                os.path.join(self.root, "compacted", name, done.folder))
+        elif self.base is None:
+            return own.drop("appended_on")
+        else:
             try:
-                base = read_table(self.spark, self.base, name)
+                old = read_table(self.spark, self.base, name)
             except AnalysisException as e:
                 if not missing_path(e):
                     raise
-                return own
-            return base.unionByName(own)
-        return own
-
-    def _writer(self, name: str, df: DataFrame):
-        schema = TABLE_SCHEMAS[name]
-        out = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-        return out.write, PARTITIONS.get(name)
-
-    def _write(self, name: str, df: DataFrame, generation: str, mode: str = "append") -> None:
-        w, parts = self._writer(name, df)
-        w = w.mode(mode)
-        if parts:
-            w = w.partitionBy(*parts)
-        w.parquet(self.path(name, generation))
+                return own.drop("appended_on")
+        return old.unionByName(own.drop("appended_on"))
 
     def append(self, name: str, df: DataFrame) -> None:
-        """Add rows to the current generation.
+        (df.select(*[F.col(f.name).cast(f.dataType) for f in TABLE_SCHEMAS[name].fields],
+                   F.lit(today()).alias("appended_on"))
+         .write.mode("append").parquet(self.path(name)))
 
-        If a rewrite ended meanwhile, rows that it missed are added to the new
-        generation as well.
-        """
-        gen = self.generation(name)
-        self._write(name, df, gen)
-        while (now := self.generation(name)) != gen:
-            gen = now
-            there = read_or_empty(self.spark, self.path(name, gen), TABLE_SCHEMAS[name])
-            self._write(name, df.select(*there.columns).subtract(there), gen)
-
-    def rewrite(self, name: str, change, at: dt.datetime | None = None) -> str:
-        """Write ``change(table)`` as a new generation, then make it current in one step.
-
-        Files that were appended to the old generation after it was read are
-        carried over, so a batch written during the rewrite is kept.  A batch
-        written at the very switch may be carried twice, as repeated rows.
+    def compact(self, name: str, before: dt.date | None = None) -> None:
+        """Replace all rows appended ``before`` a day, and those of the base, by the distinct ones among them.
+
+        Readers switch to the new files with one appended row.  Newer appends are left alone, so runs may go on
+        meanwhile; the default leaves out today and yesterday, as a run may have begun before midnight.
         """
-        old, table, gen = self.generation(name), self.read(name), "g" + _stamp()
-        seen = set(table.inputFiles())  # a read table keeps the list of its files
-        self._write(name, change(table), gen, "errorifexists")
-        marker = self.spark.createDataFrame(
-            [(name, gen, (at or dt.datetime.now(dt.timezone.utc)).replace(tzinfo=None))],
-            GENERATIONS)
-        marker.coalesce(1).write.mode("append").parquet(os.path.join(self.root, "_generations"))
-        folder, schema = self.path(name, old), TABLE_SCHEMAS[name]
-        late = [f for f in read_or_empty(self.spark, folder, schema).inputFiles() if f not in seen]
-        if late:
-            self._write(name, self.spark.read.schema(schema).option("basePath", folder).parquet(*late), gen)
-        return gen
+        done = self.latest_compaction(name)
+        before = max(filter(None, [before or today() - dt.timedelta(days=1), done and done.before]))
+        folder = _stamp()
+        self.read(name, before).distinct().write.parquet(os.path.join(self.root, "compacted", name, folder))
+        self.spark.createDataFrame([(name, folder, before)], COMPACTIONS).coalesce(1).write.mode("append").parquet(
+            os.path.join(self.root, "compactions"))
 
     # ---- model versions ----------------------------------------------
     def new_version(self) -> str:
@@ -193,8 +174,7 @@ class ForecastStore:
 
     def current_fqn(self, model_name: str) -> str | None:
         """Newest logged version of a model in this store (name ignoring case)."""
-        t = read_or_empty(self.spark, self.path("forecast_training"),
-                          TABLE_SCHEMAS["forecast_training"])
+        t = self.own("forecast_training")
         rows = bounded_collect(
             t.where(F.lower("model_name") == model_name.lower())
              .agg(F.max(F.struct("training_timestamp", "forecast_model_fqn")).alias("v")), 1)

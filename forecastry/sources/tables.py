@@ -51,11 +51,14 @@ class Tables:
             self._cache[name] = self._find(name)
         return self._cache[name]
 
-    def _find(self, name: str) -> DataFrame:
-        """The table in the folder, else the catalog table or view of that name."""
+    def in_catalog(self, name: str) -> bool:
+        """Whether ``name`` is a catalog table or view and no table of the folder."""
         try:
-            return read_table(self.spark, self.root, name)
+            read_table(self.spark, self.root, name)
+            return False
         except AnalysisException:
-            if name in schemas.TABLES or not self.spark.catalog.tableExists(name):
-                raise
-            return self.spark.table(name)
+            return name not in schemas.TABLES and self.spark.catalog.tableExists(name)
+
+    def _find(self, name: str) -> DataFrame:
+        """The table in the folder, else the catalog table or view of that name."""
+        return self.spark.table(name) if self.in_catalog(name) else read_table(self.spark, self.root, name)

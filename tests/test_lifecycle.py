@@ -1,5 +1,6 @@
 """Training, forecast runs, retries, failures and restarts against one store."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -10,7 +11,7 @@ from forecastry.context import fixed_context
 from forecastry.operators import forecaster
 from forecastry.plans import forecasting, training
 from forecastry.plans.common import enabled_specs
-from forecastry.sources.store import ForecastStore
+from forecastry.sources.store import ForecastStore, today
 from forecastry.sources.tables import Tables
 
 MODEL = "plan_member_count_fc"
@@ -198,17 +199,19 @@ def test_logged_cutoff_from_another_table(spark, tables_root, work_dir):
     assert str(row.data_as_of_month) == str(latest)[:10]
 
 
-def test_batch_appended_during_compaction_is_kept(setup):
+def test_compaction_leaves_newer_batches_alone(setup):
     t, store, spec, _ = setup
     forecasting.run_forecast(store, t, spec, fixed_context("before"))
-
-    def slow(table):
-        forecasting.run_forecast(store, t, spec, fixed_context("meanwhile"))
-        return table.distinct()
-
-    before = out_rows(store, "before")
-    store.rewrite("forecast_output", slow)
-    assert out_rows(store, "before") == out_rows(store, "meanwhile") == before > 0
+    store.append("forecast_output", forecasting.stored_batch(store, "before", MODEL))  # a retried batch
+    n = out_rows(store, "before")
+    store.compact("forecast_output")  # leaves today's rows to a later one
+    assert out_rows(store, "before") == n > 0
+    store.compact("forecast_output", today() + dt.timedelta(days=1))
+    assert out_rows(store, "before") == n // 2
+    everything = store.read("forecast_output")
+    assert everything.count() == everything.distinct().count()
+    store.compact("forecast_output")  # an earlier day changes nothing
+    assert store.read("forecast_output").count() == everything.count()
 
 
 def test_model_of_a_new_input_table_and_a_dotted_name(spark, work_dir):
