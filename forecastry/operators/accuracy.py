@@ -61,6 +61,29 @@ def error_quantiles(matched: DataFrame) -> DataFrame:
         "model_name", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))
 
 
+def outside_interval(output: DataFrame, runs: DataFrame, bound: DataFrame, model_names: DataFrame) -> DataFrame:
+    """Actuals outside the interval of the last forecast made before them.
+
+    Of the runs that forecast an actual, had no failure and knew only earlier periods, the one with the latest
+    cutoff decides, then the latest one run, then the greatest id.  Forecasts without an interval don't count,
+    and an actual on a bound is inside.
+    """
+    names = sized_broadcast(model_names.select(F.col("model_name").alias("_reg"), F.lower("model_name").alias("_k")))
+    fc = output.where(F.col("yhat_lower").isNotNull() & F.col("yhat_upper").isNotNull()).distinct()
+    fc = fc.join(names, F.lower("model_name") == F.col("_k")).drop("model_name", "_k").withColumnsRenamed(
+        {"_reg": "model_name", "forecast_date": "period"}).withColumn("series", F.lower("series"))
+    known = runs.where(F.col("data_as_of_month").isNotNull() & (F.lower("status") != "failed")).select(
+        "forecast_run_id", "data_as_of_month", "run_timestamp").distinct()
+    actual = actual_means(forecaster.usable_rows(bound))
+    x = (fc.join(actual, ["model_name", "series", "period"]).join(known, "forecast_run_id")
+         .where(F.col("data_as_of_month") < F.col("period"))
+         .withColumn("_made", F.struct("data_as_of_month", "run_timestamp", "forecast_run_id")))
+    last = F.max("_made").over(Window.partitionBy("model_name", "series", "period"))
+    return x.withColumn("_last", last).where(
+        (F.col("_made") == F.col("_last")) & ((F.col("actual") < F.col("yhat_lower")) | (F.col("actual") > F.col("yhat_upper")))
+    ).select("model_name", "series", "period", "actual", "yhat", "yhat_lower", "yhat_upper", "forecast_run_id")
+
+
 def backtest(scoped: DataFrame, origins: int = 6, horizon: int = 3,
              min_points: int = 12) -> DataFrame:
     """Refit every series at its ``origins`` latest periods before its last one.

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .. import schemas
+from .inputs import UTILIZATION_SUMS
+from .reports import LATEST_COLUMNS
 
 
 def not_null(df: DataFrame, column: str) -> DataFrame:
@@ -103,6 +105,26 @@ def declared_rules() -> dict[str, list[Rule]]:
     }
 
 
-def run_suite(tables: dict[str, DataFrame]) -> DataFrame:
-    rules = declared_rules()
+def report_rules() -> dict[str, list[Rule]]:
+    """The rules that the training inputs and reports must satisfy."""
+    latest = [c for c in LATEST_COLUMNS if c not in ("yhat_lower", "yhat_upper")]
+    required = {
+        "actual_plus_forecast": ["model_name", "period", "series", "value", "is_forecast"],
+        "forecast_latest": latest,
+        "run_summary": ["forecast_run_id", "model_name", "run_timestamp", "data_as_of_month", "forecasting_periods", "status"],
+        "run_health": ["run_date", "model_name", "total_runs", "successful_runs", "failed_runs"],
+        "input_distinct_members": ["vb_report_month", "health_plan", "member_count"],
+        "input_gaps_by_center": ["fqhc", "gap_month", "member_count"],
+        "input_utilization": ["visit_month", "fqhc", *UTILIZATION_SUMS],
+    }
+    rules = {report: [Rule("not_null", c) for c in columns] for report, columns in required.items()}
+    rules["actual_plus_forecast"].append(Rule("accepted_values", "is_forecast", (True, False)))
+    rules["forecast_latest"].append(Rule("unique", "forecast_id"))
+    rules["run_summary"] += [Rule("unique", "forecast_run_id"), Rule("accepted_values", "status", ("completed", "failed"))]
+    return rules
+
+
+def run_suite(tables: dict[str, DataFrame], rules: dict[str, list[Rule]] | None = None) -> DataFrame:
+    """Failure count of every rule, by default of the declared ones."""
+    rules = rules or declared_rules()
     return reduce(DataFrame.unionByName, [check(tables[n], n, rules[n]) for n in rules])

@@ -27,11 +27,12 @@ def _check_columns(spec: ModelSpec, df: DataFrame) -> None:
                              f"{spec.input_ref} (has {sorted(have)})")
 
 
-def bind_series(specs: list[ModelSpec], inputs: dict) -> DataFrame:
+def bind_series(specs: list[ModelSpec], inputs: dict, keep: tuple[str, ...] = ()) -> DataFrame:
     """Long table (model_name, series, period, value, time_grain) of all specs.
 
     ``inputs`` maps an input_ref to a DataFrame or a builder of one.  Series
-    are cast to text and values to double; NULLs and repeats are kept.
+    are cast to text and values to double; NULLs and repeats are kept.  ``keep``
+    names input columns that the result has besides.
     """
     by_input: dict[str, list[ModelSpec]] = {}
     for s in specs:
@@ -50,18 +51,18 @@ def bind_series(specs: list[ModelSpec], inputs: dict) -> DataFrame:
                      F.col(s.target_colname).cast("double").alias("value"),
                      F.lit(s.grain).alias("time_grain"))
             for s in group])
-        parts.append(df.select(F.explode(rows).alias("r")).select("r.*"))
+        parts.append(df.select(*keep, F.explode(rows).alias("r")).select(*keep, "r.*"))
     if not parts:
         raise LookupError("no models to bind")
     return reduce(DataFrame.unionByName, parts)
 
 
-def scope_training(bound: DataFrame, min_points: int = 12) -> DataFrame:
+def scope_training(bound: DataFrame, min_points: int = 12, keys: tuple[str, ...] = ("model_name", "series")) -> DataFrame:
     """Rows of series with at least ``min_points`` rows; NULL series dropped.
 
     Rows are counted as they are: NULL values and repeated periods count.
     """
-    w = Window.partitionBy("model_name", "series")
+    w = Window.partitionBy(*keys)
     return (bound.where(F.col("series").isNotNull())
             .withColumn("_rows", F.count(F.lit(1)).over(w))
             .where(F.col("_rows") >= min_points).drop("_rows"))

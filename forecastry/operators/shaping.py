@@ -16,6 +16,16 @@ def round_value(c, scale: int) -> F.Column:
     return F.when(F.isnan(c), c).otherwise(F.round(c, scale))
 
 
+def history_row(rows: DataFrame, value: str, lower: str, upper: str, scale: int = DEFAULT_SCALE) -> DataFrame:
+    """forecast_output rows: the key of run, model, series and date, and rounded values."""
+    return rows.select(
+        surrogate_key("forecast_run_id", "model_name", "series", "forecast_date").alias("forecast_id"),
+        "forecast_run_id", "model_name", "series", "forecast_date",
+        F.col("horizon_periods").cast("int").alias("horizon_periods"),
+        round_value(value, scale).alias("yhat"), round_value(lower, scale).alias("yhat_lower"),
+        round_value(upper, scale).alias("yhat_upper"))
+
+
 def shape_raw_forecast(raw: DataFrame, scale: int = DEFAULT_SCALE) -> DataFrame:
     """Raw service rows (request_id, model_name, series, ts, forecast, bounds)
     -> forecast_output rows.  Each request is one run.
@@ -27,13 +37,8 @@ def shape_raw_forecast(raw: DataFrame, scale: int = DEFAULT_SCALE) -> DataFrame:
                    "ts", "forecast", "lower_bound", "upper_bound")
     w = Window.partitionBy("forecast_run_id", "model_name", "series").orderBy(
         "ts", "forecast", "lower_bound", "upper_bound")
-    x = x.withColumn("horizon_periods", F.row_number().over(w).cast("int"))
-    return x.select(
-        surrogate_key("forecast_run_id", "model_name", "series", "forecast_date").alias("forecast_id"),
-        "forecast_run_id", "model_name", "series", "forecast_date", "horizon_periods",
-        round_value("forecast", scale).alias("yhat"),
-        round_value("lower_bound", scale).alias("yhat_lower"),
-        round_value("upper_bound", scale).alias("yhat_upper"))
+    return history_row(x.withColumn("horizon_periods", F.row_number().over(w)),
+                       "forecast", "lower_bound", "upper_bound", scale)
 
 
 def shape_predictions(pred: DataFrame, run_id: str, scale: int = DEFAULT_SCALE) -> DataFrame:
@@ -42,11 +47,4 @@ def shape_predictions(pred: DataFrame, run_id: str, scale: int = DEFAULT_SCALE)
     Horizons are already numbered from each series' last period, so no
     window is needed: the key is a projection.
     """
-    x = pred.withColumn("forecast_run_id", F.lit(run_id))
-    return x.select(
-        surrogate_key("forecast_run_id", "model_name", "series", "forecast_date").alias("forecast_id"),
-        "forecast_run_id", "model_name", "series", "forecast_date",
-        F.col("horizon_periods").cast("int").alias("horizon_periods"),
-        round_value("yhat", scale).alias("yhat"),
-        round_value("yhat_lower", scale).alias("yhat_lower"),
-        round_value("yhat_upper", scale).alias("yhat_upper"))
+    return history_row(pred.withColumn("forecast_run_id", F.lit(run_id)), "yhat", "yhat_lower", "yhat_upper", scale)

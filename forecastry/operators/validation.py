@@ -117,8 +117,8 @@ def raw_forecast_reasons(raw: DataFrame) -> DataFrame:
     return x.withColumn("reason", reason).drop("_label", "_dups")
 
 
-def split(df_with_reason: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(clean rows without the reason column, quarantined rows with it)."""
-    clean = df_with_reason.where(F.col("reason").isNull()).drop("reason")
-    bad = df_with_reason.where(F.col("reason").isNotNull())
-    return clean, bad
+def written_apart(df_with_reason: DataFrame, target: str) -> DataFrame:
+    """Write the rows under ``clean=true`` and ``clean=false`` in ``target`` and read them back."""
+    spark, rows = df_with_reason.sparkSession, df_with_reason.withColumn("clean", F.col("reason").isNull())
+    rows.write.mode("errorifexists").partitionBy("clean").parquet(target)
+    return spark.read.schema(rows.schema).parquet(target)

@@ -4,14 +4,13 @@ accuracy and fact validation."""
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas
 from ..operators import accuracy as acc
-from ..operators import approx, diagnostics as diag, inputs, quality, reports, validation
+from ..operators import approx, diagnostics as diag, inputs, late_data, quality, reports, validation
 from ..operators.series import scope_training
 from ..operators.shaping import DEFAULT_SCALE, shape_raw_forecast
 from ..session import fresh_work_dir, reuse
@@ -93,6 +92,20 @@ def dq_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.run_suite({n: t[n] for n in ("forecast_output", "forecast_run", "forecast_training")})
 
 
+def dq_report_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failure count of every rule on the training inputs and reports, each read once for all its row rules."""
+    reports_by_name = {
+        "actual_plus_forecast": actual_plus_forecast(spark, tables_dir),
+        "forecast_latest": forecast_latest(spark, tables_dir),
+        "run_summary": run_summary(spark, tables_dir),
+        "run_health": run_health(spark, tables_dir),
+        "input_distinct_members": inputs.distinct_members(_t(spark, tables_dir)["fact_care_gap_ff"]),
+        "input_gaps_by_center": inputs.find_input(_t(spark, tables_dir), "gaps_by_centre"),
+        "input_utilization": inputs.find_input(_t(spark, tables_dir), "utilization_by_centre"),
+    }
+    return quality.run_suite(reports_by_name, quality.report_rules()).withColumnRenamed("table_name", "view_name")
+
+
 # ---- diagnostics -------------------------------------------------------------
 
 def failed_run_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -178,6 +191,21 @@ def approx_forecast_error_quantiles(spark: SparkSession, tables_dir: str) -> Dat
     return acc.error_quantiles(_matched(_t(spark, tables_dir)))
 
 
+def actuals_outside_interval(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unusual months: actuals that the last forecast before them had not expected."""
+    t = _t(spark, tables_dir)
+    specs = enabled_specs(t)
+    return acc.outside_interval(t["forecast_output"], t["forecast_run"], bound_series(t, specs), enabled_models_frame(spark, specs))
+
+
+def late_data_forecast_impact(spark: SparkSession, tables_dir: str, first: dt.date = dt.date(2024, 4, 1),
+                              months: int = 12) -> DataFrame:
+    """Forecasts possible at past month starts, beside those from all facts known today."""
+    t = _t(spark, tables_dir)
+    starts = [dt.date(first.year + (first.month + i - 1) // 12, (first.month + i - 1) % 12 + 1, 1) for i in range(months)]
+    return late_data.forecasts_then_and_now(late_data.past_states(t["fact_care_gaps"], t["dim_fqhc"], starts))
+
+
 def rolling_origin_backtest(spark: SparkSession, tables_dir: str, origins: int = 6,
                             horizon: int = 3) -> DataFrame:
     t = _t(spark, tables_dir)
@@ -195,11 +223,8 @@ def approx_run_duration_quantiles(spark: SparkSession, tables_dir: str) -> DataF
 # ---- validation ------------------------------------------------------------------
 
 def quarantine(checked: DataFrame, target: str, columns: list[str]) -> DataFrame:
-    """Write clean rows and quarantined rows to two tables; return the quarantine."""
-    clean, bad = validation.split(checked)
-    clean.write.mode("errorifexists").parquet(os.path.join(target, "clean"))
-    bad.write.mode("errorifexists").parquet(os.path.join(target, "quarantine"))
-    return checked.sparkSession.read.parquet(os.path.join(target, "quarantine")).select(*columns)
+    """Write all rows once, parted into clean and quarantined ones; return the quarantine."""
+    return validation.written_apart(checked, target).where(~F.col("clean")).select(*columns)
 
 
 def validate_care_gap_facts(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:

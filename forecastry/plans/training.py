@@ -20,7 +20,7 @@ from ..operators import forecaster
 from ..operators.registry import ModelSpec
 from ..operators.series import scope_training
 from ..session import fresh_work_dir, reuse
-from ..sources.store import MODEL_SCHEMA, ForecastStore
+from ..sources.store import ForecastStore
 from ..sources.tables import Tables
 from .common import bound_series, enabled_specs
 
@@ -53,10 +53,8 @@ def train(store: ForecastStore, t: Tables, specs: list[ModelSpec], ctx: RunConte
     bound = reuse(bound_series(t, specs))
     coef = forecaster.fit_seasonal_trend(scope_training(bound, min_points))
     version = store.new_version()
-    store.write_models(version, coef)
-    written = bounded_collect(
-        store.spark.read.schema(MODEL_SCHEMA).parquet(f"{store.root}/models/{version}")
-        .select("model_name").distinct(), len(specs) + 1)
+    store.write_models(coef.withColumn("version", F.lit(version)))
+    written = bounded_collect(store.read_version(version).select("model_name").distinct(), len(specs) + 1)
     trained = {r.model_name for r in written}
     for s in specs:
         if s.model_name not in trained:
@@ -104,7 +102,6 @@ def model_fit(spark: SparkSession, tables_dir: str, store_root: str | None = Non
     t = Tables(spark, tables_dir)
     store = ForecastStore(spark, store_root or fresh_work_dir(spark, "store"), base=tables_dir)
     logged = train(store, t, enabled_specs(t), ctx or RunContext())
-    versions = bounded_collect(logged.select("forecast_model_fqn").distinct(), 10_000)
-    version = versions[0].forecast_model_fqn.rsplit("@", 1)[1]
-    coef = spark.read.schema(MODEL_SCHEMA).parquet(f"{store.root}/models/{version}")
-    return forecaster.fitted_summary(coef)
+    first = logged.first()  # all models of a training share its version
+    version = first.forecast_model_fqn.rsplit("@", 1)[1] if first else ""
+    return forecaster.fitted_summary(store.read_version(version))

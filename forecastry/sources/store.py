@@ -5,7 +5,7 @@ Layout under one root folder::
     forecast_output/, forecast_run/, forecast_training/   rows as runs and trainings append them
     compacted/<table>/<time>/                             one file set per compaction
     compactions/                                          one row per compaction: its folder, and until when it holds all rows
-    models/<version>/model_name=<m>/                      fitted coefficients per training batch
+    models/version=<v>/                                   fitted coefficients per training batch
 
 A store may sit on top of a read-only ``base`` folder holding earlier
 history: reads return the base rows plus this store's own appends, so the
@@ -159,15 +159,18 @@ class ForecastStore:
     def fqn(self, model_name: str, version: str) -> str:
         return f"{self.database}.{self.namespace}.{model_name}@{version}"
 
-    def write_models(self, version: str, coefficients: DataFrame) -> None:
-        """Coefficients of a whole training batch, one partition per model."""
-        (coefficients.select(*[F.col(f.name).cast(f.dataType) for f in MODEL_SCHEMA.fields])
-         .write.mode("errorifexists").partitionBy("model_name")
-         .parquet(os.path.join(self.root, "models", version)))
+    def write_models(self, coefficients: DataFrame) -> None:
+        """Coefficients of one or more new versions, named in the column ``version``."""
+        (coefficients.select("version", *[F.col(f.name).cast(f.dataType) for f in MODEL_SCHEMA.fields])
+         .write.mode("append").partitionBy("version").parquet(self.path("models")))
+
+    def read_version(self, version: str) -> DataFrame:
+        """Coefficients of all models of a version."""
+        return read_or_empty(self.spark, os.path.join(self.path("models"), f"version={version}"), MODEL_SCHEMA)
 
     def read_model(self, fqn: str) -> DataFrame:
         version = fqn.rsplit("@", 1)[1]
-        df = read_or_empty(self.spark, os.path.join(self.root, "models", version), MODEL_SCHEMA)
+        df = self.read_version(version)
         # Names may hold dots, so the whole qualified name is compared, not taken apart.
         whole = F.concat(F.lit(f"{self.database}.{self.namespace}."), "model_name", F.lit(f"@{version}"))
         return df.where(whole == fqn)
@@ -180,3 +183,11 @@ class ForecastStore:
              .agg(F.max(F.struct("training_timestamp", "forecast_model_fqn")).alias("v")), 1)
         v = rows[0].v if rows else None
         return None if v is None else v.forecast_model_fqn
+
+    def current_models(self) -> DataFrame:
+        """Coefficients of the newest logged version of every model in this store."""
+        newest = self.own("forecast_training").groupBy(F.lower("model_name").alias("_key")).agg(
+            F.max(F.struct("training_timestamp", "forecast_model_fqn")).alias("v")).select(
+            "_key", F.substring_index("v.forecast_model_fqn", "@", -1).alias("version"))
+        every = read_or_empty(self.spark, self.path("models"), T.StructType([*MODEL_SCHEMA, T.StructField("version", T.StringType())]))
+        return every.withColumn("_key", F.lower("model_name")).join(newest, ["version", "_key"]).drop("version", "_key")

@@ -6,7 +6,7 @@ import tempfile
 import pytest
 
 from forecastry.context import fixed_context
-from forecastry.plans import forecasting, history_jobs, member_report, series_jobs, sql, training
+from forecastry.plans import forecasting, history_jobs, member_report, series_jobs, service_results, sql, training
 from tests.compare import assert_same, duckdb_result
 
 MODEL = "plan_member_count_fc"
@@ -91,6 +91,9 @@ CASES = [
     (series_jobs.series_coefficients_report, "trained_series_coefficients"),
     (series_jobs.member_level_forecast, "member_open_gap_forecasts"),
     (history_jobs.rolling_origin_backtest, "backtest_errors"),
+    (history_jobs.dq_report_views, "report_rule_failures"),
+    (history_jobs.actuals_outside_interval, "actuals_outside_intervals"),
+    (service_results.load_service_forecasts, "loaded_service_rows"),
     (forecast_batch, "plan_model_forecast_batch"),
     (three_period_batch, "plan_model_three_period_batch"),
     (run_row, "plan_model_run_row"),

@@ -61,7 +61,7 @@ def test_registry_csv_seed_reads_with_declared_schema(spark, work_dir):
     assert (r.model_name, r.forecast_periods, r.enabled) == ("m1", 12, True)
 
 
-def test_care_gap_reasons_take_the_first_failing_check(spark):
+def test_care_gap_reasons_take_the_first_failing_check(spark, work_dir):
     dim = spark.createDataFrame([(1, "A", "FC01")], schemas.DIM_FQHC)
     ts = dt.datetime(2024, 2, 1)
     # Made-up fact rows for the test, each broken in one more way than the next.
@@ -78,7 +78,8 @@ def test_care_gap_reasons_take_the_first_failing_check(spark):
     ]
     facts = spark.createDataFrame(rows, schemas.FACT_CARE_GAPS)
     checked = validation.care_gap_reasons(facts, dim)
-    clean, bad = validation.split(checked)
+    written = validation.written_apart(checked.coalesce(1), work_dir + "/facts")
+    clean, bad = written.where("clean"), written.where("not clean")
     assert [r.reason for r in bad.orderBy(F.monotonically_increasing_id()).collect()] == [
         "null_member", "unknown_member", "null_date", "null_centre", "unknown_centre", "null_total",
         "negative_count"]
