@@ -29,8 +29,8 @@ def actual_means(bound: DataFrame, lower_series: bool = True) -> DataFrame:
 def matched_forecasts(output: DataFrame, bound: DataFrame, model_names: DataFrame) -> DataFrame:
     """Distinct stored forecasts with their later actual, per registry model."""
     names = sized_broadcast(model_names.select("model_name", F.lower("model_name").alias("_k")))
-    fc = output.distinct().where(~F.isnan("yhat")).join(
-        names.withColumnRenamed("model_name", "_reg"), F.lower(output["model_name"]) == F.col("_k"))
+    fc = output.where(~F.isnan("yhat")).join(
+        names.withColumnRenamed("model_name", "_reg"), F.lower(output["model_name"]) == F.col("_k")).distinct()
     fc = fc.select(F.col("_reg").alias("model_name"), F.lower("series").alias("series"),
                    F.col("forecast_date").alias("period"), "horizon_periods", "yhat",
                    "yhat_lower", "yhat_upper")

@@ -237,27 +237,19 @@ def retrain_candidates(specs, training: DataFrame, gaps_rows: DataFrame,
     """Models whose input got facts loaded after their last training.
 
     ``gaps_rows``/``util_rows`` are the qualifying fact rows (with loaded_at)
-    of the two inputs.  The per-model comparison is a join on the model's
-    input, so facts are scanned once per input, not once per model.
+    of the two inputs.  Each is read once, counting for all of its models.
     """
     spark = training.sparkSession
-    chosen = [(s.model_name, s.input_ref) for s in specs
-              if s.input_ref in ("gaps_by_centre", "utilization_by_centre")]
-    if not chosen:
-        return spark.createDataFrame([], "model_name string, last_trained_at timestamp_ntz, new_rows bigint")
-    models = spark.createDataFrame(chosen, "model_name string, input_ref string")
-    last = training.groupBy(F.lower("model_name").alias("_k")).agg(
-        F.max("training_timestamp").alias("last_trained_at"))
-    m = models.join(last, F.lower(models["model_name"]) == last["_k"], "left").drop("_k")
-    m = sized_broadcast(m)
-    facts = (gaps_rows.select("loaded_at", F.lit("gaps_by_centre").alias("input_ref"))
-             .unionByName(util_rows.select("loaded_at", F.lit("utilization_by_centre").alias("input_ref"))))
-    j = facts.join(m, "input_ref").where(F.col("last_trained_at").isNull()
-                                         | (F.col("loaded_at") > F.col("last_trained_at")))
-    counts = j.groupBy("model_name").agg(F.count(F.lit(1)).alias("new_rows"))
-    out = m.join(counts, "model_name", "left").select(
-        "model_name", "last_trained_at", F.coalesce("new_rows", F.lit(0)).alias("new_rows"))
-    return out.where((F.col("new_rows") > 0) | F.col("last_trained_at").isNull())
+    last = {r.k: r.t for r in training.groupBy(F.lower("model_name").alias("k")).agg(
+        F.max("training_timestamp").alias("t")).toLocalIterator()}
+    out = []
+    for ref, rows in (("gaps_by_centre", gaps_rows), ("utilization_by_centre", util_rows)):
+        models = [(s.model_name, last.get(s.model_name.lower())) for s in specs if s.input_ref == ref]
+        if models:
+            counts = rows.agg(*[F.count(F.lit(1)) if at is None else F.count_if(F.col("loaded_at") > ntz_literal(at))
+                                for _, at in models]).first()
+            out += [(name, at, n) for (name, at), n in zip(models, counts, strict=True) if n > 0 or at is None]
+    return spark.createDataFrame(out, "model_name string, last_trained_at timestamp_ntz, new_rows bigint")
 
 
 def top_centres(rollup: DataFrame, k: int = 5) -> DataFrame:

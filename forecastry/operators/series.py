@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ..functions.grains import period_start
 from .registry import ModelSpec
 
-BOUND_COLUMNS = ["model_name", "series", "period", "value", "time_grain"]
+BOUND_COLUMNS = ["model_name", "series", "period", "value", "time_grain", "input_date"]
 
 
 def _check_columns(spec: ModelSpec, df: DataFrame) -> None:
@@ -28,7 +28,7 @@ def _check_columns(spec: ModelSpec, df: DataFrame) -> None:
 
 
 def bind_series(specs: list[ModelSpec], inputs: dict, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Long table (model_name, series, period, value, time_grain) of all specs.
+    """Long table (model_name, series, period, value, time_grain, input_date) of all specs.
 
     ``inputs`` maps an input_ref to a DataFrame or a builder of one.  Series
     are cast to text and values to double; NULLs and repeats are kept.  ``keep``
@@ -49,7 +49,8 @@ def bind_series(specs: list[ModelSpec], inputs: dict, keep: tuple[str, ...] = ()
                      F.col(s.series_colname).cast("string").alias("series"),
                      period_start(s.timestamp_colname, s.grain).alias("period"),
                      F.col(s.target_colname).cast("double").alias("value"),
-                     F.lit(s.grain).alias("time_grain"))
+                     F.lit(s.grain).alias("time_grain"),
+                     F.to_date(s.timestamp_colname).alias("input_date"))
             for s in group])
         parts.append(df.select(*keep, F.explode(rows).alias("r")).select(*keep, "r.*"))
     if not parts:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators import inputs as inp
 from ..operators import registry as reg
 from ..operators import series as ser
+from ..sources.store import ForecastStore
 from ..sources.tables import Tables
 
 
@@ -14,6 +15,11 @@ def tables(spark: SparkSession, tables_dir: str) -> Tables:
     return Tables(spark, tables_dir)
 
 
+def stored_tables(store: ForecastStore) -> Tables:
+    """The tables below a store, with the models that the store has added to the registry."""
+    return Tables(store.spark, store.base, {"forecast_registry": store.read("forecast_registry")})
+
+
 def registry(t: Tables) -> DataFrame:
     return reg.parse_registry(t["forecast_registry"])
 

@@ -23,32 +23,20 @@ from ..context import RunContext
 from ..functions.grains import add_periods_by
 from ..functions.keys import ntz_literal
 from ..functions.sizing import bounded_collect, sized_broadcast
-from ..operators import forecaster, inputs
+from ..operators import forecaster
 from ..operators.registry import ModelSpec
 from ..operators.reports import LATEST_COLUMNS, OUTPUT_COLUMNS, latest_forecast
 from ..operators.shaping import DEFAULT_SCALE, shape_predictions
 from ..session import fresh_work_dir
 from ..sources.store import ForecastStore, read_or_empty
 from ..sources.tables import Tables
-from .common import enabled_specs, registry
+from .common import enabled_specs, registry, stored_tables
 from .training import model_coefficients
 
 log = logging.getLogger(__name__)
 ERROR_CHARS = 500
 
 
-def input_cutoff(t: Tables, spec: ModelSpec, source: tuple[str, str] | None = None):
-    """Greatest non-NULL value of the cutoff column over the whole source.
-
-    Default source: the model's input set and its time column.
-    """
-    if source is None:
-        df, col = inputs.find_input(t, spec.input_ref), spec.timestamp_colname
-    else:
-        df, col = t[source[0]], source[1]
-    return df.agg(F.max(F.to_date(F.col(col)))).first()[0]
-
-
 def run_row(spec: ModelSpec, run_id: str, logged_at, cutoff, periods, status, rows, start, end,
             error, user) -> tuple:
     return (run_id, spec.model_name, logged_at, cutoff, int(periods), spec.time_grain,
@@ -94,8 +82,9 @@ def run_forecast(store: ForecastStore, t: Tables, spec: ModelSpec, ctx: RunConte
     Re-running a completed run id changes nothing; a failed run id is not
     reused.  ``rows_inserted`` counts this run's batch, or with
     ``cumulative=True`` every stored history row.  The logged cutoff is the
-    input's greatest date (``as_of="input"``, optionally from
-    ``cutoff_source``) or the model's last trained period (``as_of="training"``).
+    greatest date of the input that the model was trained on (``as_of="input"``),
+    its last trained period (``as_of="training"``), or the greatest date in
+    ``cutoff_source``, a table and one of its columns.
     """
     if as_of not in ("input", "training"):
         raise ValueError("as_of must be 'input' or 'training'")
@@ -116,10 +105,10 @@ def run_forecast(store: ForecastStore, t: Tables, spec: ModelSpec, ctx: RunConte
         store.append("forecast_output", batch.join(done, "forecast_id", "left_anti"))
         if cumulative:
             rows = store.read("forecast_output").count()
-        if as_of == "training":
-            cutoff = coef.agg(F.max("last_period")).first()[0]
+        if cutoff_source is not None:
+            cutoff = t[cutoff_source[0]].agg(F.max(F.to_date(cutoff_source[1]))).first()[0]
         else:
-            cutoff = input_cutoff(t, spec, cutoff_source)
+            cutoff = coef.agg(F.max("last_period" if as_of == "training" else "input_end")).first()[0]
     except Exception as e:
         record_failure(store, spec, ctx, periods, started, e)
         raise
@@ -193,10 +182,9 @@ def forecast_model(spark: SparkSession, tables_dir: str, model_name: str | None
     """
     if model_name is None:
         return spark.createDataFrame([], schemas.FORECAST_OUTPUT).select(*OUTPUT_COLUMNS)
-    t = Tables(spark, tables_dir)
-    spec = enabled_specs(t, model_name)[0]
-    return run_forecast(_store(spark, tables_dir, store_root), t, spec, ctx or RunContext(),
-                        periods, cutoff_source)
+    store = _store(spark, tables_dir, store_root)
+    t = stored_tables(store)
+    return run_forecast(store, t, enabled_specs(t, model_name)[0], ctx or RunContext(), periods, cutoff_source)
 
 
 def forecast_all_models(spark: SparkSession, tables_dir: str, store_root: str | None = None,
@@ -206,7 +194,8 @@ def forecast_all_models(spark: SparkSession, tables_dir: str, store_root: str |
     A model that fails is logged as failed, leaves no rows here and does not
     stop the others.
     """
-    t, store, ctx = Tables(spark, tables_dir), _store(spark, tables_dir, store_root), ctx or RunContext()
+    store, ctx = _store(spark, tables_dir, store_root), ctx or RunContext()
+    t = stored_tables(store)
     done = []
     for spec in enabled_specs(t):
         own = ctx.for_model(spec.model_name)
@@ -236,16 +225,17 @@ def record_failed_forecast_run(spark: SparkSession, tables_dir: str, model_name:
                                ctx: RunContext | None = None) -> DataFrame:
     """Log a failed forecast run of the named model with its error text."""
     ctx = ctx or RunContext()
-    spec = enabled_specs(Tables(spark, tables_dir), model_name)[0]
-    return record_failure(_store(spark, tables_dir, store_root), spec, ctx,
+    store = _store(spark, tables_dir, store_root)
+    spec = enabled_specs(stored_tables(store), model_name)[0]
+    return record_failure(store, spec, ctx,
                           periods or spec.forecast_periods, ctx.started_at, error)
 
 
 def resume_forecast_run(spark: SparkSession, tables_dir: str, store_root: str | None = None,
                         ctx: RunContext | None = None) -> DataFrame:
     """Finish every stored batch that has no run row, as if each ran once."""
-    t = Tables(spark, tables_dir)
     store = _store(spark, tables_dir, store_root)
+    t = stored_tables(store)
     batches = orphan_batches(store.read("forecast_output"), store.read("forecast_run"))
     return resume_runs(store, t, batches, ctx or RunContext())
 

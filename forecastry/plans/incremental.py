@@ -27,8 +27,9 @@ from ..operators.series import bind_series, scope_training
 from ..session import fresh_work_dir
 from ..sources.store import ForecastStore, read_or_empty
 from ..sources.tables import Tables
-from .common import enabled_specs
+from .common import enabled_specs, stored_tables
 from .series_jobs import FORECAST_COLUMNS
+from .training import with_input_end
 
 MONTH = {"gaps_by_centre": "gap_month", "utilization_by_centre": "visit_month"}
 SUMS = {"gaps_by_centre": ["member_count", *inputs.GAP_SUMS], "utilization_by_centre": inputs.UTILIZATION_SUMS}
@@ -112,7 +113,8 @@ def update_models(store: ForecastStore, t: Tables, ctx: RunContext, until: dt.da
     bound = spark.read.parquet(path)
     keys = ("version", "model_name", "series")
     # A version holds a few rows per centre, so one file each will do.
-    store.write_models(forecaster.fit_seasonal_trend(scope_training(bound, min_points, keys), keys).repartition("version"))
+    fitted = forecaster.fit_seasonal_trend(scope_training(bound, min_points, keys), keys)
+    store.write_models(with_input_end(fitted, bound, keys[:2]).repartition("version"))
 
     columns = ["model_name", "input_ref", "series_colname", "timestamp_colname", "target_colname"]
     about = spark.createDataFrame([tuple(getattr(s, c) for c in columns) for s in specs], ", ".join(f"{c} string" for c in columns))
@@ -134,8 +136,8 @@ def update_models(store: ForecastStore, t: Tables, ctx: RunContext, until: dt.da
 def update_models_from_new_facts(spark: SparkSession, tables_dir: str, store_root: str | None = None,
                                  ctx: RunContext | None = None, until: dt.date | None = None) -> DataFrame:
     """Apply new loads to the stored models, then forecast from their current versions."""
-    t = Tables(spark, tables_dir)
     store = ForecastStore(spark, store_root or fresh_work_dir(spark, "store"), base=tables_dir)
+    t = stored_tables(store)
     update_models(store, t, ctx or RunContext(), until)
     periods = {s.model_name: s.forecast_periods for s in enabled_specs(t) if s.input_ref in MONTH}
     current = store.current_models().where(F.col("model_name").isin(list(periods)))

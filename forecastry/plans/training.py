@@ -22,7 +22,7 @@ from ..operators.series import scope_training
 from ..session import fresh_work_dir, reuse
 from ..sources.store import ForecastStore
 from ..sources.tables import Tables
-from .common import bound_series, enabled_specs
+from .common import bound_series, enabled_specs, stored_tables
 
 log = logging.getLogger(__name__)
 MIN_POINTS = 12
@@ -42,6 +42,12 @@ def training_rows(store: ForecastStore, specs: list[ModelSpec], stats: dict, fqn
     return out
 
 
+def with_input_end(coefficients: DataFrame, bound: DataFrame, keys: tuple[str, ...] = ("model_name",)) -> DataFrame:
+    """Coefficients with the greatest date of their model's whole input, which forecast runs log as their cutoff."""
+    ends = bound.groupBy(*keys).agg(F.max("input_date").alias("input_end"))
+    return coefficients.join(ends, list(keys))
+
+
 def train(store: ForecastStore, t: Tables, specs: list[ModelSpec], ctx: RunContext,
           min_points: int = MIN_POINTS) -> DataFrame:
     """Fit ``specs`` on their scoped series, write one version, log each model.
@@ -51,7 +57,7 @@ def train(store: ForecastStore, t: Tables, specs: list[ModelSpec], ctx: RunConte
     """
     spark = store.spark
     bound = reuse(bound_series(t, specs))
-    coef = forecaster.fit_seasonal_trend(scope_training(bound, min_points))
+    coef = with_input_end(forecaster.fit_seasonal_trend(scope_training(bound, min_points)), bound)
     version = store.new_version()
     store.write_models(coef.withColumn("version", F.lit(version)))
     written = bounded_collect(store.read_version(version).select("model_name").distinct(), len(specs) + 1)
@@ -82,25 +88,24 @@ def model_coefficients(store: ForecastStore, model_name: str) -> DataFrame:
 def train_all_models(spark: SparkSession, tables_dir: str, store_root: str | None = None,
                      ctx: RunContext | None = None) -> DataFrame:
     """Train every enabled model; returns the appended training-log rows."""
-    t = Tables(spark, tables_dir)
     store = ForecastStore(spark, store_root or fresh_work_dir(spark, "store"), base=tables_dir)
+    t = stored_tables(store)
     return train(store, t, enabled_specs(t), ctx or RunContext())
 
 
 def train_model(spark: SparkSession, tables_dir: str, model_name: str = "centre_open_gaps_fc",
                 store_root: str | None = None, ctx: RunContext | None = None) -> DataFrame:
     """Train one enabled model chosen by name (ignoring case)."""
-    t = Tables(spark, tables_dir)
-    specs = enabled_specs(t, model_name)
     store = ForecastStore(spark, store_root or fresh_work_dir(spark, "store"), base=tables_dir)
-    return train(store, t, specs, ctx or RunContext())
+    t = stored_tables(store)
+    return train(store, t, enabled_specs(t, model_name), ctx or RunContext())
 
 
 def model_fit(spark: SparkSession, tables_dir: str, store_root: str | None = None,
               ctx: RunContext | None = None) -> DataFrame:
     """Fit and store every enabled model; one summary row per trained series."""
-    t = Tables(spark, tables_dir)
     store = ForecastStore(spark, store_root or fresh_work_dir(spark, "store"), base=tables_dir)
+    t = stored_tables(store)
     logged = train(store, t, enabled_specs(t), ctx or RunContext())
     first = logged.first()  # all models of a training share its version
     version = first.forecast_model_fqn.rsplit("@", 1)[1] if first else ""

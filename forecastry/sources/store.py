@@ -3,6 +3,7 @@
 Layout under one root folder::
 
     forecast_output/, forecast_run/, forecast_training/   rows as runs and trainings append them
+    forecast_registry/                                    models added to the registry
     compacted/<table>/<time>/                             one file set per compaction
     compactions/                                          one row per compaction: its folder, and until when it holds all rows
     models/version=<v>/                                   fitted coefficients per training batch
@@ -39,6 +40,7 @@ MODEL_SCHEMA = T.StructType([
     T.StructField("first_period", T.DateType()),
     T.StructField("last_period", T.DateType()),
     T.StructField("last_t", T.LongType()),
+    T.StructField("input_end", T.DateType()),
     T.StructField("b", T.DoubleType()),
     T.StructField("sxx", T.DoubleType()),
     T.StructField("sigma", T.DoubleType()),
@@ -58,6 +60,7 @@ TABLE_SCHEMAS = {
     "forecast_output": schemas.FORECAST_OUTPUT,
     "forecast_run": schemas.FORECAST_RUN,
     "forecast_training": schemas.FORECAST_TRAINING,
+    "forecast_registry": schemas.REGISTRY_RAW,
 }
 #: Day on which a row was appended, kept in the store's own files only.
 APPENDED_ON = T.StructField("appended_on", T.DateType())
