@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..session import fresh_work_dir
 
@@ -25,13 +26,24 @@ def staged(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def small_or_not(df: DataFrame, max_rows: int = 3_000_000) -> DataFrame:
-    """``df`` (a staged table of a few numbers a row) marked for broadcast if it has few rows.
+def held_bytes(column: Column, kind: T.DataType) -> Column:
+    """About as many bytes as a value takes in a broadcast table."""
+    if isinstance(kind, T.ArrayType):
+        fields = len(kind.elementType.fields) if isinstance(kind.elementType, T.StructType) else 1
+        return 16 + 8 * fields * F.greatest(F.size(column), F.lit(0))
+    if isinstance(kind, T.StructType):
+        return F.lit(16 + 8 * len(kind.fields))
+    return F.lit(8)
 
-    It then joins without moving the other side's texts.  A larger table stays
-    as it is and is joined by a shuffle.
+
+def small_or_not(df: DataFrame, max_bytes: int = 16 << 20) -> DataFrame:
+    """``df`` (a staged table of numbers) marked for broadcast if it holds at most ``max_bytes``.
+
+    It then joins without moving the other side.  A larger table stays as it is
+    and is joined by a shuffle.
     """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+    width = sum((held_bytes(F.col(f.name), f.dataType) for f in df.schema), F.lit(8))
+    return F.broadcast(df) if (df.agg(F.sum(width)).first()[0] or 0) <= max_bytes else df
 
 
 def stars_only(edges: DataFrame) -> bool:

@@ -34,7 +34,7 @@ class WordHashes(dict):
     """Hash of each word, computed once per task and kept up to a bound."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 1_000_000:
+        if len(self) > 200_000:
             self.clear()
         self[word] = value = xxhash.xxh3_64_intdigest(word)
         return value

@@ -81,6 +81,7 @@ def runs_at_anchors(docs: DataFrame, words: int) -> DataFrame:
     def run(frames):
         hashes = WordHashes()
         for frame in frames:
+            parts = [(np.empty(0, np.int64),) * 5]
             for doc, text, wanted in zip(frame["doc_id"], frame["text"], frame["anchors"], strict=True):
                 own = word_hashes(text, hashes)
                 if len(own) < words:  # another row with this id
@@ -88,8 +89,9 @@ def runs_at_anchors(docs: DataFrame, words: int) -> DataFrame:
                 hit = np.isin(over_runs(own, short, chain).view(np.int64), wanted)
                 at = np.flatnonzero(over_runs(hit, words - short + 1, np.logical_or))
                 spans = np.array([m.span() for m in WORD.finditer(text)], np.int32)
-                yield pd.DataFrame({"doc_id": doc, "sketch": sketch(own), "run": over_runs(own, words, chain)[at].view(np.int64),
-                                    "start": spans[at, 0], "stop": spans[at + words - 1, 1]})
+                parts.append((np.full(len(at), doc), np.full(len(at), sketch(own)), over_runs(own, words, chain)[at].view(np.int64),
+                              spans[at, 0], spans[at + words - 1, 1]))
+            yield pd.DataFrame(dict(zip(("doc_id", "sketch", "run", "start", "stop"), map(np.concatenate, zip(*parts)), strict=True)))
 
     return docs.select("doc_id", "text", "anchors").mapInPandas(run, "doc_id long, sketch long, run long, start int, stop int")
 
@@ -114,7 +116,7 @@ def repeated_passages(docs: DataFrame, words: int = 50) -> DataFrame:
     texts = docs.where("doc_id is not null and text is not null").select("doc_id", "text")
     named = staged(anchors(texts, words), "passage_anchors")
     wanted = named.join(in_unrelated(named, "anchor"), "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
-    runs = staged(runs_at_anchors(texts.join(small_or_not(staged(wanted, "passage_documents"), 500_000), "doc_id"), words), "passage_runs")
+    runs = staged(runs_at_anchors(texts.join(small_or_not(staged(wanted, "passage_documents")), "doc_id"), words), "passage_runs")
     held = (runs.join(in_unrelated(runs, "run"), "run")
             .where((F.col("doc_id") != F.col("first.doc_id")) & unrelated(F.col("sketch"), F.col("first.sketch"))))
     order = Window.partitionBy("doc_id").orderBy("start", "stop")
