@@ -168,6 +168,15 @@ def stalled_models(registry: DataFrame, runs: DataFrame, as_of: dt.datetime,
         .select("model_name", "last_completed_at", days.alias("days_since"))
 
 
+def changed_horizons(runs: DataFrame, registry: DataFrame) -> DataFrame:
+    """Distinct runs whose logged horizon is not the registry's, whatever their status."""
+    models = sized_broadcast(registry.select(F.col("model_name").alias("_reg"), F.lower("model_name").alias("_k"),
+                                             F.col("forecast_periods").alias("registry_periods")))
+    return runs.join(models, F.lower("model_name") == F.col("_k")).where(F.col("forecasting_periods") != F.col("registry_periods")).select(
+        "forecast_run_id", F.col("_reg").alias("model_name"), "run_timestamp", "status", "executed_by", "forecasting_periods",
+        "registry_periods").distinct()
+
+
 def training_size_drift(training: DataFrame) -> DataFrame:
     w = Window.partitionBy("model_name").orderBy("training_timestamp", "forecast_model_fqn")
     prev = F.lag("training_rows").over(w)

@@ -126,6 +126,17 @@ def _horizon_col(periods) -> F.Column:
     return F.element_at(F.create_map(*pairs), F.col("model_name"))
 
 
+def season_at(t) -> F.Column:
+    """The season of a coefficient row that holds period ``t``."""
+    return F.element_at("seasons", (F.pmod(t, F.col("m")) + 1).cast("int"))
+
+
+def value_at(t) -> F.Column:
+    """Point forecast of a coefficient row for period ``t``."""
+    t = F.col(t) if isinstance(t, str) else t
+    return season_at(t)["mean_y"] + F.col("b") * (t - season_at(t)["mean_t"])
+
+
 def predict(model: DataFrame, periods, level: float = DEFAULT_LEVEL,
             keys=SERIES_KEYS) -> DataFrame:
     """``periods`` future points per series from each series' own last period.
@@ -138,10 +149,10 @@ def predict(model: DataFrame, periods, level: float = DEFAULT_LEVEL,
     h = F.explode(F.sequence(F.lit(1), _horizon_col(periods))).alias("horizon_periods")
     x = model.select("*", h)
     t = F.col("last_t") + F.col("horizon_periods")
-    e = F.element_at("seasons", (F.pmod(t, F.col("m")) + 1).cast("int"))
+    e = season_at(t)
     dt = t - e["mean_t"]
     x = x.select(*keys, "time_grain", "last_period", "horizon_periods",
-                 (e["mean_y"] + F.col("b") * dt).alias("yhat"),
+                 value_at(t).alias("yhat"),
                  (F.lit(z) * F.col("sigma") * F.sqrt(
                      F.lit(1.0) + F.lit(1.0) / e["n_s"] + dt * dt / F.col("sxx"))).alias("_half"))
     return x.select(

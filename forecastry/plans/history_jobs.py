@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from .. import schemas
 from ..operators import accuracy as acc
-from ..operators import approx, diagnostics as diag, inputs, late_data, quality, reports, validation
+from ..operators import approx, diagnostics as diag, inputs, late_data, outlook, quality, reports, validation
 from ..operators.series import scope_training
 from ..operators.shaping import DEFAULT_SCALE, shape_raw_forecast
 from ..session import fresh_work_dir, reuse
@@ -138,6 +138,12 @@ def stalled_models(spark: SparkSession, tables_dir: str, as_of: dt.datetime = AS
     return diag.stalled_models(registry(t), t["forecast_run"], as_of, max_age_days)
 
 
+def forecast_vs_registry_horizon(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One-off horizons: runs logged with another horizon than the registry's."""
+    t = _t(spark, tables_dir)
+    return diag.changed_horizons(t["forecast_run"], registry(t))
+
+
 def training_size_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return diag.training_size_drift(_t(spark, tables_dir)["forecast_training"])
 
@@ -198,6 +204,19 @@ def actuals_outside_interval(spark: SparkSession, tables_dir: str) -> DataFrame:
     return acc.outside_interval(t["forecast_output"], t["forecast_run"], bound_series(t, specs), enabled_models_frame(spark, specs))
 
 
+def year_over_year_outlook(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest forecasts beside the same months a year earlier."""
+    t = _t(spark, tables_dir)
+    specs = enabled_specs(t)
+    return outlook.year_over_year(forecast_latest(spark, tables_dir), bound_series(t, specs), enabled_models_frame(spark, specs))
+
+
+def emergency_visits_after_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visits in the three months after care gaps were open, and after they were closed."""
+    t = _t(spark, tables_dir)
+    return outlook.visits_after_gaps(t["fact_care_gaps"], t["fact_high_utilizer"])
+
+
 def late_data_forecast_impact(spark: SparkSession, tables_dir: str, first: dt.date = dt.date(2024, 4, 1),
                               months: int = 12) -> DataFrame:
     """Forecasts possible at past month starts, beside those from all facts known today."""

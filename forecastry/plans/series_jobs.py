@@ -9,9 +9,10 @@ from ..functions.grains import GRAINS, period_index, period_start
 from ..operators import diagnostics as diag
 from ..operators import forecaster, inputs, marts, registry as reg
 from ..operators.global_model import global_forecast
+from ..operators.outlook import best_method, year_end
 from ..operators.series import scope_training
 from ..operators.smoothing import smoothing_forecast
-from ..session import fresh_work_dir
+from ..session import fresh_work_dir, reuse
 from ..sources.tables import Tables, read_registry_csv
 from .common import bound_series, enabled_models_frame, enabled_specs, registry
 
@@ -123,6 +124,20 @@ def seasonal_trend_forecast(spark: SparkSession, tables_dir: str, level: float =
     return forecaster.predict(coef, {s.model_name: s.forecast_periods for s in specs}, level)
 
 
+def forecast_with_best_method(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each monthly or quarterly series by the seasonal trend or last year's value, whichever did better lately."""
+    t = Tables(spark, tables_dir)
+    specs = [s for s in enabled_specs(t) if s.grain in ("monthly", "quarterly")]
+    return best_method(scope_training(bound_series(t, specs)), {s.model_name: s.forecast_periods for s in specs})
+
+
+def year_end_utilization_outlook(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected full-year utilization per centre: the months known so far plus a forecast of the others."""
+    t = Tables(spark, tables_dir)
+    bound = reuse(bound_series(t, [s for s in enabled_specs(t) if s.grain == "monthly" and s.input_ref == "utilization_by_centre"]))
+    return year_end(bound, scope_training(bound))
+
+
 def exponential_smoothing_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Holt-Winters forecasts of every trained series, weights tuned per series."""
     t = Tables(spark, tables_dir)

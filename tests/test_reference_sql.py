@@ -91,6 +91,10 @@ CASES = [
     (series_jobs.series_coefficients_report, "trained_series_coefficients"),
     (series_jobs.member_level_forecast, "member_open_gap_forecasts"),
     (history_jobs.rolling_origin_backtest, "backtest_errors"),
+    (history_jobs.forecast_vs_registry_horizon, "runs_with_other_horizons"),
+    (history_jobs.year_over_year_outlook, "forecasts_and_year_ago"),
+    (history_jobs.emergency_visits_after_gaps, "visits_after_care_gaps"),
+    (series_jobs.year_end_utilization_outlook, "full_year_utilization"),
     (history_jobs.dq_report_views, "report_rule_failures"),
     (history_jobs.actuals_outside_interval, "actuals_outside_intervals"),
     (service_results.load_service_forecasts, "loaded_service_rows"),
