@@ -10,36 +10,71 @@ pieces touches the data, as joins and windows on (length, bucket).
 
 from __future__ import annotations
 
+import json
 import zlib
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .bpe import by_size, encoder_for
+from .bpe import Encoder, byte_letters
 from .common import staged
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
+#: Cuts a text as ``bpe.BYTE_LEVEL_SPLIT`` does, without going back over letters already read.
+WORDS = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
+
+
+class ByteTokenizer:
+    """Token ids of whole texts under a byte-level vocabulary file (its JSON text).
+
+    The ids of such a file are the ranks of its merges, which is all that the
+    compiled encoder needs.  It keeps nothing of the texts it has seen, so a
+    task takes the same memory whatever the corpus.
+    """
+
+    def __init__(self, spec: str):
+        parsed = json.loads(spec)
+        added = {t["content"]: t["id"] for t in parsed["added_tokens"]}
+        to_byte = {c: b for b, c in enumerate(byte_letters())}
+        ranks = {bytes(map(to_byte.__getitem__, t)): i for t, i in parsed["model"]["vocab"].items() if t not in added}
+        self.spec = spec
+        self.encoding = tiktoken.Encoding("vocabulary", pat_str=WORDS, mergeable_ranks=ranks, special_tokens=added)
+
+    def encode(self, text: str) -> np.ndarray:
+        try:
+            return self.encoding.encode_to_numpy(text, allowed_special="all")
+        except ValueError:  # about a million blanks in a row exceed the pattern's stack
+            return np.frombuffer(Encoder(self.spec).encode_batch([text])[0], np.uint32)
+
+
+@lru_cache(maxsize=1)
+def tokenizer_for(spec: str) -> ByteTokenizer:
+    return ByteTokenizer(spec)
+
+
 def cut_documents(docs: DataFrame, spec: str, end_id: int = 0, capacity: int = 2048,
                   keep_ids: bool = False) -> DataFrame:
     """Tokenise ``docs`` and cut them into pieces of at most ``capacity`` tokens.
 
-    Every document ends with ``end_id``.  A longer one is cut into full pieces,
-    of which only the first may be shorter.  A null or empty text is the single
-    token ``end_id``.  With ``keep_ids`` the pieces carry their token ids.
+    ``spec`` is the JSON text of a byte-level vocabulary file.  Every document
+    ends with ``end_id``.  A longer one is cut into full pieces, of which only
+    the first may be shorter.  A null or empty text is the single token
+    ``end_id``.  With ``keep_ids`` the pieces carry their token ids.
     """
     shared = docs.sparkSession.sparkContext.broadcast(spec)
-    end = np.uint32(end_id).astype("<u4").tobytes()
 
     def run(frames):
-        encoder = encoder_for(shared.value)
-        for frame in by_size(frames, "text"):
+        tokenizer = tokenizer_for(shared.value)
+        for frame in frames:
             rows = []
-            for doc, ids in zip(frame["doc_id"], encoder.encode_batch(frame["text"].tolist()), strict=True):
-                ids += end
+            for doc, text in zip(frame["doc_id"], frame["text"], strict=True):
+                ids = np.append(tokenizer.encode(text), np.uint32(end_id)).astype("<u4").tobytes()
                 n = len(ids) // 4
                 start, stop, piece = 0, (n - 1) % capacity + 1, 0
                 while start < n:
