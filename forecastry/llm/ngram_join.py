@@ -30,14 +30,14 @@ MIX = [np.uint64(x | 1) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x1656
                                   0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB)]
 
 
-class WordHashes(dict):
-    """Hash of each word, computed once per task and kept up to a bound."""
+def word_hashes(words: list[str] | list[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > 200_000:
-            self.clear()
-        self[word] = value = xxhash.xxh3_64_intdigest(word)
-        return value
+
+def sorted_set(x: np.ndarray) -> np.ndarray:
+    """The distinct elements in order; ``np.unique`` takes several times as long for short arrays."""
+    x = np.sort(x)
+    return x[np.diff(x, prepend=~x[:1]) != 0]
 
 
 def scramble(x: np.ndarray) -> np.ndarray:
@@ -45,7 +45,7 @@ def scramble(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def ngram_set(text: str, n: int, hashes: WordHashes) -> np.ndarray:
+def ngram_set(text: str, n: int) -> np.ndarray:
     """Sorted hashes of the distinct ``n``-word shingles of ``text``.
 
     Words are runs without ASCII white space, A-Z lower-cased.  A text of fewer
@@ -54,12 +54,12 @@ def ngram_set(text: str, n: int, hashes: WordHashes) -> np.ndarray:
     words = text.encode(errors="replace").lower().split()
     if not words:
         return np.empty(0, np.uint64)
-    h = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
+    h = word_hashes(words)
     size = min(n, len(words))
     total = np.full(len(words) - size + 1, size, np.uint64)
     for i in range(size):
         total = scramble(total + h[i:len(words) - size + 1 + i] * MIX[i % len(MIX)])
-    return np.unique(total)
+    return sorted_set(total)
 
 
 class Links:
@@ -228,10 +228,10 @@ def common_ngrams(texts: DataFrame, n: int, share: float = 0.001, least: int = 2
     most ``1 / share`` times the mean set size can be, whatever the corpus.
     """
     def run(frames):
-        hashes, held, size = WordHashes(), [], 0
+        held, size = [], 0
         for frame in frames:
             for text in frame["text"]:
-                held.append(ngram_set(text, n, hashes))
+                held.append(ngram_set(text, n))
                 size += len(held[-1])
                 if size > 3_000_000:
                     yield recurring(held)
@@ -251,9 +251,8 @@ def common_ngrams(texts: DataFrame, n: int, share: float = 0.001, least: int = 2
 def ngram_sets(texts: DataFrame, n: int) -> DataFrame:
     """Rows ``(doc_id, n_shingles, digest)``; ``digest`` identifies equal sets."""
     def run(frames):
-        hashes = WordHashes()
         for frame in frames:
-            sets = [ngram_set(text, n, hashes) for text in frame["text"]]
+            sets = [ngram_set(text, n) for text in frame["text"]]
             yield pd.DataFrame({"doc_id": frame["doc_id"], "n_shingles": list(map(len, sets)),
                                 "digest": [hashlib.blake2b(x.tobytes(), digest_size=16).digest() for x in sets]})
 
@@ -290,11 +289,11 @@ def shared_parts(texts: DataFrame, n: int, threshold: Fraction, run_parts: int =
     common = texts.sparkSession.sparkContext.broadcast(common_ngrams(texts, n))
 
     def run(frames):
-        hashes, ids, held, size = WordHashes(), [], [], 0
+        ids, held, size = [], [], 0
         for frame in frames:
             for doc, text in zip(frame["doc_id"], frame["text"], strict=True):
                 ids.append(doc)
-                held.append(part_keys(ngram_set(text, n, hashes), common.value, threshold))
+                held.append(part_keys(ngram_set(text, n), common.value, threshold))
                 size += len(held[-1])
                 if size > run_parts:
                     yield met_parts(np.array(ids, np.int64), held)
@@ -320,8 +319,7 @@ def join_blocks(members: DataFrame, n: int, threshold: Fraction, rows_per_side:
                    F.greatest("side", "other").alias("high")))
 
     def run(frame: pd.DataFrame) -> pd.DataFrame:
-        hashes = WordHashes()
-        sets = [ngram_set(t, n, hashes) for t in frame["text"]]
+        sets = [ngram_set(t, n) for t in frame["text"]]
         links, ids = Links(len(sets)), frame["doc_id"].tolist()
         for group in alike(sets, frame["side"].to_numpy(), threshold):
             trie = Trie(threshold)

@@ -9,18 +9,16 @@ all runs compared, and overlapping matches join to the exact span.
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .common import small_or_not, staged
-from .ngram_join import MIX, WordHashes, scramble
+from .ngram_join import MIX, scramble, sorted_set, word_hashes
 
-#: A word with the blanks after it on its line.
-WORD = re.compile(r"\S+[^\S\n]*")
+#: Which code points are white space; the last entry stands for all beyond.
+BLANK = np.array([*(chr(i).isspace() for i in range(0x3001)), False])
 #: Of the 64 bits of two sketches, unrelated texts differ in 32 and texts with half their shingles in common in 16.
 RELATED_BITS = 16
 
@@ -48,9 +46,13 @@ def sketch(words: np.ndarray) -> int:
     return int(np.packbits((least >> np.uint64(7) & np.uint64(1)).astype(np.uint8)).view(np.int64)[0])
 
 
-def word_hashes(text: str, hashes: WordHashes) -> np.ndarray:
-    words = text.split()
-    return np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
+def word_spans(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word starts, and where the blanks after it on its line stop."""
+    codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    blank = BLANK[np.minimum(codes, len(BLANK) - 1)]
+    start = np.flatnonzero(~blank & np.concatenate([[True], blank])[:-1])
+    breaks = np.append(np.flatnonzero(codes == ord("\n")), len(codes))
+    return start, np.minimum(np.append(start[1:], len(codes)), breaks[np.searchsorted(breaks, start)])
 
 
 def anchors(docs: DataFrame, words: int) -> DataFrame:
@@ -58,13 +60,12 @@ def anchors(docs: DataFrame, words: int) -> DataFrame:
     short = max(1, words // 3)
 
     def run(frames):
-        hashes = WordHashes()
         for frame in frames:
             ids, sketches, found = [], [], [np.empty(0, np.uint64)]
             for doc, text in zip(frame["doc_id"], frame["text"], strict=True):
-                own = word_hashes(text, hashes)
+                own = word_hashes(text.split())
                 if len(own) >= words:
-                    found.append(np.unique(over_runs(over_runs(own, short, chain), words - short + 1, np.minimum)))
+                    found.append(sorted_set(over_runs(over_runs(own, short, chain), words - short + 1, np.minimum)))
                     ids.append(doc)
                     sketches.append(sketch(own))
             sizes = [len(x) for x in found[1:]]
@@ -79,18 +80,17 @@ def runs_at_anchors(docs: DataFrame, words: int) -> DataFrame:
     short = max(1, words // 3)
 
     def run(frames):
-        hashes = WordHashes()
         for frame in frames:
             parts = [(np.empty(0, np.int64),) * 5]
             for doc, text, wanted in zip(frame["doc_id"], frame["text"], frame["anchors"], strict=True):
-                own = word_hashes(text, hashes)
+                own = word_hashes(text.split())
                 if len(own) < words:  # another row with this id
                     continue
                 hit = np.isin(over_runs(own, short, chain).view(np.int64), wanted)
                 at = np.flatnonzero(over_runs(hit, words - short + 1, np.logical_or))
-                spans = np.array([m.span() for m in WORD.finditer(text)], np.int32)
+                start, stop = word_spans(text)
                 parts.append((np.full(len(at), doc), np.full(len(at), sketch(own)), over_runs(own, words, chain)[at].view(np.int64),
-                              spans[at, 0], spans[at + words - 1, 1]))
+                              start[at].astype(np.int32), stop[at + words - 1].astype(np.int32)))
             yield pd.DataFrame(dict(zip(("doc_id", "sketch", "run", "start", "stop"), map(np.concatenate, zip(*parts)), strict=True)))
 
     return docs.select("doc_id", "text", "anchors").mapInPandas(run, "doc_id long, sketch long, run long, start int, stop int")

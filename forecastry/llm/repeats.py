@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .common import staged
-from .ngram_join import MIX, WordHashes, scramble
+from .ngram_join import MIX, scramble, word_hashes
 from .passages import chain, over_runs
 
 #: Words of the short runs whose least hash names a window.
@@ -98,9 +98,8 @@ class SuffixAutomaton:
         return out[length - 1:]
 
 
-def hashes_of(text: bytes | None, hashes: WordHashes) -> np.ndarray:
-    words = (text or b"").split()
-    return np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
+def hashes_of(text: bytes | None) -> np.ndarray:
+    return word_hashes((text or b"").split())
 
 
 def powers(base: int, n: int) -> np.ndarray:
@@ -128,11 +127,10 @@ def stretches(texts: DataFrame, words: int) -> DataFrame:
     short = min(NAMED_BY, words)
 
     def run(frames):
-        hashes = WordHashes()
         for frame in frames:
             parts = []
             for doc, mark, text in zip(frame["doc"], frame["mark"], frame["text"], strict=True):
-                own = hashes_of(text, hashes)
+                own = hashes_of(text)
                 if len(own) < words:
                     continue
                 least = over_runs(over_runs(own, short, chain), words - short + 1, np.minimum)
@@ -159,11 +157,10 @@ def with_words(texts: DataFrame, first: DataFrame, words: int) -> DataFrame:
     asked = first.groupBy("doc", "mark").agg(F.collect_list(F.struct("start", "windows", "name", "run", "copies")).alias("asked"))
 
     def run(frames):
-        hashes = WordHashes()
         for frame in frames:
             rows = []
             for text, asked in zip(frame["text"], frame["asked"], strict=True):
-                own = hashes_of(text, hashes)
+                own = hashes_of(text)
                 rows += [(x["name"], x["run"], x["copies"], own[x["start"]:x["start"] + x["windows"] + words - 1].tobytes()) for x in asked]
             yield pd.DataFrame(rows, columns=["name", "run", "copies", "words"])
 
