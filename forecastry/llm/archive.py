@@ -8,24 +8,32 @@ which verifies each payload against its digest, gives back the original records.
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 END = "\r\n"
+#: What a revisit has in common with the record it refers to.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
 def page_uri(page_id: Column) -> Column:
     return F.concat(F.lit("<urn:page:"), page_id.cast("string"), F.lit(">"))
 
 
-def write_archive(pages: DataFrame, path: str, min_revisit_bytes: int = 100) -> None:
+def write_archive(pages: DataFrame, path: str, min_revisit_bytes: int = 100,
+                  captured: datetime | None = None) -> None:
     """Archive ``pages`` (``page_id``, ``url``, ``html``) in the new folder ``path``.
 
     Of the records with equal payloads of at least ``min_revisit_bytes``, that
     with the smallest ``page_id`` is the response and the others revisit it;
-    shorter ones are responses all.  A null ``html`` is an empty payload, and a
+    shorter ones are responses all.  ``captured``, by default now, is the date of
+    all records; a time without zone counts as UTC.  A null ``html`` is an empty payload, and a
     null ``url`` gives a header without target; line breaks in it are encoded.
     """
+    captured = captured or datetime.now(UTC)
+    date = (captured.astimezone(UTC) if captured.tzinfo else captured).strftime("%Y-%m-%dT%H:%M:%SZ")
     whole = pages.select("page_id", "url", F.encode(F.coalesce("html", F.lit("")), "UTF-8").alias("payload"))
     whole = whole.withColumn("digest", F.sha2("payload", 256))
     (whole.groupBy("digest").agg(F.min_by("payload", "page_id").alias("payload"), F.min("page_id").alias("first"))
@@ -38,7 +46,9 @@ def write_archive(pages: DataFrame, path: str, min_revisit_bytes: int = 100) ->
         END, F.lit("WARC/1.1"),
         F.concat(F.lit("WARC-Type: "), F.when(again, "revisit").otherwise("response")),
         F.concat(F.lit("WARC-Record-ID: "), page_uri(F.col("page_id"))),
+        F.lit(f"WARC-Date: {date}"),
         F.concat(F.lit("WARC-Target-URI: "), uri),
+        F.when(again, f"WARC-Profile: {SAME_PAYLOAD}"),
         F.when(again, F.concat(F.lit("WARC-Refers-To: "), page_uri(F.col("first")))),
         F.concat(F.lit("WARC-Payload-Digest: sha256:"), F.col("digest")),
         F.concat(F.lit("Content-Length: "), F.when(again, 0).otherwise(size).cast("string")), F.lit(""), F.lit(""))
