@@ -16,7 +16,9 @@ task has found connected, never as all pairs of a group.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterable, Iterator
 from fractions import Fraction
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -37,7 +39,9 @@ def word_hashes(words: list[str] | list[bytes]) -> np.ndarray:
 def sorted_set(x: np.ndarray) -> np.ndarray:
     """The distinct elements in order; ``np.unique`` takes several times as long for short arrays."""
     x = np.sort(x)
-    return x[np.diff(x, prepend=~x[:1]) != 0]
+    first = np.ones(len(x), bool)
+    np.not_equal(x[1:], x[:-1], out=first[1:])
+    return x[first]
 
 
 def scramble(x: np.ndarray) -> np.ndarray:
@@ -45,21 +49,36 @@ def scramble(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def ngram_set(text: str, n: int) -> np.ndarray:
-    """Sorted hashes of the distinct ``n``-word shingles of ``text``.
+def shingles(words: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of every run of ``size`` neighbours in ``words``."""
+    count = max(0, len(words) - size + 1)
+    total = np.full(count, size, np.uint64)
+    for i in range(size):
+        total = scramble(total + words[i:count + i] * MIX[i % len(MIX)])
+    return total
+
+
+def ngram_sets_of(texts: Iterable[str], n: int, at_once: int = 100) -> Iterator[np.ndarray]:
+    """Sorted hashes of the distinct ``n``-word shingles of each text.
 
     Words are runs without ASCII white space, A-Z lower-cased.  A text of fewer
-    words has one shingle of all of them, a text without words has none.
+    words has one shingle of all of them, a text without words has none.  Texts
+    are hashed ``at_once``, as array operations on single ones are too short to
+    pay; runs across two texts are left out.
     """
-    words = text.encode(errors="replace").lower().split()
-    if not words:
-        return np.empty(0, np.uint64)
-    h = word_hashes(words)
-    size = min(n, len(words))
-    total = np.full(len(words) - size + 1, size, np.uint64)
-    for i in range(size):
-        total = scramble(total + h[i:len(words) - size + 1 + i] * MIX[i % len(MIX)])
-    return sorted_set(total)
+    texts = list(texts)
+    for i in range(0, len(texts), at_once):
+        split = [t.encode(errors="replace").lower().split() for t in texts[i:i + at_once]]
+        words = word_hashes(list(chain.from_iterable(split)))
+        runs, start = shingles(words, n), 0
+        for size in map(len, split):
+            stop = start + size
+            yield sorted_set(runs[start:stop - n + 1] if size >= n else shingles(words[start:stop], size)[:size])
+            start = stop
+
+
+def ngram_set(text: str, n: int) -> np.ndarray:
+    return next(ngram_sets_of([text], n))
 
 
 class Links:
@@ -220,43 +239,42 @@ def part_keys(items: np.ndarray, common: np.ndarray, threshold: Fraction) -> np.
     return np.concatenate(keys).view(np.int64)
 
 
-def common_ngrams(texts: DataFrame, n: int, share: float = 0.001, least: int = 20) -> np.ndarray:
-    """Sorted hashes of n-grams that about ``share`` of all texts or more have.
+def common_ngrams(counted: DataFrame, texts: int, share: float = 0.001, least: int = 20) -> np.ndarray:
+    """Sorted hashes of n-grams that about ``share`` of all ``texts`` or more have.
 
-    Tasks count n-grams in runs of texts and pass on those that recur there, so
-    counts may fall short; which n-grams are common only steers the search.  At
-    most ``1 / share`` times the mean set size can be, whatever the corpus.
+    ``counted`` holds counts ``(ngram, n)`` by runs of texts.  At most ``1 / share``
+    times the mean set size can be common, whatever the corpus.
+    """
+    found = counted.groupBy("ngram").agg(F.sum("n").alias("n")).where(F.col("n") >= max(least, int(texts * share)))
+    return np.sort(found.toPandas()["ngram"].to_numpy(np.int64).view(np.uint64))
+
+
+def ngram_sets(texts: DataFrame, n: int, run_ngrams: int = 1_500_000) -> DataFrame:
+    """Rows ``(doc_id, n_shingles, digest)`` per text, and rows ``(ngram, n)``, whose ``digest`` is null.
+
+    ``digest`` identifies equal sets.  Tasks count n-grams in runs of texts and
+    pass on those that recur there, so counts may fall short; which n-grams are
+    common only steers the search.
     """
     def run(frames):
         held, size = [], 0
         for frame in frames:
-            for text in frame["text"]:
-                held.append(ngram_set(text, n))
-                size += len(held[-1])
-                if size > 3_000_000:
-                    yield recurring(held)
-                    held, size = [], 0
+            sets = list(ngram_sets_of(frame["text"], n))
+            yield pd.DataFrame({"doc_id": frame["doc_id"], "n_shingles": list(map(len, sets)),
+                                "digest": [hashlib.blake2b(x.tobytes(), digest_size=16).digest() for x in sets], "ngram": None, "n": None})
+            held += sets
+            size += sum(map(len, sets))
+            if size > run_ngrams:
+                yield recurring(held)
+                held, size = [], 0
         if held:
             yield recurring(held)
 
     def recurring(held: list[np.ndarray]) -> pd.DataFrame:
         ngrams, counts = np.unique(np.concatenate(held), return_counts=True)
-        return pd.DataFrame({"ngram": ngrams[counts > 2].view(np.int64), "n": counts[counts > 2]})
-
-    found = texts.select("text").mapInPandas(run, "ngram long, n long").groupBy("ngram").agg(F.sum("n").alias("n"))
-    enough = max(least, int(texts.count() * share))
-    return np.sort(found.where(F.col("n") >= enough).toPandas()["ngram"].to_numpy(np.int64).view(np.uint64))
-
+        return pd.DataFrame({"doc_id": None, "n_shingles": None, "digest": None, "ngram": ngrams[counts > 2].view(np.int64), "n": counts[counts > 2]})
 
-def ngram_sets(texts: DataFrame, n: int) -> DataFrame:
-    """Rows ``(doc_id, n_shingles, digest)``; ``digest`` identifies equal sets."""
-    def run(frames):
-        for frame in frames:
-            sets = [ngram_set(text, n) for text in frame["text"]]
-            yield pd.DataFrame({"doc_id": frame["doc_id"], "n_shingles": list(map(len, sets)),
-                                "digest": [hashlib.blake2b(x.tobytes(), digest_size=16).digest() for x in sets]})
-
-    return texts.mapInPandas(run, "doc_id long, n_shingles long, digest binary")
+    return texts.mapInPandas(run, "doc_id long, n_shingles long, digest binary, ngram long, n long")
 
 
 def met_parts(ids: np.ndarray, held: list[np.ndarray]) -> pd.DataFrame:
@@ -280,20 +298,22 @@ def met_parts(ids: np.ndarray, held: list[np.ndarray]) -> pd.DataFrame:
                          "part": np.concatenate([parts, joint, joint])})
 
 
-def shared_parts(texts: DataFrame, n: int, threshold: Fraction, run_parts: int = 2_000_000) -> DataFrame:
-    """Rows ``(doc_id, part)`` that lead texts with a common part together.
+def shared_parts(texts: DataFrame, frequent: np.ndarray, n: int, threshold: Fraction, run_parts: int = 600_000) -> DataFrame:
+    """Rows ``(doc_id, part)`` that lead texts with a part in common together.
+
+    Parts leave out the n-grams ``frequent``, where they can.
 
     They go straight to the shuffle that brings equal parts together; hashing
     the texts once more costs less than storing their parts.
     """
-    common = texts.sparkSession.sparkContext.broadcast(common_ngrams(texts, n))
+    common = texts.sparkSession.sparkContext.broadcast(frequent)
 
     def run(frames):
         ids, held, size = [], [], 0
         for frame in frames:
-            for doc, text in zip(frame["doc_id"], frame["text"], strict=True):
+            for doc, own in zip(frame["doc_id"], ngram_sets_of(frame["text"], n), strict=True):
                 ids.append(doc)
-                held.append(part_keys(ngram_set(text, n), common.value, threshold))
+                held.append(part_keys(own, common.value, threshold))
                 size += len(held[-1])
                 if size > run_parts:
                     yield met_parts(np.array(ids, np.int64), held)
@@ -319,7 +339,7 @@ def join_blocks(members: DataFrame, n: int, threshold: Fraction, rows_per_side:
                    F.greatest("side", "other").alias("high")))
 
     def run(frame: pd.DataFrame) -> pd.DataFrame:
-        sets = [ngram_set(t, n) for t in frame["text"]]
+        sets = list(ngram_sets_of(frame["text"], n))
         links, ids = Links(len(sets)), frame["doc_id"].tolist()
         for group in alike(sets, frame["side"].to_numpy(), threshold):
             trie = Trie(threshold)
@@ -345,11 +365,12 @@ def link_near_copies(docs: DataFrame, n: int = 5, percent: int = 80, rows_per_si
     """
     threshold = Fraction(percent, 100)
     texts = docs.selectExpr("doc_id", "coalesce(text, '') as text")
-    sets = staged(ngram_sets(texts, n), "ngram_sets")
+    counted = staged(ngram_sets(texts, n), "ngram_sets")
+    sets = counted.where("digest is not null")
     classes = sets.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("first"))
     own = sets.select("doc_id", "n_shingles", "digest").join(classes, "digest", "left")
     # Texts that share a part meet through the part's smallest document.
-    parts = shared_parts(texts, n, threshold)
+    parts = shared_parts(texts, common_ngrams(counted.where("digest is null"), sets.count()), n, threshold)
     smallest = F.first("doc_id").over(Window.partitionBy("part").orderBy("doc_id"))
     near = parts.select("doc_id", smallest.alias("other")).where("other != doc_id").distinct()
     firsts = own.where("first is not null").select("doc_id", "first")

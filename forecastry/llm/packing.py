@@ -197,22 +197,20 @@ def pack(pieces: DataFrame, capacity: int = 2048, rows_per_bucket: int = 100_000
         histogram[r["length"]] = r["n"]
     plan = plan_sequences(histogram, capacity)
 
+    plan["key"] = plan["length"] * (total + 1) + plan["rank"]
     shared = pieces.sparkSession.sparkContext.broadcast({c: plan[c].to_numpy() for c in plan})
 
-    def place(frames):
+    @F.pandas_udf("sequence_id long, offset long")
+    def place(length: pd.Series, rank: pd.Series) -> pd.DataFrame:
         p = shared.value
-        key = p["length"] * (total + 1) + p["rank"]
-        for f in frames:
-            at = np.searchsorted(key, f["length"].to_numpy() * (total + 1) + f["rank"].to_numpy(), side="right") - 1
-            f["sequence_id"] = p["sequence"][at] + f["rank"].to_numpy() - p["rank"][at]
-            f["offset"] = p["offset"][at]
-            yield f.drop(columns=["rank"])
+        at = np.searchsorted(p["key"], length.to_numpy() * (total + 1) + rank.to_numpy(), side="right") - 1
+        return pd.DataFrame({"sequence_id": p["sequence"][at] + rank.to_numpy() - p["rank"][at], "offset": p["offset"][at]})
 
     order = Window.partitionBy("length", "bucket").orderBy("doc_id", "piece")
     ranked = (keyed.withColumn("nth", F.row_number().over(order)).join(firsts, ["length", "bucket"])
               .select(*pieces.columns, (F.col("first") + F.col("nth") - 1).alias("rank")))
-    kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    return ranked.mapInPandas(place, f"{kinds}, sequence_id long, offset long")
+    # Only two numbers a piece go to Python, not its token ids.
+    return ranked.withColumn("placed", place("length", "rank")).select(*pieces.columns, "placed.*")
 
 
 def pack_documents(docs: DataFrame, spec: str, end_id: int = 0, capacity: int = 2048,

@@ -44,7 +44,7 @@ class Buckets(dict):
         self.buckets = buckets
 
     def __missing__(self, token: str) -> int:
-        if len(self) > 200_000:
+        if len(self) > 50_000:
             self.clear()
         self[token] = value = xxhash.xxh3_64_intdigest(token) % self.buckets
         return value

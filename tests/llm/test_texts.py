@@ -12,7 +12,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from forecastry.llm import archive, bpe, fingerprints, licenses, line_templates, ngram_join, packing, pii, quality
+from forecastry.llm import archive, bpe, common, fingerprints, licenses, line_templates, ngram_join, packing, pii, quality
 
 # Made-up texts with odd characters, special tokens, runs, nulls and repeats.
 ODD = [None, "", " ", "a", "a b", "aaaa aaaaaa aaab", "<|endoftext|> hi<|startoftext|>there", "  a  b\n\n c\t\td \n",
@@ -274,3 +274,22 @@ def test_parts_met_in_a_task_connect_the_same_texts():
         held = [np.unique(rng.integers(-60, 60, rng.integers(0, 5))) for _ in range(40)]
         met = ngram_join.met_parts(np.arange(40), held)
         assert groups(met.itertuples(index=False)) == groups((i, p) for i, parts in enumerate(held) for p in parts)
+
+
+def test_packing_sends_no_token_ids_to_python(spark, capsys):
+    pieces = spark.range(50).selectExpr("id as doc_id", "0 as piece", "id + 1 as length", "cast('ids' as binary) as ids")
+    packing.pack(pieces, capacity=64).explain()
+    plan = capsys.readouterr().out
+    assert "ArrowEvalPython [place(length" in plan and "InPandas" not in plan
+
+
+def test_batches_are_bounded_within_and_as_before_after(spark):
+    def sizes(frames):
+        yield from (pd.DataFrame({"n": [len(f)]}) for f in frames)
+
+    def largest():
+        return spark.range(0, 500, 1, 1).mapInPandas(sizes, "n long").agg(F.max("n")).first()[0]
+
+    with common.rows_per_batch(spark, 100):
+        assert largest() == 100
+    assert largest() == 500
