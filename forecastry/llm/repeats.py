@@ -4,7 +4,8 @@ A window is a fixed number of neighbouring words.  Each window is named by the
 least hash of the short runs within it, so equal windows have equal names
 wherever they stand.  Neighbouring windows of one name form a stretch, and the
 stretches of a name are all that its windows need to be compared with.  Names
-that occur once are done with, and so are stretches that only occur as copies.
+that occur once are done with, unless a window recurs within their stretch, and
+so are stretches that only occur as copies.
 
 The other stretches are the reference.  It is dealt into shards of bounded size
 by name, every shard becomes one suffix automaton, and the stretches stream
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .common import staged
-from .ngram_join import MIX, scramble, word_hashes
+from .ngram_join import MIX, scramble, sorted_set, word_hashes
 from .passages import chain, over_runs
 
 #: Words of the short runs whose least hash names a window.
@@ -123,7 +124,10 @@ class RunHashes:
 
 
 def stretches(texts: DataFrame, words: int) -> DataFrame:
-    """Rows ``(doc, mark, start, windows, name, run)``; every window of a text lies in exactly one of them."""
+    """Rows ``(doc, mark, start, windows, name, run, again)``; every window of a text lies in exactly one of them.
+
+    ``again`` tells whether a window stands twice within the stretch, as in periodic texts.
+    """
     short = min(NAMED_BY, words)
 
     def run(frames):
@@ -140,13 +144,19 @@ def stretches(texts: DataFrame, words: int) -> DataFrame:
                     ends = np.append(start[1:], len(least))
                     start = np.concatenate([start[~long], *(np.arange(a, b, LONGEST) for a, b in zip(start[long], ends[long]))])
                     start.sort()
-                stop = np.append(start[1:], len(least))
+                stop, hashes, at = np.append(start[1:], len(least)), RunHashes(own), np.arange(len(least))
+                windows, again = hashes.of(at, at + words), np.zeros(len(start), bool)
+                if len(sorted_set(windows)) < len(windows):
+                    stretch = np.repeat(np.arange(len(start)), stop - start)
+                    order = np.lexsort((windows, stretch))
+                    same = (np.diff(stretch[order]) == 0) & (windows[order][1:] == windows[order][:-1])
+                    again[stretch[order][1:][same]] = True
                 parts.append(pd.DataFrame({"doc": doc, "mark": mark, "start": start, "windows": stop - start, "name": least[start].view(np.int64),
-                                           "run": RunHashes(own).of(start, stop + words - 1).view(np.int64)}))
+                                           "run": hashes.of(start, stop + words - 1).view(np.int64), "again": again}))
             if parts:
                 yield pd.concat(parts)
 
-    return texts.mapInPandas(run, "doc long, mark long, start int, windows int, name long, run long")
+    return texts.mapInPandas(run, "doc long, mark long, start int, windows int, name long, run long, again boolean")
 
 
 def with_words(texts: DataFrame, first: DataFrame, words: int) -> DataFrame:
@@ -209,7 +219,7 @@ def matched_by_window(reference: DataFrame, words: int) -> DataFrame:
 def repeated_spans(texts: DataFrame, words: int, per_shard: int) -> DataFrame:
     """Rows ``(doc, mark, spans)``: words ``start`` to before ``stop`` of windows that stand elsewhere too."""
     found = staged(stretches(texts, words), "stretches")
-    names = found.groupBy("name").agg(F.count("*").alias("n"), (F.min("run") != F.max("run")).alias("differ")).where("n > 1")
+    names = found.groupBy("name").agg(F.count("*").alias("n"), ((F.min("run") != F.max("run")) | F.max("again")).alias("differ")).where("n > 1 or differ")
     found = staged(found.join(names.select("name", "differ"), "name"), "named_again")
     reference = found.where("differ").groupBy("name", "run").agg(
         F.count("*").alias("copies"), F.min(F.struct("doc", "mark", "start", "windows")).alias("at"))

@@ -85,7 +85,8 @@ def test_repeats_equal_counting_all_windows(spark, words, per_shard):
     shared = [some(n) for n in (words, words - 1, words + 1, 60, 200)]
     texts = ODD + [f"{some(rng.integers(0, 40))}\n{shared[i % 5]}\t{some(rng.integers(0, 40))}" for i in range(60)]
     texts += [some(300, 2), some(300, 2), "a b c " * 40 + "d", "b c a " * 40]
-    texts += [t.replace("w1", "v1", 1) for t in texts[-30:-4]]
+    texts += [f"{some(20)} {'x y ' * 20}{some(20)}", f"{some(9)} {'z ' * 36}"]  # recur only within themselves
+    texts += [t.replace("w1", "v1", 1) for t in texts[-32:-6]]
     rows = [(i if i != 12 else None, t) for i, t in enumerate(texts)] + [(9, texts[9])]
     got = repeats.drop_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(3), words, per_shard).select(
         "doc_id", "n_words", "n_removed", F.sha2("text", 256)).collect()
