@@ -65,11 +65,13 @@ def first_copies(df: DataFrame, keys: list[str]) -> DataFrame:
 
     The smallest row id per group is found with a grouped ``min`` (partially
     aggregated, so a group holding a large share of the rows does not land in
-    one task) and joined back on the unique row id, which cannot skew.
+    one task) and joined back on the unique row id, which cannot skew.  There
+    are about as many groups as rows, but well compressed files look small
+    enough to broadcast them, so the join is told to shuffle.
     """
     x = df.withColumn("_id", F.monotonically_increasing_id())
     firsts = x.groupBy(*keys).agg(F.min("_id").alias("_id")).select("_id", F.lit(True).alias("_first"))
-    return x.join(firsts, "_id", "left").drop("_id")
+    return x.join(firsts.hint("merge"), "_id", "left").drop("_id")
 
 
 def enrollment_reasons(ff: DataFrame) -> DataFrame:

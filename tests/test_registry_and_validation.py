@@ -112,3 +112,11 @@ def test_raw_forecast_reasons(spark):
     got = sorted((r.series, r.reason) for r in bad.collect())
     assert got == [('""', "null_series"), ('"a"', "nan_forecast"), ('"b"', "bound_half_null"),
                    ('"c"', "inverted_bounds"), ('"d"', "duplicate_period"), ("d", "duplicate_period")]
+
+
+def test_first_copies_are_not_broadcast(spark, capsys):
+    rows = spark.range(100).selectExpr("id % 60 as k")  # its size is known to be small, like that of compressed files
+    flagged = validation.first_copies(rows, ["k"])
+    flagged.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert flagged.where("_first").count() == 60 and flagged.count() == 100
