@@ -12,6 +12,7 @@ first occurrence stays, the others go.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from heapq import nsmallest
 
 import numpy as np
@@ -20,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .common import small_or_not, staged
+from .common import components, small_or_not, staged
 from .ngram_join import word_hashes
 from .passages import RELATED_BITS, repeated_passages, sketch, without_spans
 
@@ -30,6 +31,9 @@ VARIABLE = re.compile(r"[0-9@]|://")
 #: Lines of unrelated documents that prove a template.
 PROVEN = 5
 
+#: Stands for a token that a template leaves open.
+OPEN = word_hashes(["<*>"]).view(np.int64)[0]
+
 
 def masked(tokens: list[str]) -> list[str]:
     """``tokens`` with ``<*>`` for variable fields.
@@ -77,13 +81,11 @@ def line_rows(docs: DataFrame, min_tokens: int) -> DataFrame:
             .mapInPandas(run, "doc_id long, line int, tokens int, path long, leaf long, outline long"))
 
 
-def leaf_lines(docs: DataFrame, lines: DataFrame, min_documents: int, max_lines: int) -> DataFrame:
-    """Rows ``(leaf, path, sketch, words)`` of the distinct lines that may merge, with their first document's sketch.
+def leaf_lines(docs: DataFrame, lines: DataFrame, min_documents: int) -> DataFrame:
+    """Rows ``(leaf, path, sketch, codes)`` of the distinct lines that may merge.
 
-    Leaves with too few documents for a template are left out.  One of more than
-    about ``max_lines`` lines is dealt out twice: at random, which shows every
-    template of many lines in each part, and by twice as many leading tokens,
-    which keeps the lines of rarer ones together.
+    ``codes`` are the hashes of a line's tokens, ``sketch`` is that of its first
+    document.  Leaves with too few documents for a template are left out.
     """
     long = lines.where("tokens >= 4")  # below, no token may differ
     leaves = (long.groupBy("leaf", "outline").agg(F.min("path").alias("low"), F.max("path").alias("high"))
@@ -101,40 +103,39 @@ def leaf_lines(docs: DataFrame, lines: DataFrame, min_documents: int, max_lines:
                 for at in own:
                     words = masked(split[at["line"]].split()) if at["line"] < len(split) else []
                     if key(words) == at["path"]:  # else another row with this id
-                        rows.append((at["leaf"], at["path"], bits, words))
-            yield pd.DataFrame(rows, columns=["leaf", "path", "sketch", "words"])
-
-    found = staged(docs.selectExpr("doc_id", "coalesce(text, '') as text")
-                   .join(small_or_not(staged(wanted, "line_documents")), "doc_id").select("text", "wanted")
-                   .mapInPandas(run, "leaf long, path long, sketch long, words array<string>"), "leaf_lines")
-    leaves, depth = found, 2
-    while not (large := staged(found.groupBy("leaf").count().where(F.col("count") > max_lines), "large_leaves")).isEmpty():
-        depth *= 2
-        crowded = staged(found.join(small_or_not(large), "leaf"), "leaf_lines")
-        part = F.pmod(F.xxhash64("path"), F.ceil(F.col("count") / max_lines))
-        found = crowded.withColumn("leaf", F.xxhash64("leaf", F.slice("words", 1, depth))).drop("count")
-        leaves = (leaves.join(small_or_not(large), "leaf", "left_anti").unionByName(found)
-                  .unionByName(crowded.withColumn("leaf", F.xxhash64("leaf", part, F.lit("part"))).drop("count")))
-    return leaves
+                        rows.append((at["leaf"], at["path"], bits, word_hashes(words).view(np.int64)))
+            yield pd.DataFrame(rows, columns=["leaf", "path", "sketch", "codes"])
 
+    return staged(docs.selectExpr("doc_id", "coalesce(text, '') as text")
+                  .join(small_or_not(staged(wanted, "line_documents")), "doc_id").select("text", "wanted")
+                  .mapInPandas(run, "leaf long, path long, sketch long, codes array<long>"), "leaf_lines")
 
-def merge_leaf(lines: pd.DataFrame) -> pd.DataFrame:
-    """Rows ``(path, template, constant)`` of the lines of one leaf that merge, with the number of constant tokens.
+
+def columns(lines: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Paths, sketches and a row of token codes per distinct line, in the order of their paths."""
+    lines = lines.drop_duplicates("path").sort_values("path")
+    return lines["path"].to_numpy(), lines["sketch"].to_numpy().view(np.uint64), np.stack(lines["codes"].to_numpy())
+
+
+def agreeing(codes: np.ndarray) -> int:
+    """How many tokens the lines of a template have in common at least."""
+    return codes.shape[1] - codes.shape[1] // 4
+
+
+def templates(bits: np.ndarray, codes: np.ndarray) -> Iterator[tuple[list[int], np.ndarray]]:
+    """The lines of each template, by number, and which of their tokens are constant.
 
     All lines of a template have three quarters of its tokens in common.  Lines
     of documents that are near copies are edits of one another, not fields of a
     template, and merge only into one that ``PROVEN`` other lines make out.
     """
-    lines = lines.drop_duplicates("path").sort_values("path")
-    path, bits = lines["path"].to_numpy(), lines["sketch"].to_numpy().view(np.uint64)
-    codes = pd.factorize(np.concatenate(lines["words"].to_numpy()))[0].reshape(len(lines), -1)
-    needed, free, rows = codes.shape[1] - codes.shape[1] // 4, np.ones(len(lines), bool), []
-    for i in range(len(lines)):
+    needed, free = agreeing(codes), np.ones(len(codes), bool)
+    for i in range(len(codes)):
         if not free[i]:
             continue
         same, members = np.ones(codes.shape[1], bool), [i]
-        alike = free & ((codes == codes[i]).sum(axis=1) >= needed)
-        for j in np.flatnonzero(alike)[1:].tolist():
+        alike = np.flatnonzero(free & (np.bitwise_count(bits ^ bits[i]) > RELATED_BITS))
+        for j in alike[(codes[alike] == codes[i]).sum(axis=1) >= needed].tolist():
             both = same & (codes[j] == codes[i])
             if both.sum() >= needed and (np.bitwise_count(bits[members] ^ bits[j]) > RELATED_BITS).all():
                 same = both
@@ -143,11 +144,83 @@ def merge_leaf(lines: pd.DataFrame) -> pd.DataFrame:
             members = np.flatnonzero(free & (codes[:, same] == codes[i, same]).all(axis=1)).tolist()
         free[members] = False
         if len(members) > 1:
-            template = key([w if s else "<*>" for w, s in zip(lines["words"].iloc[i], same, strict=True)])
-            rows += [(path[j], template, int(same.sum())) for j in members]
+            yield members, same
+
+
+def merge_leaf(lines: pd.DataFrame) -> pd.DataFrame:
+    """Rows ``(path, template, constant)`` of the lines that merge, with the number of constant tokens."""
+    path, bits, codes = columns(lines)
+    rows = []
+    for members, same in templates(bits, codes):
+        template = xxhash.xxh3_64_intdigest(np.where(same, codes[members[0]], OPEN).tobytes()) - (1 << 63)
+        rows += [(path[j], template, int(same.sum())) for j in members]
     return pd.DataFrame(rows, columns=["path", "template", "constant"])
 
 
+def proven_templates(lines: pd.DataFrame) -> pd.DataFrame:
+    """Rows ``(leaf, places, fields)``: where the templates of ``PROVEN`` lines or more are constant, and the codes there."""
+    _, bits, codes = columns(lines)
+    rows = [(lines["leaf"].iloc[0], np.flatnonzero(same), codes[members[0], same])
+            for members, same in templates(bits, codes) if len(members) >= PROVEN]
+    return pd.DataFrame(rows, columns=["leaf", "places", "fields"])
+
+
+def link_lines(lines: pd.DataFrame) -> pd.DataFrame:
+    """Links ``(a, b)`` that connect all lines of which one may merge with the other."""
+    path, bits, codes = columns(lines)
+    needed, group = agreeing(codes), np.arange(len(codes))
+    for i in range(len(codes) - 1):
+        later = i + 1 + np.flatnonzero(np.bitwise_count(bits[i + 1:] ^ bits[i]) > RELATED_BITS)
+        found = np.unique(group[later[(codes[later] == codes[i]).sum(axis=1) >= needed]])
+        if len(found) and (len(found) > 1 or found[0] != group[i]):
+            found = np.append(found, group[i])
+            group[np.isin(group, found)] = found.min()
+    return pd.DataFrame({"a": path, "b": path[group]}).query("a != b")
+
+
+def lines_of_large_templates(crowded: DataFrame, max_lines: int) -> DataFrame:
+    """Rows ``(path, template, constant)`` of the lines whose template has more than ``max_lines``.
+
+    So many lines show their template in the random parts of a leaf; all lines
+    of the leaf are then held against it.
+    """
+    known = staged(crowded.groupBy("leaf", "part").applyInPandas(proven_templates, "leaf long, places array<int>, fields array<long>")
+                   .distinct(), "proven_templates")
+    fields = F.transform("places", lambda i: F.get("codes", i))
+    fitting = staged(crowded.join(known.select("leaf", "places").distinct(), "leaf")
+                     .select("path", F.xxhash64("leaf", "places", fields).alias("template"), F.size("places").alias("constant"))
+                     .join(known.select(F.xxhash64("leaf", "places", "fields").alias("template")), "template", "left_semi")
+                     .distinct(), "fitting_lines")
+    large = fitting.groupBy("template").count().where(F.col("count") > max_lines)
+    return staged(fitting.join(large, "template").select("path", "template", "constant"), "large_templates")
+
+
+def merged_lines(leaves: DataFrame, max_lines: int) -> DataFrame:
+    """Rows ``(path, template, constant)`` of the lines that merge.
+
+    Leaves of up to ``max_lines`` lines merge as they are.  From larger ones,
+    templates of more lines than that are taken first.  Every two parts of the
+    others then meet, and lines that may merge, directly or through others, form
+    a leaf of their own, which merges as it would within the whole.
+    """
+    schema = "path long, template long, constant int"
+    large = staged(leaves.groupBy("leaf").count().where(F.col("count") > max_lines), "large_leaves")
+    if large.isEmpty():
+        return leaves.groupBy("leaf").applyInPandas(merge_leaf, schema)
+    large = small_or_not(large)
+    parts = F.ceil(F.col("count") / max_lines).cast("int")
+    crowded = staged(leaves.join(large, "leaf").withColumns({"parts": parts, "part": F.pmod(F.xxhash64("path"), parts).cast("int")})
+                     .drop("count"), "crowded_leaves")
+    settled = lines_of_large_templates(crowded, max_lines)
+    rest = staged(crowded.join(settled, "path", "left_anti"), "crowded_leaves")
+    other = F.explode(F.filter(F.sequence(F.lit(0), F.col("parts") - 1), lambda p: p != F.col("part")))
+    links = (rest.withColumn("other", other).withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
+             .groupBy("leaf", "low", "high").applyInPandas(link_lines, "a long, b long"))
+    linked = components(links).select(F.col("node").alias("path"), F.col("component").alias("leaf"))
+    return (leaves.join(large, "leaf", "left_anti").unionByName(rest.drop("leaf", "part", "parts").join(linked, "path"))
+            .groupBy("leaf").applyInPandas(merge_leaf, schema).unionByName(settled))
+
+
 def repeats(lines: DataFrame, min_documents: int, min_tokens: int, passage_tokens: int | None = None) -> DataFrame:
     """Rows ``(doc_id, line)`` of lines whose ``path`` recurs, without the first."""
     needed = min_documents * F.pow(F.lit(2), F.greatest(min_tokens - F.col("tokens"), F.lit(0)))
@@ -173,8 +246,7 @@ def recurring_lines(docs: DataFrame, min_documents: int = 5, min_tokens: int = 5
     smallest document id stays.
     """
     lines = staged(line_rows(docs, min_tokens), "line_templates")
-    merged = staged(leaf_lines(docs, lines, min_documents, max_leaf).groupBy("leaf")
-                    .applyInPandas(merge_leaf, "path long, template long, constant int"), "merged_lines")
+    merged = staged(merged_lines(leaf_lines(docs, lines, min_documents), max_leaf), "merged_lines")
     of_templates = (lines.join(small_or_not(merged), "path")
                     .select("doc_id", "line", "outline", F.col("template").alias("path"), F.col("constant").alias("tokens")))
     return (repeats(lines, min_documents, min_tokens, passage_tokens)

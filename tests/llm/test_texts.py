@@ -170,6 +170,27 @@ def test_lines_that_differ_in_a_word_share_a_template(spark, max_leaf):
     assert {(r.doc_id, r.line) for r in dropped} == {(i, 1) for i in range(1, len(names))}
 
 
+def test_rare_templates_are_found_in_crowded_leaves(spark):
+    """Lines merge as in one piece, however many share their length and first tokens."""
+    rng = np.random.default_rng(3)
+
+    def words(n):
+        return ["".join(rng.choice(list("abcdefghij"), 6)) for _ in range(n)]
+
+    # Made-up notes: two templates of six lines with early fields, one of forty lines, and lines of their own.
+    notes = [f"We met {a} {b} by the {place} road near town again" for place in ("north", "south") for a, b in zip(words(6), words(6))]
+    notes += [f"We met at noon and {a} paid for lunch that {b}" for a, b in zip(words(40), words(40))]
+    notes += [f"We met {' '.join(words(9))}" for _ in range(60)]
+    order = rng.permutation(len(notes))
+    rows = frame(spark, [" ".join(words(20)) + "\n" + notes[i] for i in order])
+    group = [int(i >= 6) + int(i >= 12) for i in order]
+    firsts = {group.index(0), group.index(1), next(at for at, i in enumerate(order) if 12 <= i < 52)}
+    expected = {(at, 1) for at, i in enumerate(order) if i < 52} - {(at, 1) for at in firsts}
+    for max_leaf in (1000, 15):
+        got = line_templates.recurring_lines(rows, max_leaf=max_leaf).collect()
+        assert {(r.doc_id, r.line) for r in got} == expected
+
+
 def test_strict_personal_data_equals_the_plain_patterns(spark):
     plain = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
              "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
