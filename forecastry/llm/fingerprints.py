@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from .common import staged
 
 #: A sentence with the blanks and line break after it, or a stretch where none ends within 50 characters.
-LEAF = r"[^\n.!?。！？]{0,50}[.!?。！？]+[ \t]*\n?|[^\n.!?。！？]{1,50}\n?|\n"
+#: What follows a repeat never matches within it, so repeats are possessive and nothing is tried again.
+LEAF = r"[^\n.!?。！？]{0,50}+[.!?。！？]++[ \t]*+\n?|[^\n.!?。！？]{1,50}+\n?|\n"
 SECTION = 16
 DIGITS = 8
 
