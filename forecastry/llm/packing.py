@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .bpe import Encoder, byte_letters
-from .common import staged
+from .common import small_or_not, staged
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
@@ -209,12 +209,17 @@ def pack(pieces: DataFrame, capacity: int = 2048, rows_per_bucket: int = 100_000
     order = Window.partitionBy("length", "bucket").orderBy("doc_id", "piece")
     ranked = (keyed.withColumn("nth", F.row_number().over(order)).join(firsts, ["length", "bucket"])
               .select(*pieces.columns, (F.col("first") + F.col("nth") - 1).alias("rank")))
-    # Only two numbers a piece go to Python, not its token ids.
+    # Only two numbers a piece go to Python, not its other columns.
     return ranked.withColumn("placed", place("length", "rank")).select(*pieces.columns, "placed.*")
 
 
 def pack_documents(docs: DataFrame, spec: str, end_id: int = 0, capacity: int = 2048,
                    keep_ids: bool = False) -> DataFrame:
     """Tokenise, cut and pack ``docs`` (columns ``doc_id`` and ``text``)."""
-    pieces = staged(cut_documents(docs, spec, end_id, capacity, keep_ids), "packing")
-    return pack(pieces, capacity)
+    pieces = cut_documents(docs, spec, end_id, capacity, keep_ids)
+    if not keep_ids:
+        return pack(staged(pieces, "packing"), capacity)
+    # Token ids stay where they were written; only lengths are moved to find their places.
+    pieces = staged(pieces.withColumn("row", F.monotonically_increasing_id()), "packing")
+    places = staged(pack(pieces.drop("ids"), capacity).select("row", "sequence_id", "offset"), "packed_places")
+    return pieces.join(small_or_not(places), "row").drop("row")

@@ -304,6 +304,13 @@ def test_packing_sends_no_token_ids_to_python(spark, capsys):
     assert "ArrowEvalPython [place(length" in plan and "InPandas" not in plan
 
 
+def test_packing_leaves_token_ids_in_place(spark, capsys):
+    rows = packing.pack_documents(frame(spark, ODD), vocabulary("byte_bpe_50k.json"), keep_ids=True)
+    rows.explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan and "Window" not in plan
+
+
 def test_batches_are_bounded_within_and_as_before_after(spark):
     def sizes(frames):
         yield from (pd.DataFrame({"n": [len(f)]}) for f in frames)
