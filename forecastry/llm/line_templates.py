@@ -14,6 +14,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from heapq import nsmallest
+from itertools import chain, pairwise
 
 import numpy as np
 import pandas as pd
@@ -23,10 +24,11 @@ from pyspark.sql import functions as F
 
 from .common import components, small_or_not, staged
 from .ngram_join import word_hashes
-from .passages import RELATED_BITS, repeated_passages, sketch, without_spans
+from .passages import RELATED_BITS, anchors, repeated_passages, sketches, without_spans
 
 #: What marks a token as a variable field.
 VARIABLE = re.compile(r"[0-9@]|://")
+MARKS = [*"0123456789@", "://"]
 
 #: Lines of unrelated documents that prove a template.
 PROVEN = 5
@@ -40,7 +42,8 @@ def masked(tokens: list[str]) -> list[str]:
 
     A line of nothing but variable fields shares no wording and counts as written.
     """
-    if not VARIABLE.search(" ".join(tokens)):
+    line = " ".join(tokens)
+    if not any(map(line.__contains__, MARKS)):
         return tokens
     fields = ["<*>" if VARIABLE.search(t) else t for t in tokens]
     return tokens if all(t == "<*>" for t in fields) else fields
@@ -56,8 +59,8 @@ def tree_path(tokens: list[str], depth: int = 2) -> tuple[int, int]:
     return key(fields), xxhash.xxh3_64_intdigest(f"{len(fields)}\0{' '.join(fields[:depth])}") - (1 << 63)
 
 
-def line_rows(docs: DataFrame, min_tokens: int) -> DataFrame:
-    """One row ``(doc_id, line, tokens, path, leaf, outline)`` per line that is not blank.
+def line_rows(doc: int, text: str, min_tokens: int) -> list[tuple[int, ...]]:
+    """A row ``(doc_id, line, tokens, path, leaf, outline)`` per line that is not blank.
 
     ``outline`` is the smallest path among the document's other lines, or the
     document's id where there is none.  Copies of a document mostly share it, so
@@ -65,20 +68,41 @@ def line_rows(docs: DataFrame, min_tokens: int) -> DataFrame:
     ``min_tokens`` recur in too many texts to tell them apart, so they serve as
     outlines only where longer ones are missing.
     """
+    lines = [(i, len(t), *tree_path(t)) for i, t in enumerate(map(str.split, text.split("\n"))) if t]
+    ranked = nsmallest(2, {(size < min_tokens, path) for _, size, path, _ in lines})
+    least, other = ([path for _, path in ranked] + [doc, doc])[:2]
+    return [(doc, i, size, path, leaf, other if path == least else least) for i, size, path, leaf in lines]
+
+
+def marks(docs: DataFrame, min_tokens: int, passage_tokens: int, at_once: int = 20) -> DataFrame:
+    """The ``line_rows`` and ``anchors`` of all documents, each with its document's ``sketch``.
+
+    Both come from one pass over the texts; ``line`` is null for anchors and
+    ``anchor`` for lines.  Texts are hashed ``at_once``, as array operations on
+    single ones are too short to pay.
+    """
+    of_lines, of_anchors = ["doc_id", "line", "tokens", "path", "leaf", "outline"], ["anchor", "before", "after"]
+
     def run(frames):
         for frame in frames:
-            rows = []
-            for doc, text in zip(frame["doc_id"], frame["text"], strict=True):
-                lines = [(i, t) for i, t in enumerate(map(str.split, text.split("\n"))) if t]
-                places = [tree_path(t) for _, t in lines]
-                ranked = nsmallest(2, {(len(t) < min_tokens, path) for (_, t), (path, _) in zip(lines, places, strict=True)})
-                least, other = ([path for _, path in ranked] + [doc, doc])[:2]
-                rows += [(doc, i, len(t), path, leaf, other if path == least else least)
-                         for (i, t), (path, leaf) in zip(lines, places, strict=True)]
-            yield pd.DataFrame(rows, columns=["doc_id", "line", "tokens", "path", "leaf", "outline"])
-
-    return (docs.selectExpr("doc_id", "coalesce(text, '') as text")
-            .mapInPandas(run, "doc_id long, line int, tokens int, path long, leaf long, outline long"))
+            ids, texts, bits, rows, found = frame["doc_id"], frame["text"].tolist(), [], [], []
+            for i in range(0, len(texts), at_once):
+                split = [t.split() for t in texts[i:i + at_once]]
+                words, sizes = word_hashes(list(chain.from_iterable(split))), list(map(len, split))
+                bits += sketches(words, sizes)
+                text, _, *named = anchors(words, sizes, passage_tokens)
+                found.append((text + i, *named))
+            for doc, text, own in zip(ids, texts, bits, strict=True):
+                rows += [(*row, own) for row in line_rows(doc, text, min_tokens)]
+            yield pd.DataFrame(rows, columns=[*of_lines, "sketch"]).assign(**dict.fromkeys(of_anchors))
+            if found:
+                text, *named = map(np.concatenate, zip(*found, strict=True))
+                yield (pd.DataFrame({"doc_id": ids.to_numpy()[text], "sketch": np.array(bits, np.int64)[text]}
+                                    | dict(zip(of_anchors, named, strict=True))).drop_duplicates().assign(**dict.fromkeys(of_lines[1:])))
+
+    return staged(docs.selectExpr("doc_id", "coalesce(text, '') as text").mapInPandas(
+        run, "doc_id long, sketch long, line int, tokens int, path long, leaf long, outline long, "
+             "anchor long, before int, after int"), "line_templates")
 
 
 def leaf_lines(docs: DataFrame, lines: DataFrame, min_documents: int) -> DataFrame:
@@ -92,18 +116,18 @@ def leaf_lines(docs: DataFrame, lines: DataFrame, min_documents: int) -> DataFra
               .groupBy("leaf").agg(F.count("*").alias("documents"), F.min("low").alias("low"), F.max("high").alias("high"))
               .where((F.col("documents") >= min_documents) & (F.col("low") != F.col("high"))).select("leaf"))
     wanted = (long.join(small_or_not(staged(leaves, "line_leaves")), "leaf")
-              .groupBy("leaf", "path").agg(F.min(F.struct("doc_id", "line")).alias("first"))
-              .groupBy("first.doc_id").agg(F.collect_list(F.struct("leaf", "path", "first.line")).alias("wanted")))
+              .groupBy("leaf", "path").agg(F.min(F.struct("doc_id", "line", "sketch")).alias("first"))
+              .groupBy("first.doc_id").agg(F.collect_list(F.struct("leaf", "path", "first.line", "first.sketch")).alias("wanted")))
 
     def run(frames):
         for frame in frames:
             rows = []
             for text, own in zip(frame["text"], frame["wanted"], strict=True):
-                split, bits = text.split("\n"), sketch(word_hashes(text.split())) if text.strip() else 0
+                split = text.split("\n")
                 for at in own:
                     words = masked(split[at["line"]].split()) if at["line"] < len(split) else []
                     if key(words) == at["path"]:  # else another row with this id
-                        rows.append((at["leaf"], at["path"], bits, word_hashes(words).view(np.int64)))
+                        rows.append((at["leaf"], at["path"], at["sketch"], word_hashes(words).view(np.int64)))
             yield pd.DataFrame(rows, columns=["leaf", "path", "sketch", "codes"])
 
     return staged(docs.selectExpr("doc_id", "coalesce(text, '') as text")
@@ -147,16 +171,29 @@ def templates(bits: np.ndarray, codes: np.ndarray) -> Iterator[tuple[list[int],
             yield members, same
 
 
-def merge_leaf(lines: pd.DataFrame) -> pd.DataFrame:
-    """Rows ``(path, template, constant)`` of the lines that merge, with the number of constant tokens."""
-    path, bits, codes = columns(lines)
-    rows = []
-    for members, same in templates(bits, codes):
-        template = xxhash.xxh3_64_intdigest(np.where(same, codes[members[0]], OPEN).tobytes()) - (1 << 63)
-        rows += [(path[j], template, int(same.sum())) for j in members]
+def merge_leaves(lines: pd.DataFrame) -> pd.DataFrame:
+    """Rows ``(path, template, constant)`` of the lines that merge within each leaf, with the number of constant tokens."""
+    lines = lines.drop_duplicates(["leaf", "path"]).sort_values(["leaf", "path"])
+    leaf, path = lines["leaf"].to_numpy(), lines["path"].to_numpy()
+    bits, tokens, rows = lines["sketch"].to_numpy().view(np.uint64), lines["codes"].to_numpy(), []
+    edges = [0, *(np.flatnonzero(np.diff(leaf)) + 1).tolist(), len(leaf)]
+    for start, stop in pairwise(edges):
+        if stop - start < 2:
+            continue
+        codes = np.stack(tokens[start:stop])
+        for members, same in templates(bits[start:stop], codes):
+            template = xxhash.xxh3_64_intdigest(np.where(same, codes[members[0]], OPEN).tobytes()) - (1 << 63)
+            rows += [(path[start + j], template, int(same.sum())) for j in members]
     return pd.DataFrame(rows, columns=["path", "template", "constant"])
 
 
+def merge_within(leaves: DataFrame, lines_at_once: int = 2000) -> DataFrame:
+    """``merge_leaves`` over all ``leaves`` (a staged table), many small ones at a time."""
+    groups = leaves.count() // lines_at_once + 1
+    return (leaves.groupBy(F.pmod(F.xxhash64("leaf"), F.lit(groups)).alias("group"))
+            .applyInPandas(merge_leaves, "path long, template long, constant int"))
+
+
 def proven_templates(lines: pd.DataFrame) -> pd.DataFrame:
     """Rows ``(leaf, places, fields)``: where the templates of ``PROVEN`` lines or more are constant, and the codes there."""
     _, bits, codes = columns(lines)
@@ -203,10 +240,9 @@ def merged_lines(leaves: DataFrame, max_lines: int) -> DataFrame:
     others then meet, and lines that may merge, directly or through others, form
     a leaf of their own, which merges as it would within the whole.
     """
-    schema = "path long, template long, constant int"
     large = staged(leaves.groupBy("leaf").count().where(F.col("count") > max_lines), "large_leaves")
     if large.isEmpty():
-        return leaves.groupBy("leaf").applyInPandas(merge_leaf, schema)
+        return merge_within(leaves)
     large = small_or_not(large)
     parts = F.ceil(F.col("count") / max_lines).cast("int")
     crowded = staged(leaves.join(large, "leaf").withColumns({"parts": parts, "part": F.pmod(F.xxhash64("path"), parts).cast("int")})
@@ -217,8 +253,8 @@ def merged_lines(leaves: DataFrame, max_lines: int) -> DataFrame:
     links = (rest.withColumn("other", other).withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
              .groupBy("leaf", "low", "high").applyInPandas(link_lines, "a long, b long"))
     linked = components(links).select(F.col("node").alias("path"), F.col("component").alias("leaf"))
-    return (leaves.join(large, "leaf", "left_anti").unionByName(rest.drop("leaf", "part", "parts").join(linked, "path"))
-            .groupBy("leaf").applyInPandas(merge_leaf, schema).unionByName(settled))
+    whole = staged(leaves.join(large, "leaf", "left_anti").unionByName(rest.drop("leaf", "part", "parts").join(linked, "path")), "whole_leaves")
+    return merge_within(whole).unionByName(settled)
 
 
 def repeats(lines: DataFrame, min_documents: int, min_tokens: int, passage_tokens: int | None = None) -> DataFrame:
@@ -234,7 +270,7 @@ def repeats(lines: DataFrame, min_documents: int, min_tokens: int, passage_token
             .where(F.struct("doc_id", "line") != F.col("first")).select("doc_id", "line"))
 
 
-def recurring_lines(docs: DataFrame, min_documents: int = 5, min_tokens: int = 5,
+def recurring_lines(docs: DataFrame, lines: DataFrame | None = None, min_documents: int = 5, min_tokens: int = 5,
                     passage_tokens: int = 50, max_leaf: int = 1000) -> DataFrame:
     """Rows ``(doc_id, line)`` of the lines to drop.
 
@@ -243,9 +279,9 @@ def recurring_lines(docs: DataFrame, min_documents: int = 5, min_tokens: int = 5
     more when it recurs in two.  Short lines are more often ordinary language:
     every token below ``min_tokens``, not counting those that a template leaves
     open, doubles the documents that a line needs.  The occurrence in the
-    smallest document id stays.
+    smallest document id stays.  ``lines`` are the ``marks`` of ``docs`` if known.
     """
-    lines = staged(line_rows(docs, min_tokens), "line_templates")
+    lines = (marks(docs, min_tokens, passage_tokens) if lines is None else lines).where("line is not null")
     merged = staged(merged_lines(leaf_lines(docs, lines, min_documents), max_leaf), "merged_lines")
     of_templates = (lines.join(small_or_not(merged), "path")
                     .select("doc_id", "line", "outline", F.col("template").alias("path"), F.col("constant").alias("tokens")))
@@ -265,16 +301,20 @@ def drop_recurring_lines(docs: DataFrame, min_documents: int = 5, min_tokens: in
     ``lines_dropped`` is replaced.
     """
     texts = docs.select("doc_id", "text")
+    found = marks(texts, min_tokens, passage_tokens)
+    named = found.where("anchor is not null and doc_id is not null")
     span = F.struct("start", "stop")
-    drop = (recurring_lines(texts, min_documents, min_tokens, passage_tokens).withColumn("span", F.lit(None).cast("struct<start:int,stop:int>"))
-            .unionByName(repeated_passages(texts, passage_tokens).select("doc_id", F.lit(None).cast("int").alias("line"), span.alias("span")))
+    drop = (recurring_lines(texts, found, min_documents, min_tokens, passage_tokens)
+            .withColumn("span", F.lit(None).cast("struct<start:int,stop:int>"))
+            .unionByName(repeated_passages(texts, named, passage_tokens)
+                         .select("doc_id", F.lit(None).cast("int").alias("line"), span.alias("span")))
             .groupBy(F.col("doc_id").alias("__doc")).agg(F.collect_set("line").alias("__drop"),
                                                          F.sort_array(F.collect_list("span")).alias("__spans")))
     lines = F.split("text", "\n")
     kept = F.filter(F.split(without_spans(F.col("text"), F.col("__spans")), "\n"), lambda x, i: ~F.array_contains("__drop", i)
                     & (x.rlike(r"\S") | ~F.get(lines, i).rlike(r"\S")))
-    found = F.col("__doc").isNotNull()
-    return (docs.join(drop, F.col("doc_id") == F.col("__doc"), "left").withColumn("__kept", F.when(found, kept))
-            .withColumns({"lines_dropped": F.when(found, F.size(lines) - F.size("__kept")).otherwise(0),
-                          "text": F.when(found, F.array_join("__kept", "\n")).otherwise(F.col("text"))})
+    known = F.col("__doc").isNotNull()
+    return (docs.join(drop, F.col("doc_id") == F.col("__doc"), "left").withColumn("__kept", F.when(known, kept))
+            .withColumns({"lines_dropped": F.when(known, F.size(lines) - F.size("__kept")).otherwise(0),
+                          "text": F.when(known, F.array_join("__kept", "\n")).otherwise(F.col("text"))})
             .drop("__doc", "__drop", "__spans", "__kept"))

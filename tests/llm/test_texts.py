@@ -12,7 +12,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from forecastry.llm import archive, bpe, common, fingerprints, licenses, line_templates, ngram_join, packing, pii, quality
+from forecastry.llm import archive, bpe, common, fingerprints, licenses, line_templates, ngram_join, packing, passages, pii, quality
 
 # Made-up texts with odd characters, special tokens, runs, nulls and repeats.
 ODD = [None, "", " ", "a", "a b", "aaaa aaaaaa aaab", "<|endoftext|> hi<|startoftext|>there", "  a  b\n\n c\t\td \n",
@@ -161,6 +161,20 @@ def test_passages_go_from_inside_lines_and_across_them(spark):
     assert all(got[i] == texts[i] for i in (0, 2, 5, 6))
 
 
+def test_anchors_tell_passages_from_phrases():
+    """Texts that share 50 words share an anchor with its surroundings, texts that share 30 only the anchor."""
+    rng = np.random.default_rng(9)
+    for shared, sides in ((50, True), (30, False)):
+        for _ in range(50):
+            texts = [rng.integers(1, 1 << 63, rng.integers(60, 200)).astype(np.uint64) for _ in range(3)]
+            at = [rng.integers(0, len(t) - shared + 1) for t in texts]
+            for text, start in zip(texts[1:], at[1:], strict=True):
+                text[start:start + shared] = texts[0][at[0]:at[0] + shared]
+            text, _, anchor, before, after = passages.anchors(np.concatenate(texts), list(map(len, texts)), 50)
+            named = [{*zip(anchor[text == i], before[text == i])} | {*zip(anchor[text == i], after[text == i])} for i in range(3)]
+            assert bool(named[0] & named[1] & named[2]) == sides
+
+
 @pytest.mark.parametrize("max_leaf", [1000, 12])
 def test_lines_that_differ_in_a_word_share_a_template(spark, max_leaf):
     names = [f"{a}{b}" for a in ("Mar", "Jul", "Ro", "Ste", "Ka", "Lu") for b in ("ia", "ian", "sa", "fan", "rin", "cas")]
